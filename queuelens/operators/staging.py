@@ -101,6 +101,8 @@ def spread_for_parsing(df: DataFrame) -> DataFrame:
     has far more splits than cores and is left alone (no shuffle); a small
     file read as one split would otherwise be parsed by a single task.
     """
+    if df.isStreaming:
+        return df
     spark = df.sparkSession
     cores = spark.sparkContext.defaultParallelism
     try:
