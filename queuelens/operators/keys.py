@@ -4,8 +4,9 @@
 Here the rows are range-partitioned and sorted by the full ordering (so one
 heavy leading value is still split on the later columns), each row takes its
 partition index and its position inside the partition from
-``monotonically_increasing_id``, and the sorted result is checkpointed so
-that those positions can never change on recomputation.  Per-partition row
+``monotonically_increasing_id``, and the sorted result is written once to
+the checkpoint folder so that those positions can never change on
+recomputation.  Per-partition row
 counts (one row per partition) then give each partition its starting
 offset.  Equal rows get distinct consecutive numbers; which of two equal
 rows gets which number does not matter because they are equal.
@@ -18,7 +19,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from queuelens.session import checkpoint_dir
+from queuelens.session import materialize
+
+# Inputs up to this many rows are numbered by one sorted window in a single
+# task (their size is counted first); larger ones take the distributed path.
+SMALL_INPUT_ROWS = 1_000_000
 
 # monotonically_increasing_id puts the partition index in the upper 31 bits
 # and the record position inside the partition in the lower 33 bits.
@@ -36,17 +41,21 @@ def dense_row_numbers(
     order_by: Sequence[str | Column],
     key: str,
     key_type: str = "bigint",
+    small_input_rows: int = SMALL_INPUT_ROWS,
 ) -> DataFrame:
     """Add ``key`` numbering the rows 1..n in ``order_by`` order, without gaps.
 
     ``order_by`` holds column names (ascending, NULLs first) or sort
-    expressions such as ``F.col('fecha').desc()``.
+    expressions such as ``F.col('fecha').desc()``.  The input is counted
+    first: a small input (a dimension's distinct values) is numbered by a
+    single sorted window, a large one by the range-partitioned path.
     """
     spark = df.sparkSession
-    checkpoint_dir(spark)
     ordering = [_sort_key(c) for c in order_by]
-    ranged = df.orderBy(*ordering).withColumn("_mid", F.monotonically_increasing_id())
-    ranged = ranged.checkpoint(eager=True)
+    if df.count() <= small_input_rows:
+        number = F.row_number().over(Window.orderBy(*ordering))
+        return df.select(number.cast(key_type).alias(key), *df.columns)
+    ranged = materialize(df.orderBy(*ordering).withColumn("_mid", F.monotonically_increasing_id()), "ranked")
     part = F.shiftright(F.col("_mid"), _POSITION_BITS)
     sizes = ranged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_size"))
     # One row per partition: bounded by the partition count, not by the data.

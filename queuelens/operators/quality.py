@@ -158,9 +158,9 @@ def rejection_summary(validated: DataFrame, files: DataFrame) -> DataFrame:
     The per-file counts are tiny, so they are joined to the file list after
     aggregating.
     """
+    # Accepted rows have no reasons, so the explode alone keeps rejected ones.
     per_reason = (
-        validated.where(~F.col("accepted"))
-        .select("upload_id", F.explode("reasons").alias("reason"))
+        validated.select("upload_id", F.explode("reasons").alias("reason"))
         .groupBy("upload_id", "reason")
         .agg(F.count(F.lit(1)).alias("rejected_rows"))
     )

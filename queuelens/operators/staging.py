@@ -197,6 +197,23 @@ def stage_rows(df: DataFrame) -> DataFrame:
     )
 
 
+def write_staged(staged: DataFrame, path: str) -> None:
+    """Write typed rows once, partitioned by ``accepted``.
+
+    ``accepted=true`` is the staging table and ``accepted=false`` the
+    quarantine with its reasons.  One pass: the rows are parsed a single
+    time, and readers of either part prune to their folder.  (Filtering the
+    typed rows before writing would let the optimizer push the whole
+    validation into the scan and run it twice.)
+    """
+    staged.write.mode("overwrite").partitionBy("accepted").parquet(path)
+
+
+def read_staged(spark, path: str) -> DataFrame:
+    """Rows written by :func:`write_staged`; ``accepted`` back as a boolean."""
+    return spark.read.parquet(path).withColumn("accepted", F.col("accepted").cast("boolean"))
+
+
 def accepted_rows(staged: DataFrame) -> DataFrame:
     """Accepted staging rows: the staging table."""
     return staged.where(F.col("accepted")).drop("accepted", "reasons")

@@ -59,15 +59,19 @@ STATUS_DIMENSION = DimensionSpec("estado", "id_estado", "dim_estado")
 
 
 def case_type_conflicts(staged: DataFrame) -> DataFrame:
-    """Case ids given two or more distinct non-null types.
+    """Case ids that accepted rows give two or more distinct non-null types.
 
     One row per such id with the sorted distinct types and its row count.
-    The distinct (id, type) pairs are reduced map-side first, so a case id
-    with very many rows does not pile up in one task.
+    ``staged`` holds typed rows with an ``accepted`` flag (all accepted when
+    the column is absent).  The distinct (id, type) pairs are reduced
+    map-side first, so a case id with very many rows does not pile up in
+    one task; rejected rows are left out by a conditional count rather than
+    a filter, which the optimizer would push into the parsing.
     """
-    pairs = staged.where(F.col("id_tramite").isNotNull()).groupBy("id_tramite", "tipo_tramite").agg(
-        F.count(F.lit(1)).alias("n")
-    )
+    ok = F.col("accepted") if "accepted" in staged.columns else F.lit(True)
+    counted = ok & F.col("id_tramite").isNotNull()
+    pairs = staged.groupBy("id_tramite", "tipo_tramite").agg(F.count_if(counted).alias("n"))
+    pairs = pairs.where(F.col("n") > 0)
     per_id = pairs.groupBy("id_tramite").agg(
         F.array_sort(F.collect_list("tipo_tramite")).alias("types"),
         F.count("tipo_tramite").alias("n_types"),

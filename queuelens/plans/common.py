@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from queuelens.operators.dashboard import normalize_frame
 from queuelens.operators.staging import stage_rows
 from queuelens.operators.warehouse import denormalize, staging_batch
-from queuelens.session import checkpoint_dir
+from queuelens.session import materialize
 from queuelens.sources.tables import case_uploads, read_warehouse
 
 
@@ -32,8 +32,8 @@ def staged_uploads(spark: SparkSession, root: str) -> DataFrame:
 def staging_from_uploads(spark: SparkSession, root: str) -> DataFrame:
     """The staging batch of a load: accepted rows minus conflicting cases.
 
-    Several dimensions and the fact read the batch, so it is computed once
-    and checkpointed to the shared checkpoint folder.
+    Several dimensions and the fact read the batch, so the typed rows and
+    then the batch are each written once to the shared checkpoint folder.
     """
-    checkpoint_dir(spark)
-    return staging_batch(staged_uploads(spark, root)).checkpoint(eager=True)
+    staged = materialize(staged_uploads(spark, root), "staged")
+    return materialize(staging_batch(staged), "staging-batch")

@@ -76,8 +76,7 @@ def duplicate_upload_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def case_type_conflicts(spark: SparkSession, root: str) -> DataFrame:
     """Case ids that accepted upload rows give two or more types."""
-    staged = staged_uploads(spark, root).where(F.col("accepted"))
-    return find_type_conflicts(staged)
+    return find_type_conflicts(staged_uploads(spark, root))
 
 
 def upload_manifest(spark: SparkSession, root: str) -> DataFrame:
@@ -95,28 +94,22 @@ def normalize_upload_headers(spark: SparkSession, root: str) -> DataFrame:
     return quality.normalize_headers(upload_files(spark, root))
 
 
-def write_staging(staged: DataFrame, target: str) -> tuple[str, str]:
-    """Replace the staging table (accepted rows) and the quarantine
-    (rejected rows with reasons) under ``target``."""
-    staging_path, quarantine_path = f"{target}/staging", f"{target}/quarantine"
-    staging.accepted_rows(staged).write.mode("overwrite").parquet(staging_path)
-    staging.quarantined_rows(staged).write.mode("overwrite").parquet(quarantine_path)
-    return staging_path, quarantine_path
+def write_staging(staged: DataFrame, target: str) -> str:
+    """Replace the staged rows under ``target``: ``accepted=true`` is the
+    staging table, ``accepted=false`` the quarantine with reasons."""
+    path = f"{target}/rows"
+    staging.write_staged(staged, path)
+    return path
 
 
-def read_staging(spark: SparkSession, staging_path: str, quarantine_path: str) -> DataFrame:
+def read_staging(spark: SparkSession, path: str) -> DataFrame:
     """Staging and quarantine read back as one typed, validated table."""
-    accepted = spark.read.parquet(staging_path).withColumns(
-        {"accepted": F.lit(True), "reasons": F.array().cast("array<string>")}
-    )
-    rejected = spark.read.parquet(quarantine_path).withColumn("accepted", F.lit(False))
     cols = ["upload_id", "line_no", *staging.STAGING_COLUMNS, "accepted", "reasons"]
-    return accepted.select(*cols).unionByName(rejected.select(*cols))
+    return staging.read_staged(spark, path).select(*cols)
 
 
 def stage_uploads(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Type and validate every upload row, write staging and quarantine,
     and return both read back."""
     target = target or work_path(spark, "staging")
-    paths = write_staging(staged_uploads(spark, root), target)
-    return read_staging(spark, *paths)
+    return read_staging(spark, write_staging(staged_uploads(spark, root), target))

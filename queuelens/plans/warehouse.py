@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from queuelens.operators import quality, warehouse
-from queuelens.operators.staging import STAGING_COLUMNS, stage_rows
+from queuelens.operators.staging import STAGING_COLUMNS, read_staged, stage_rows
 from queuelens.plans.common import staging_from_uploads, wide_frame
 from queuelens.plans.uploads import write_staging
 from queuelens.session import work_path
@@ -115,8 +115,8 @@ def load_snowflake(
     """
     version = version or dt.datetime.now(dt.UTC).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
     vdir = f"{target}/versions/{version}"
-    staging_path, quarantine_path = write_staging(stage_rows(uploads), f"{vdir}/_load")
-    accepted = spark.read.parquet(staging_path)
+    rows_path = write_staging(stage_rows(uploads), f"{vdir}/_load")
+    accepted = read_staged(spark, rows_path).where(F.col("accepted"))
     _quarantine_conflicts(accepted).write.mode("overwrite").parquet(f"{vdir}/_load/conflicts")
     batch = warehouse.remove_conflicting_cases(accepted.select(*STAGING_COLUMNS))
     batch.write.mode("overwrite").parquet(f"{vdir}/_load/batch")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -48,3 +48,15 @@ def work_path(spark: SparkSession, name: str) -> str:
     so the files stay visible to every executor.
     """
     return f"{checkpoint_dir(spark)}/queuelens/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the checkpoint folder and read it back.
+
+    Cuts the lineage: later jobs read the stored rows instead of recomputing
+    them, and a lost executor only loses work since this point.  Unlike an
+    RDD checkpoint, the rows are computed a single time.
+    """
+    path = work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

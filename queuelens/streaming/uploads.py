@@ -99,11 +99,6 @@ def read_staged(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).drop("batch_id")
 
 
-def _accepted_typed(lines: DataFrame) -> DataFrame:
-    staged = stage_rows(lines)
-    return staged.where(F.col("accepted"))
-
-
 def _overwrite_each_batch(target: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(target)
@@ -120,11 +115,14 @@ def start_daily_trend(
     No watermark: a line for an old date still counts.  The complete result
     (one row per date and district) replaces ``target`` after every batch.
     """
-    rows = _accepted_typed(distinct_lines(upload_stream(spark, landing, files_per_trigger)))
+    rows = stage_rows(distinct_lines(upload_stream(spark, landing, files_per_trigger)))
+    # Conditional counts instead of a filter, which the optimizer would push
+    # into the parsing and run twice; groups of rejected rows count zero.
+    counted = F.col("accepted") & F.col("fecha").isNotNull() & F.col("distrito").isNotNull()
     counts = (
-        rows.where(F.col("fecha").isNotNull() & F.col("distrito").isNotNull())
-        .groupBy("fecha", "distrito")
-        .agg(F.count(F.lit(1)).alias("tramites"))
+        rows.groupBy("fecha", "distrito")
+        .agg(F.count_if(counted).alias("tramites"))
+        .where(F.col("tramites") > 0)
     )
     writer = counts.writeStream.outputMode("complete").foreachBatch(_overwrite_each_batch(target))
     return _start(writer, checkpoint, once)
@@ -139,14 +137,16 @@ def start_semantic_kpis(
     The state is a single row of counters; the rates are derived from it
     when the result is written.
     """
-    rows = _accepted_typed(distinct_lines(upload_stream(spark, landing, files_per_trigger)))
+    rows = stage_rows(distinct_lines(upload_stream(spark, landing, files_per_trigger)))
+    ok = F.col("accepted")
     level = F.upper(F.col("nivel_congestion"))
+    wait = F.when(ok, F.col("tiempo_espera_min").cast("double"))
     totals = rows.agg(
-        F.count(F.lit(1)).alias("total"),
-        F.count_if(level.isin(ATTENDED_LEVELS)).alias("attended"),
-        F.count_if(level.isin(CANCELLED_LEVELS)).alias("cancelled"),
-        F.sum(F.col("tiempo_espera_min").cast("double")).alias("wait_sum"),
-        F.count("tiempo_espera_min").alias("wait_n"),
+        F.count_if(ok).alias("total"),
+        F.count_if(ok & level.isin(ATTENDED_LEVELS)).alias("attended"),
+        F.count_if(ok & level.isin(CANCELLED_LEVELS)).alias("cancelled"),
+        F.sum(wait).alias("wait_sum"),
+        F.count(wait).alias("wait_n"),
     )
     kpis = totals.select(
         "total",
