@@ -209,9 +209,17 @@ def write_staged(staged: DataFrame, path: str) -> None:
     staged.write.mode("overwrite").partitionBy("accepted").parquet(path)
 
 
+STAGED_SCHEMA = (
+    "upload_id bigint, line_no int, id_tramite int, distrito string, tipo_tramite string, fecha date, "
+    "personas_cola int, tiempo_espera_min int, ventanillas int, estado string, "
+    "promedio_atencion decimal(5,2), personas_por_ventanilla decimal(5,2), nivel_congestion string, "
+    "reasons array<string>, accepted boolean"
+)
+
+
 def read_staged(spark, path: str) -> DataFrame:
-    """Rows written by :func:`write_staged`; ``accepted`` back as a boolean."""
-    return spark.read.parquet(path).withColumn("accepted", F.col("accepted").cast("boolean"))
+    """Rows written by :func:`write_staged` (none when the batch was empty)."""
+    return spark.read.schema(STAGED_SCHEMA).parquet(path)
 
 
 def accepted_rows(staged: DataFrame) -> DataFrame:
