@@ -48,7 +48,13 @@ class Filters:
     state: str | None = ALL
     congestion: str | None = ALL
 
-    def predicate(self) -> Column:
+    def predicate(self, raw: bool = False) -> Column:
+        """The filter as one column expression.
+
+        With ``raw`` the predicate is written for the wide frame before the
+        'Sin dato' fill, so each comparison is on a stored column and reaches
+        the Parquet scans (the date on the fact, a district on its dimension).
+        """
         preds: list[Column] = []
         if self.start_date and self.end_date:
             start = F.lit(str(self.start_date)).cast("date")
@@ -60,8 +66,10 @@ class Filters:
             ("estado", self.state),
             ("nivel_congestion", self.congestion),
         ):
-            if value not in (None, "", ALL):
-                preds.append(F.col(column) == F.lit(value))
+            if value in (None, "", ALL):
+                continue
+            same = F.col(column) == F.lit(value)
+            preds.append(same | F.col(column).isNull() if raw and value == NO_DATA else same)
         return reduce(lambda a, b: a & b, preds, F.lit(True))
 
 
@@ -70,6 +78,15 @@ def apply_filters(frame: DataFrame, filters: Filters) -> DataFrame:
     return frame.where(filters.predicate())
 
 
+def filtered_frame(wide: DataFrame, filters: Filters) -> DataFrame:
+    """The normalized frame's rows matching ``filters``, filtering first.
+
+    Same rows as ``apply_filters(normalize_frame(wide), filters)``, but the
+    comparisons run on the stored columns and are pushed into the scans.
+    """
+    return normalize_frame(wide.where(filters.predicate(raw=True)))
+
+
 def _kpi_aggregates() -> list[Column]:
     total = F.count(F.lit(1))
     high = F.count_if(F.lower(F.col("nivel_congestion")) == HIGH_LEVEL)

@@ -218,6 +218,9 @@ def tree_classifier(max_depth: int | None, seed: int, max_bins: int = 256) -> De
         maxDepth=UNLIMITED_DEPTH if max_depth is None else max_depth,
         maxBins=max_bins,
         seed=seed,
+        # Deep trees have thousands of nodes per level; room for their split
+        # statistics means fewer passes over the data per level.
+        maxMemoryInMB=1024,
     )
 
 

@@ -162,15 +162,17 @@ def search_trees(
     data: TrainingInput,
     folder: str,
     max_seeds: int | None = None,
-    parallelism: int = 4,
+    parallelism: int | None = None,
 ) -> TrainingRun:
     """Try seeds 42, 43, ... with depths 3, 4, 5, 6 and unlimited.
 
     After all depths of a seed, the search stops once the best accuracy
-    reaches 95%.  Seeds are fitted ``parallelism`` at a time as concurrent
-    Spark jobs; results are taken in seed order, so the trials and the
-    stopping point are the same as one seed at a time.
+    reaches 95%.  Seeds are fitted ``parallelism`` at a time (default: the
+    cluster's default parallelism) as concurrent Spark jobs; results are
+    taken in seed order, so the trials and the stopping point are the same
+    as one seed at a time.
     """
+    parallelism = parallelism or spark.sparkContext.defaultParallelism
     n = data.plan.n
     count = ml.seed_count(n) if max_seeds is None else min(max_seeds, ml.seed_count(n))
     seeds = list(range(ml.FIRST_SEED, ml.FIRST_SEED + count))
@@ -255,7 +257,7 @@ def run_training_job(
     rows: DataFrame,
     folder: str,
     max_seeds: int | None = None,
-    parallelism: int = 4,
+    parallelism: int | None = None,
 ) -> TrainingRun:
     """Prepare, search, save the best model and write every report to ``folder``."""
     prepared = ml.prepare_training(rows)
