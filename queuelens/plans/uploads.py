@@ -113,3 +113,26 @@ def stage_uploads(spark: SparkSession, root: str, target: str | None = None) ->
     and return both read back."""
     target = target or work_path(spark, "staging")
     return read_staging(spark, write_staging(staged_uploads(spark, root), target))
+
+
+STAGING_SCHEMA = (
+    "id_tramite int, distrito string, tipo_tramite string, fecha date, personas_cola int, "
+    "tiempo_espera_min int, ventanillas int, estado string, promedio_atencion decimal(5,2), "
+    "personas_por_ventanilla decimal(5,2), nivel_congestion string"
+)
+
+
+def export_staging_csv(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Export every accepted staging row as CSV with all fields quoted.
+
+    All rows, not a preview; NULL is an empty field and inner quotes are
+    doubled.  Returns the written files read back with the staging schema.
+    """
+    from queuelens.plans.warehouse import csv_read_options
+    from queuelens.sources.sinks import write_csv
+
+    target = target or work_path(spark, "staging-export")
+    path = write_staging(staged_uploads(spark, root), target)
+    accepted = staging.read_staged(spark, path).where(F.col("accepted")).select(*staging.STAGING_COLUMNS)
+    out = write_csv(accepted, f"{target}/staging.csv", quote_all=True)
+    return spark.read.schema(STAGING_SCHEMA).csv(out, **csv_read_options())

@@ -123,3 +123,5 @@ STAGE_UPLOADS_SQL = f"""
 SELECT upload_id, line_no, {', '.join(_STAGING)}, accepted, reasons FROM ({STAGED_SQL}) s
 """
 
+
+EXPORT_STAGING_CSV_SQL = f"SELECT {', '.join(_STAGING)} FROM ({STAGED_SQL}) s WHERE accepted"

@@ -38,6 +38,7 @@ CASES = [
     (uploads.upload_preview, uploads_sql.UPLOAD_PREVIEW_SQL),
     (uploads.normalize_upload_headers, uploads_sql.NORMALIZE_UPLOAD_HEADERS_SQL),
     (uploads.stage_uploads, uploads_sql.STAGE_UPLOADS_SQL),
+    (uploads.export_staging_csv, uploads_sql.EXPORT_STAGING_CSV_SQL),
     (warehouse.assign_surrogate_keys, warehouse_sql.ASSIGN_SURROGATE_KEYS_SQL),
     (warehouse.build_type_dimension, warehouse_sql.BUILD_TYPE_DIMENSION_SQL),
     (warehouse.build_district_dimension, warehouse_sql.BUILD_DISTRICT_DIMENSION_SQL),
