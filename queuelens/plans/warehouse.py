@@ -221,8 +221,14 @@ def export_training_csv(spark: SparkSession, root: str, target: str | None = Non
 
 
 def csv_read_options() -> dict[str, object]:
-    """Options that read back exactly what :func:`write_csv` wrote."""
+    """Options that read back exactly what :func:`write_csv` wrote.
+
+    An unquoted empty field is NULL and a quoted one (``""``) the empty
+    text: with a NUL character as the null marker, only truly missing
+    fields come back as NULL.
+    """
     return {
+        "nullValue": "\u0000",
         "header": True,
         "escape": '"',
         "quote": '"',
