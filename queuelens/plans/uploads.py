@@ -125,8 +125,10 @@ STAGING_SCHEMA = (
 def export_staging_csv(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Export every accepted staging row as CSV with all fields quoted.
 
-    All rows, not a preview; NULL is an empty field and inner quotes are
-    doubled.  Returns the written files read back with the staging schema.
+    All rows, not a preview; inner quotes are doubled and NULL is an empty
+    field (``""``, as every field is quoted; staging text is never empty, so
+    it reads back as NULL).  Returns the written files read back with the
+    staging schema.
     """
     from queuelens.plans.warehouse import csv_read_options
     from queuelens.sources.sinks import write_csv
@@ -135,4 +137,4 @@ def export_staging_csv(spark: SparkSession, root: str, target: str | None = None
     path = write_staging(staged_uploads(spark, root), target)
     accepted = staging.read_staged(spark, path).where(F.col("accepted")).select(*staging.STAGING_COLUMNS)
     out = write_csv(accepted, f"{target}/staging.csv", quote_all=True)
-    return spark.read.schema(STAGING_SCHEMA).csv(out, **csv_read_options())
+    return spark.read.schema(STAGING_SCHEMA).csv(out, **csv_read_options(quote_all=True))

@@ -220,15 +220,16 @@ def export_training_csv(spark: SparkSession, root: str, target: str | None = Non
     return spark.read.schema(TRAINING_EXPORT_SCHEMA).csv(path, **csv_read_options())
 
 
-def csv_read_options() -> dict[str, object]:
+def csv_read_options(quote_all: bool = False) -> dict[str, object]:
     """Options that read back exactly what :func:`write_csv` wrote.
 
-    An unquoted empty field is NULL and a quoted one (``""``) the empty
-    text: with a NUL character as the null marker, only truly missing
-    fields come back as NULL.
+    Written with quotes only where needed, an unquoted empty field is NULL
+    and ``""`` the empty text (a NUL character is the null marker, so only
+    missing fields come back as NULL).  With every field quoted, NULL is
+    written as ``""`` too and reads back as NULL.
     """
     return {
-        "nullValue": "\u0000",
+        "nullValue": "" if quote_all else "\u0000",
         "header": True,
         "escape": '"',
         "quote": '"',
