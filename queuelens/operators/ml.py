@@ -47,6 +47,21 @@ class TrainingError(RuntimeError):
     """The data cannot train a model."""
 
 
+def drop_incomplete(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Rows with a value in every listed column that the frame has."""
+    present = [c for c in columns if c in df.columns]
+    return df.na.drop(how="any", subset=present) if present else df
+
+
+# Entity columns a crosstab can be drawn over, in order of preference.
+CROSSTAB_ENTITIES = ["distrito", "oficina", "tipo_tramite"]
+
+
+def crosstab_entity(df: DataFrame) -> str | None:
+    """The first entity column the frame has."""
+    return next((c for c in CROSSTAB_ENTITIES if c in df.columns), None)
+
+
 def prepare_training(rows: DataFrame, id_col: str = "id_fact") -> DataFrame:
     """Training rows: measures as doubles (NULL as 0), text features and label.
 
@@ -356,8 +371,15 @@ def confusion_matrix(scored: DataFrame, classes: Sequence[str], prediction: str
     return _zero_filled(counts, "actual", "predicted", actual, classes)
 
 
-def congestion_crosstab(prepared: DataFrame, classes: Sequence[str], by: str = "distrito") -> DataFrame:
-    """(by, label, rows) for every value of ``by`` present and every label."""
+def congestion_crosstab(prepared: DataFrame, classes: Sequence[str], by: str | None = None) -> DataFrame:
+    """(by, label, rows) for every value of ``by`` present and every label.
+
+    ``by`` defaults to the first entity column present (district, office,
+    case type).
+    """
+    by = by or crosstab_entity(prepared)
+    if by is None:
+        raise TrainingError("no district, office or case-type column to cross with the labels")
     rows = prepared.where(F.col(by).isNotNull())
     counts = rows.groupBy(by, LABEL).agg(F.count(F.lit(1)).alias("rows"))
     return _zero_filled(counts, by, LABEL, rows.select(by).distinct(), classes)

@@ -169,6 +169,41 @@ def rejection_summary(validated: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
+def uploader_quality(validated: DataFrame, files: DataFrame) -> DataFrame:
+    """Per uploader: files, upload rows, rejected rows, rejected share and the
+    most frequent rejection reason (ties by reason; NULL when none).
+
+    Rows are reduced per file first, so the join to the file list and the
+    per-uploader totals work on one row per file.
+    """
+    per_file = validated.groupBy("upload_id").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(~F.col("accepted")).alias("rejected")
+    )
+    reasons = (
+        validated.select("upload_id", F.explode("reasons").alias("reason"))
+        .groupBy("upload_id", "reason")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    owners = files.select("upload_id", "uploaded_by")
+    per_reason = reasons.join(owners, "upload_id").groupBy("uploaded_by", "reason").agg(F.sum("n").alias("n"))
+    top = per_reason.groupBy("uploaded_by").agg(
+        F.min_by("reason", F.struct(-F.col("n"), F.col("reason"))).alias("top_reason")
+    )
+    totals = owners.join(per_file, "upload_id", "left").groupBy("uploaded_by").agg(
+        F.count(F.lit(1)).alias("files"),
+        F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("rows"),
+        F.coalesce(F.sum("rejected"), F.lit(0)).cast("bigint").alias("rejected_rows"),
+    )
+    return totals.join(top, "uploaded_by", "left").select(
+        "uploaded_by",
+        "files",
+        "rows",
+        "rejected_rows",
+        F.when(F.col("rows") > 0, F.lit(100.0) * F.col("rejected_rows") / F.col("rows")).alias("rejected_pct"),
+        "top_reason",
+    )
+
+
 def duplicate_rows(uploads: DataFrame, cells: list[str] | None = None) -> DataFrame:
     """Groups of rows whose cells repeat exactly (NULL equals NULL).
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 from queuelens.operators import analytics
+from queuelens.operators.ml import drop_incomplete
 from queuelens.plans.common import wide_frame
 from queuelens.sources.tables import read_table, read_warehouse
 
@@ -49,7 +50,7 @@ def label_rule_disagreements(spark: SparkSession, root: str) -> DataFrame:
 def drop_incomplete_rows(spark: SparkSession, root: str) -> DataFrame:
     """Wide rows with every value training and ranking need."""
     needed = ["tipo_tramite", "distrito", "personas_cola", "tiempo_espera_min", "nivel_congestion"]
-    return wide_frame(spark, root).na.drop(how="any", subset=needed)
+    return drop_incomplete(wide_frame(spark, root), needed)
 
 
 

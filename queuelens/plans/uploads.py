@@ -64,6 +64,12 @@ def rejection_summary_by_file(spark: SparkSession, root: str) -> DataFrame:
     return quality.rejection_summary(validated, upload_files(spark, root))
 
 
+def uploader_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Per uploader: files, rows, rejected rows and share, top rejection reason."""
+    validated = staging.validate_upload_rows(case_uploads(spark, root))
+    return quality.uploader_quality(validated, upload_files(spark, root))
+
+
 def profile_upload_columns(spark: SparkSession, root: str) -> DataFrame:
     """Rows, NULLs, blanks and distinct values of every raw cell column."""
     return quality.profile_columns(case_uploads(spark, root))

@@ -125,3 +125,22 @@ SELECT upload_id, line_no, {', '.join(_STAGING)}, accepted, reasons FROM ({STAGE
 
 
 EXPORT_STAGING_CSV_SQL = f"SELECT {', '.join(_STAGING)} FROM ({STAGED_SQL}) s WHERE accepted"
+
+UPLOADER_QUALITY_SQL = f"""
+WITH v AS (SELECT upload_id, accepted, reasons FROM ({STAGED_SQL}) s),
+per_file AS (SELECT upload_id, count(*) AS rows, count(*) FILTER (WHERE NOT accepted) AS rejected FROM v GROUP BY upload_id),
+per_reason AS (
+  SELECT f.uploaded_by, r.reason, count(*) AS n
+  FROM (SELECT upload_id, unnest(reasons) AS reason FROM v) r JOIN upload_files f ON r.upload_id = f.upload_id
+  GROUP BY ALL
+),
+top AS (SELECT uploaded_by, arg_min(reason, (-n, reason)) AS top_reason FROM per_reason GROUP BY uploaded_by),
+totals AS (
+  SELECT f.uploaded_by, count(*) AS files, CAST(coalesce(sum(p.rows), 0) AS BIGINT) AS rows,
+         CAST(coalesce(sum(p.rejected), 0) AS BIGINT) AS rejected_rows
+  FROM upload_files f LEFT JOIN per_file p ON f.upload_id = p.upload_id GROUP BY f.uploaded_by
+)
+SELECT t.uploaded_by, t.files, t.rows, t.rejected_rows,
+       CASE WHEN t.rows > 0 THEN 100.0 * t.rejected_rows / t.rows END AS rejected_pct, top.top_reason
+FROM totals t LEFT JOIN top ON t.uploaded_by = top.uploaded_by
+"""
