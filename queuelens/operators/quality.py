@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from queuelens.functions.text import clean_text, normalize_name, strip_space
+from queuelens.functions.text import clean_text, normalize_name
 from queuelens.sources.tables import UPLOAD_CELLS, Warehouse
 
 # Columns that must be non-null and unique, per warehouse table.
@@ -281,17 +281,3 @@ def normalize_headers(files: DataFrame) -> DataFrame:
     last = F.max("ordinal").over(Window.partitionBy("upload_id", "column_name"))
     return named.withColumn("kept", F.col("ordinal") == last)
 
-
-__all__ = [
-    "check_foreign_keys",
-    "check_keys",
-    "describe_tables",
-    "duplicate_rows",
-    "normalize_headers",
-    "profile_columns",
-    "quality_score",
-    "rejection_summary",
-    "strip_space",
-    "upload_manifest",
-    "upload_preview",
-]
