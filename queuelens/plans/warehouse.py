@@ -136,7 +136,10 @@ def load_snowflake(
         df.write.mode("overwrite").parquet(f"{vdir}/{name}.parquet")
     written = read_warehouse_dims(spark, vdir)
     fact = warehouse.build_fact(batch, written)
-    fact.write.mode("overwrite").parquet(f"{vdir}/fact_tramites.parquet")
+    # Files cover date ranges (ids break ties inside a busy day), so the
+    # dashboards' date filters skip whole files and row groups.
+    by_date = fact.repartitionByRange("fecha", "id_fact").sortWithinPartitions("fecha", "id_fact")
+    by_date.write.mode("overwrite").parquet(f"{vdir}/fact_tramites.parquet")
 
     new = read_warehouse(spark, vdir)
     problems = quality.check_keys(new).limit(5).collect() + quality.check_foreign_keys(new).limit(5).collect()
