@@ -4,13 +4,14 @@ best decision tree, and report on the selected model.
 A training run writes everything to its own folder: the prepared rows, one
 model per tried seed, the trials, the selected model, its metrics record,
 confusion matrix, per-district crosstab and node table.  The report jobs
-read that folder; within one process a finished run is reused rather than
-trained again.
+read the newest finished run for the same input files rather than training
+again.
 """
 
 from __future__ import annotations
 
-import os
+import datetime as dt
+import hashlib
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from queuelens.functions.rules import derive_congestion_level
 from queuelens.operators import ml
 from queuelens.plans.common import wide_frame
-from queuelens.session import work_path
+from queuelens.session import checkpoint_dir, work_path
 
 TRIALS_SCHEMA = "seed int, depth_order int, max_depth int, accuracy double, is_best boolean"
 
@@ -287,18 +288,63 @@ def metrics_frame(spark: SparkSession, run: TrainingRun) -> DataFrame:
     return spark.createDataFrame([record], METRICS_SCHEMA)
 
 
-_RUNS: dict[tuple[str, int | None], TrainingRun] = {}
+TRAINING_TABLES = ["fact_tramites", "dim_tramite", "dim_tipo_tramite", "dim_geografia", "dim_estado"]
+_RUN_INDEX_SCHEMA = "folder string, trained_at timestamp"
+_RUNS: dict[str, str] = {}
 
 
-def training_run(spark: SparkSession, root: str, max_seeds: int | None = None) -> TrainingRun:
-    """The training run of a warehouse, trained once per process."""
-    key = (os.path.abspath(root), max_seeds)
-    run = _RUNS.get(key)
-    if run is None or not _exists(spark, f"{run.folder}/metrics"):
+def input_fingerprint(spark: SparkSession, root: str, tables: list[str] = TRAINING_TABLES) -> str:
+    """A digest of the input files (path, size, modification time).
+
+    Training is deterministic given its input, so a run can be reused for
+    as long as these files are unchanged.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    parts = []
+    for table in tables:
+        path = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{table}.parquet")
+        fs = path.getFileSystem(conf)
+        it = fs.listFiles(path, True)
+        while it.hasNext():
+            st = it.next()
+            parts.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(parts)).encode()).hexdigest()[:24]
+
+
+def _run_index(spark: SparkSession, key: str) -> str:
+    base = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or checkpoint_dir(spark)
+    return f"{base.rstrip('/')}/queuelens/training-runs/{key}"
+
+
+def training_run_folder(
+    spark: SparkSession, root: str, max_seeds: int | None = None, retrain: bool = False
+) -> str:
+    """The folder of the newest finished training run on ``root``'s tables.
+
+    Runs are listed in an index under the shared checkpoint folder, keyed
+    by a digest of the input files and the seed budget; a run is only
+    listed once its metrics are written, so the report jobs (and later
+    sessions) reuse it instead of training again.  ``retrain`` always
+    trains a new run (in a new folder) and lists it.
+    """
+    key = f"{input_fingerprint(spark, root)}-{max_seeds or 'all'}"
+    folder = None if retrain else _RUNS.get(key)
+    if folder and _exists(spark, f"{folder}/metrics"):
+        return folder
+    index = _run_index(spark, key)
+    try:
+        folder = spark.read.schema(_RUN_INDEX_SCHEMA).json(index).agg(F.max_by("folder", "trained_at")).first()[0]
+    except Exception:  # no run was listed yet
+        folder = None
+    if retrain or not folder or not _exists(spark, f"{folder}/metrics"):
         folder = work_path(spark, "training")
-        run = run_training_job(spark, wide_frame(spark, root, ("id_fact",)), folder, max_seeds)
-        _RUNS[key] = run
-    return run
+        run_training_job(spark, wide_frame(spark, root, ("id_fact",)), folder, max_seeds)
+        spark.createDataFrame(
+            [(folder, dt.datetime.now(dt.UTC).replace(tzinfo=None))], _RUN_INDEX_SCHEMA
+        ).coalesce(1).write.mode("append").json(index)
+    _RUNS[key] = folder
+    return folder
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -310,31 +356,31 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def run_training(spark: SparkSession, root: str) -> DataFrame:
-    """Train on the warehouse and return the metrics record."""
-    run = training_run(spark, root)
-    return spark.read.schema(METRICS_SCHEMA).json(f"{run.folder}/metrics")
+    """Train on the warehouse in a new run folder and return the metrics record."""
+    folder = training_run_folder(spark, root, retrain=True)
+    return spark.read.schema(METRICS_SCHEMA).json(f"{folder}/metrics")
 
 
 def model_metrics(spark: SparkSession, root: str) -> DataFrame:
-    """The selected tree's metrics record."""
-    return run_training(spark, root)
+    """The selected tree's metrics record, from the newest run."""
+    return spark.read.schema(METRICS_SCHEMA).json(f"{training_run_folder(spark, root)}/metrics")
 
 
 def search_best_tree(spark: SparkSession, root: str) -> DataFrame:
     """Every fitted (seed, depth) with its hold-out accuracy and the best one."""
-    return spark.read.parquet(f"{training_run(spark, root).folder}/trials")
+    return spark.read.parquet(f"{training_run_folder(spark, root)}/trials")
 
 
 def confusion_matrix(spark: SparkSession, root: str) -> DataFrame:
     """Actual-by-predicted counts of the selected tree on its test split."""
-    return spark.read.parquet(f"{training_run(spark, root).folder}/confusion_matrix")
+    return spark.read.parquet(f"{training_run_folder(spark, root)}/confusion_matrix")
 
 
 def predict_congestion(spark: SparkSession, root: str) -> DataFrame:
     """The selected tree's prediction for every prepared row."""
-    return spark.read.parquet(f"{training_run(spark, root).folder}/predictions")
+    return spark.read.parquet(f"{training_run_folder(spark, root)}/predictions")
 
 
 def tree_nodes(spark: SparkSession, root: str) -> DataFrame:
     """One row per node of the selected tree."""
-    return spark.read.parquet(f"{training_run(spark, root).folder}/tree_nodes")
+    return spark.read.parquet(f"{training_run_folder(spark, root)}/tree_nodes")
