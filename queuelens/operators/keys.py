@@ -42,17 +42,20 @@ def dense_row_numbers(
     key: str,
     key_type: str = "bigint",
     small_input_rows: int = SMALL_INPUT_ROWS,
+    max_rows: int | None = None,
 ) -> DataFrame:
     """Add ``key`` numbering the rows 1..n in ``order_by`` order, without gaps.
 
     ``order_by`` holds column names (ascending, NULLs first) or sort
-    expressions such as ``F.col('fecha').desc()``.  The input is counted
-    first: a small input (a dimension's distinct values) is numbered by a
-    single sorted window, a large one by the range-partitioned path.
+    expressions such as ``F.col('fecha').desc()``.  A small input (a
+    dimension's distinct values) is numbered by a single sorted window, a
+    large one by the range-partitioned path.  The input is counted to tell
+    which, unless ``max_rows`` (a proven upper bound, such as the row count
+    of the table it was derived from) already says it is small.
     """
-    spark = df.sparkSession
     ordering = [_sort_key(c) for c in order_by]
-    if df.count() <= small_input_rows:
+    known_small = max_rows is not None and max_rows <= small_input_rows
+    if known_small or df.count() <= small_input_rows:
         number = F.row_number().over(Window.orderBy(*ordering))
         return df.select(number.cast(key_type).alias(key), *df.columns)
     ranged = materialize(df.orderBy(*ordering).withColumn("_mid", F.monotonically_increasing_id()), "ranked")
@@ -69,7 +72,11 @@ def dense_row_numbers(
 
 
 def dense_keys(
-    values: DataFrame, order_by: Sequence[str | Column], key: str, key_type: str = "bigint"
+    values: DataFrame,
+    order_by: Sequence[str | Column],
+    key: str,
+    key_type: str = "bigint",
+    max_rows: int | None = None,
 ) -> DataFrame:
     """Number distinct rows of ``values`` 1..n; the key column comes first."""
-    return dense_row_numbers(values.distinct(), order_by, key, key_type)
+    return dense_row_numbers(values.distinct(), order_by, key, key_type, max_rows=max_rows)

@@ -94,10 +94,13 @@ def remove_conflicting_cases(staging: DataFrame) -> DataFrame:
     return staging.join(conflicts, "id_tramite", "left_anti")
 
 
-def build_dimension(staging: DataFrame, spec: DimensionSpec) -> DataFrame:
-    """Distinct non-null values of one column, keyed 1..n in code-point order."""
+def build_dimension(staging: DataFrame, spec: DimensionSpec, max_rows: int | None = None) -> DataFrame:
+    """Distinct non-null values of one column, keyed 1..n in code-point order.
+
+    ``max_rows`` is an upper bound on the staging rows, when known.
+    """
     values = staging.select(spec.column).where(F.col(spec.column).isNotNull())
-    return dense_keys(values, [spec.column], spec.key)
+    return dense_keys(values, [spec.column], spec.key, max_rows=max_rows)
 
 
 def assign_surrogate_keys(staging: DataFrame) -> DataFrame:
@@ -106,7 +109,7 @@ def assign_surrogate_keys(staging: DataFrame) -> DataFrame:
     return dense_keys(ids, ["id_tramite"], "sk_tramite").select("id_tramite", "sk_tramite")
 
 
-def build_case_dimension(staging: DataFrame, dim_type: DataFrame) -> DataFrame:
+def build_case_dimension(staging: DataFrame, dim_type: DataFrame, max_rows: int | None = None) -> DataFrame:
     """One row per typed case id with its case-type key.
 
     Expects conflicting ids to be removed already, so every id has at most
@@ -119,7 +122,7 @@ def build_case_dimension(staging: DataFrame, dim_type: DataFrame) -> DataFrame:
         .join(dim_type, "tipo_tramite")
         .select("id_tramite", "id_tipo_tramite")
     )
-    return dense_row_numbers(pairs, ["id_tramite"], "sk_tramite")
+    return dense_row_numbers(pairs, ["id_tramite"], "sk_tramite", max_rows=max_rows)
 
 
 def build_date_dimension(staging: DataFrame) -> DataFrame:
@@ -137,19 +140,22 @@ class Dimensions:
     dim_tiempo: DataFrame
 
 
-def build_dimensions(staging: DataFrame) -> Dimensions:
-    """All five dimensions of one staging batch (conflicts already removed)."""
-    dim_type = build_dimension(staging, TYPE_DIMENSION)
+def build_dimensions(staging: DataFrame, max_rows: int | None = None) -> Dimensions:
+    """All five dimensions of one staging batch (conflicts already removed).
+
+    ``max_rows``, the batch's row count when known, bounds every dimension.
+    """
+    dim_type = build_dimension(staging, TYPE_DIMENSION, max_rows)
     return Dimensions(
         dim_tipo_tramite=dim_type,
-        dim_tramite=build_case_dimension(staging, dim_type),
-        dim_geografia=build_dimension(staging, DISTRICT_DIMENSION),
-        dim_estado=build_dimension(staging, STATUS_DIMENSION),
+        dim_tramite=build_case_dimension(staging, dim_type, max_rows),
+        dim_geografia=build_dimension(staging, DISTRICT_DIMENSION, max_rows),
+        dim_estado=build_dimension(staging, STATUS_DIMENSION, max_rows),
         dim_tiempo=build_date_dimension(staging),
     )
 
 
-def build_fact(staging: DataFrame, dims: Dimensions) -> DataFrame:
+def build_fact(staging: DataFrame, dims: Dimensions, max_rows: int | None = None) -> DataFrame:
     """Swap natural keys for surrogate keys; repeated rows stay.
 
     A row survives when its id is in the case dimension (so a row without a
@@ -166,7 +172,8 @@ def build_fact(staging: DataFrame, dims: Dimensions) -> DataFrame:
         .join(dims.dim_estado, "estado")
         .select(*FACT_COLUMNS[1:])
     )
-    return dense_row_numbers(keyed, FACT_COLUMNS[1:], "id_fact")
+    # Every join is to a unique key, so the fact has at most the batch's rows.
+    return dense_row_numbers(keyed, FACT_COLUMNS[1:], "id_fact", max_rows=max_rows)
 
 
 def denormalize(

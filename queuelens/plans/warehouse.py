@@ -54,7 +54,8 @@ def build_date_dimension(spark: SparkSession, root: str) -> DataFrame:
 def build_fact_table(spark: SparkSession, root: str) -> DataFrame:
     """The fact table of the staging batch."""
     stg = staging_from_uploads(spark, root)
-    return warehouse.build_fact(stg, warehouse.build_dimensions(stg))
+    rows = stg.count()
+    return warehouse.build_fact(stg, warehouse.build_dimensions(stg, rows), rows)
 
 
 # ---------------------------------------------------------------------------
@@ -86,14 +87,6 @@ def read_published(spark: SparkSession, target: str) -> Warehouse:
     return read_warehouse(spark, f"{target}/versions/{version}")
 
 
-def _quarantine_conflicts(accepted: DataFrame) -> DataFrame:
-    """Rows of case ids with two or more distinct types, reason attached."""
-    ids = warehouse.case_type_conflicts(accepted).select("id_tramite")
-    return accepted.join(ids, "id_tramite").select(
-        "upload_id", "line_no", *STAGING_COLUMNS, F.array(F.lit(CONFLICT_REASON)).alias("reasons")
-    )
-
-
 def load_snowflake(
     spark: SparkSession,
     uploads: DataFrame,
@@ -117,14 +110,20 @@ def load_snowflake(
     vdir = f"{target}/versions/{version}"
     rows_path = write_staging(stage_rows(uploads), f"{vdir}/_load")
     accepted = read_staged(spark, rows_path).where(F.col("accepted"))
-    _quarantine_conflicts(accepted).write.mode("overwrite").parquet(f"{vdir}/_load/conflicts")
-    batch = warehouse.remove_conflicting_cases(accepted.select(*STAGING_COLUMNS))
+    conflict_ids = warehouse.case_type_conflicts(accepted).select("id_tramite")
+    conflict_ids.write.mode("overwrite").parquet(f"{vdir}/_load/conflict_ids")
+    conflict_ids = spark.read.parquet(f"{vdir}/_load/conflict_ids")
+    accepted.join(conflict_ids, "id_tramite").select(
+        "upload_id", "line_no", *STAGING_COLUMNS, F.array(F.lit(CONFLICT_REASON)).alias("reasons")
+    ).write.mode("overwrite").parquet(f"{vdir}/_load/conflicts")
+    batch = accepted.select(*STAGING_COLUMNS).join(conflict_ids, "id_tramite", "left_anti")
     batch.write.mode("overwrite").parquet(f"{vdir}/_load/batch")
     batch = spark.read.parquet(f"{vdir}/_load/batch")
-    if not allow_empty and batch.limit(1).count() == 0:
+    batch_rows = batch.count()
+    if not allow_empty and batch_rows == 0:
         raise LoadError("the staging batch is empty; pass allow_empty=True to publish empty tables")
 
-    dims = warehouse.build_dimensions(batch)
+    dims = warehouse.build_dimensions(batch, batch_rows)
     tables = {
         "dim_tipo_tramite": dims.dim_tipo_tramite,
         "dim_tramite": dims.dim_tramite.select("sk_tramite", "id_tramite", "id_tipo_tramite"),
@@ -135,7 +134,7 @@ def load_snowflake(
     for name, df in tables.items():
         df.write.mode("overwrite").parquet(f"{vdir}/{name}.parquet")
     written = read_warehouse_dims(spark, vdir)
-    fact = warehouse.build_fact(batch, written)
+    fact = warehouse.build_fact(batch, written, batch_rows)
     # Files cover date ranges (ids break ties inside a busy day), so the
     # dashboards' date filters skip whole files and row groups.
     by_date = fact.repartitionByRange("fecha", "id_fact").sortWithinPartitions("fecha", "id_fact")
