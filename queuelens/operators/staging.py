@@ -23,6 +23,7 @@ from queuelens.functions.numbers import (
     parse_int_measure,
 )
 from queuelens.functions.text import clean_text, strip_space
+from queuelens.session import spread_over_cores
 
 STAGING_COLUMNS = [
     "id_tramite",
@@ -94,33 +95,16 @@ def parse_case_dates(df: DataFrame) -> DataFrame:
     return df.withColumns({"fecha": value, "fecha_valid": valid})
 
 
-def spread_for_parsing(df: DataFrame) -> DataFrame:
-    """Spread rows over the cores when the scan yields fewer splits than cores.
-
-    Typing runs many regular expressions per row.  A large input already
-    has far more splits than cores and is left alone (no shuffle); a small
-    file read as one split would otherwise be parsed by a single task.
-    """
-    if df.isStreaming:
-        return df
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    try:
-        splits = df.rdd.getNumPartitions()
-    except Exception:  # the partition count is not available on every backend
-        return df
-    return df.repartition(cores) if splits < cores else df
-
-
 def _cell_parts(df: DataFrame) -> DataFrame:
     """Trimmed cells plus the regex results the rules need, computed once.
 
-    Two projections: the first trims every cell, the second runs each
+    Typing runs many regular expressions per row, so a small input read as
+    a single split is first spread over the cores.  Two projections: the first trims every cell, the second runs each
     regular expression once per cell.  Later projections only combine these
     columns, so no regex is evaluated twice for a row.
     """
     keep = [c for c in ROW_ID if c in df.columns]
-    cells = spread_for_parsing(df).select(
+    cells = spread_over_cores(df).select(
         *keep, *[strip_space(_cell(df, c)).alias(c) for c in STAGING_COLUMNS]
     )
     parts = {"id_tramite__digits": leading_digits(F.col("id_tramite"))}

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from queuelens.functions.rules import derive_congestion_level
 from queuelens.operators import ml
 from queuelens.plans.common import wide_frame
-from queuelens.session import checkpoint_dir, work_path
+from queuelens.session import checkpoint_dir, spread_over_cores, work_path
 
 TRIALS_SCHEMA = "seed int, depth_order int, max_depth int, accuracy double, is_best boolean"
 
@@ -88,9 +88,15 @@ def training_input(spark: SparkSession, prepared: DataFrame, folder: str) -> Tra
     )
 
 
-def split_of(data: TrainingInput, seed: int) -> DataFrame:
-    """Prepared rows with ``is_test`` and the feature vector for one seed."""
-    return ml.vectorize(ml.stratified_split(data.encoded, seed, data.plan), data.features)
+def split_of(data: TrainingInput, seed: int, spread: bool = True) -> DataFrame:
+    """Prepared rows with ``is_test`` and the feature vector for one seed.
+
+    With ``spread`` the tree's per-level passes use all cores even when the
+    split was numbered in a single task; the seed search instead runs many
+    seeds side by side and leaves each split as it is.
+    """
+    split = ml.stratified_split(data.encoded, seed, data.plan)
+    return ml.vectorize(spread_over_cores(split) if spread else split, data.features)
 
 
 def stratified_split(spark: SparkSession, root: str, seed: int = ml.FIRST_SEED) -> DataFrame:
@@ -142,7 +148,7 @@ def _evaluate_seed(spark: SparkSession, data: TrainingInput, seed: int, folder:
     level by level with the same splits), scored as column expressions in
     the same pass as the full tree.
     """
-    split = split_of(data, seed)
+    split = split_of(data, seed, spread=False)
     model = ml.tree_classifier(None, seed).fit(split.where(~F.col("is_test")))
     nodes = ml.tree_nodes_of(spark, model, f"{folder}/models/seed={seed}")
     scored = model.transform(split.where(F.col("is_test")))
@@ -220,7 +226,9 @@ def _best_model(spark: SparkSession, data: TrainingInput, run: TrainingRun) -> D
     if run.best_depth is None:
         model = DecisionTreeClassificationModel.load(f"{run.folder}/models/seed={run.best_seed}")
     else:
-        split = split_of(data, run.best_seed)
+        # Same layout as in the search, so the split candidates (sampled on
+        # large inputs) and hence the tree are the same as the one scored.
+        split = split_of(data, run.best_seed, spread=False)
         model = ml.tree_classifier(run.best_depth, run.best_seed).fit(split.where(~F.col("is_test")))
     model.write().overwrite().save(path)
     return DecisionTreeClassificationModel.load(path)

@@ -60,3 +60,20 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     path = work_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def spread_over_cores(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cores when it has fewer partitions than cores.
+
+    For CPU-heavy steps (parsing cells, fitting trees) on inputs that arrive
+    in a single split.  A large input already has more partitions than
+    cores and is returned unchanged, without a shuffle.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    try:
+        partitions = df.rdd.getNumPartitions()
+    except Exception:  # the partition count is not available on every backend
+        return df
+    return df.repartition(cores) if partitions < cores else df
