@@ -50,7 +50,7 @@ def weekday_congestion_profile(wide: DataFrame, dim_tiempo: DataFrame) -> DataFr
         "tramites",
         "dias",
         (F.col("tramites") / F.col("dias")).alias("tramites_por_dia"),
-        (F.col("wait_sum") / F.col("wait_n")).alias("promedio_espera"),
+        F.try_divide(F.col("wait_sum"), F.col("wait_n")).alias("promedio_espera"),
         (F.lit(100.0) * F.col("high") / F.col("tramites")).alias("pct_alta"),
     )
 

@@ -96,7 +96,7 @@ def _kpi_aggregates() -> list[Column]:
         F.avg(F.col("tiempo_espera_min").cast("double")).alias("tiempo_prom_espera"),
         F.avg(F.col("promedio_atencion").cast("double")).alias("prom_atencion"),
         F.avg(F.col("personas_por_ventanilla").cast("double")).alias("personas_por_ventanilla"),
-        (F.lit(100.0) * high / total).alias("nivel_congestion_pct"),
+        F.try_divide(F.lit(100.0) * high, total).alias("nivel_congestion_pct"),
     ]
 
 

@@ -332,7 +332,7 @@ def accuracy(scored: DataFrame, prediction: str = "prediction") -> DataFrame:
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col(LABEL) == F.col(prediction)).alias("correct"),
     )
-    return agg.withColumn("accuracy", F.col("correct") / F.col("rows"))
+    return agg.withColumn("accuracy", F.try_divide(F.col("correct"), F.col("rows")))
 
 
 def _zero_filled(counts: DataFrame, row_col: str, col_col: str, row_values: DataFrame, cols: Sequence[str]) -> DataFrame:

@@ -56,8 +56,8 @@ def semantic_kpis(fact: DataFrame) -> DataFrame:
     )
     return agg.select(
         F.coalesce(guard.cast("bigint"), F.col("total")).alias("total"),
-        (F.lit(100.0) * F.col("_att") / F.col("total")).alias("asistencia"),
-        (F.lit(100.0) * F.col("_can") / F.col("total")).alias("cancelacion"),
+        F.try_divide(F.lit(100.0) * F.col("_att"), F.col("total")).alias("asistencia"),
+        F.try_divide(F.lit(100.0) * F.col("_can"), F.col("total")).alias("cancelacion"),
         F.col("_wait").alias("tiempo_promedio"),
     )
 

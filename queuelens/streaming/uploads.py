@@ -150,9 +150,9 @@ def start_semantic_kpis(
     )
     kpis = totals.select(
         "total",
-        (F.lit(100.0) * F.col("attended") / F.col("total")).alias("asistencia"),
-        (F.lit(100.0) * F.col("cancelled") / F.col("total")).alias("cancelacion"),
-        (F.col("wait_sum") / F.col("wait_n")).alias("tiempo_promedio"),
+        F.try_divide(F.lit(100.0) * F.col("attended"), F.col("total")).alias("asistencia"),
+        F.try_divide(F.lit(100.0) * F.col("cancelled"), F.col("total")).alias("cancelacion"),
+        F.try_divide(F.col("wait_sum"), F.col("wait_n")).alias("tiempo_promedio"),
     )
     writer = kpis.writeStream.outputMode("complete").foreachBatch(_overwrite_each_batch(target))
     return _start(writer, checkpoint, once)

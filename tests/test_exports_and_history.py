@@ -56,3 +56,16 @@ def test_empty_fact_is_an_error(spark):
     empty = spark.createDataFrame([], "nivel_congestion string, tiempo_espera_min int")
     with pytest.raises(Exception, match="empty"):
         semantic.semantic_kpis(empty).collect()
+
+
+def test_kpis_of_an_empty_selection_are_null(spark):
+    from queuelens.operators import dashboard
+
+    empty = spark.createDataFrame(
+        [], "personas_cola int, tiempo_espera_min int, promedio_atencion decimal(5,2), "
+        "personas_por_ventanilla decimal(5,2), nivel_congestion string"
+    )
+    row = dashboard.dashboard_kpis(empty).first()
+    assert (row["total_tramites"], row["personas_cola"], row["nivel_congestion_pct"]) == (0, 0, None)
+    cards = [r["value"] for r in dashboard.kpi_cards(dashboard.dashboard_kpis(empty)).collect()]
+    assert cards == ["0", "0", "0,0", "0,0", "0,0", "0,0%"]
