@@ -75,3 +75,30 @@ FROM (SELECT distrito, count(*) AS tramites FROM {D} GROUP BY distrito ORDER BY
 """
 
 LOAD_WITH_FALLBACK_SQL = f"SELECT fecha, distrito, tipo_tramite, estado, nivel_congestion, 'warehouse' AS source FROM {D}"
+
+
+def _short(v: str) -> str:
+    return f"""CASE WHEN {v} IS NULL THEN '0'
+  WHEN abs({v}) >= 1e6 THEN replace(format('{{:.1f}}', {v} / 1e6), '.0', '') || ' M'
+  WHEN abs({v}) >= 1e3 THEN format('{{:.0f}}', {v} / 1e3) || ' mil'
+  WHEN {v} = floor({v}) THEN format('{{:.0f}}', {v})
+  ELSE replace(format('{{:.1f}}', {v}), '.', ',') END"""
+
+
+def _dec(v: str) -> str:
+    return f"coalesce(replace(format('{{:.1f}}', {v}), '.', ','), '0,0')"
+
+
+KPI_CARDS_SQL = f"""
+WITH k AS (SELECT {_KPIS} FROM {D}),
+v AS (
+  SELECT CAST(total_tramites AS DOUBLE) AS t, CAST(personas_cola AS DOUBLE) AS p, tiempo_prom_espera AS w,
+         prom_atencion AS a, personas_por_ventanilla AS pv, nivel_congestion_pct AS c FROM k
+)
+SELECT 1 AS ordinal, 'TOTAL TRÁMITES' AS title, {_short('t')} AS value FROM v
+UNION ALL SELECT 2, 'PERSONAS EN COLA', {_short('p')} FROM v
+UNION ALL SELECT 3, 'TIEMPO PROM. ESPERA', {_dec('w')} FROM v
+UNION ALL SELECT 4, 'PROM. ATENCIÓN', {_dec('a')} FROM v
+UNION ALL SELECT 5, 'PERSONAS / VENTANILLA', {_dec('pv')} FROM v
+UNION ALL SELECT 6, 'NIVEL CONGESTIÓN', {_dec('c')} || '%' FROM v
+"""

@@ -111,3 +111,24 @@ SELECT id_tramite, tipo_tramite, distrito, estado, fecha, personas_cola, tiempo_
        promedio_atencion, personas_por_ventanilla, nivel_congestion
 FROM ({WIDE_SQL}) w
 """
+
+# The published warehouse's columns, in table order.
+_WAREHOUSE_COLUMNS = {
+    "dim_tipo_tramite": ["id_tipo_tramite", "tipo_tramite"],
+    "dim_tramite": ["sk_tramite", "id_tramite", "id_tipo_tramite"],
+    "dim_geografia": ["id_distrito", "distrito"],
+    "dim_estado": ["id_estado", "estado"],
+    "dim_tiempo": ["fecha", "anio", "mes", "dia", "dia_semana"],
+    "fact_tramites": [
+        "id_fact", "sk_tramite", "id_distrito", "fecha", "id_estado", "personas_cola", "tiempo_espera_min",
+        "ventanillas", "promedio_atencion", "personas_por_ventanilla", "nivel_congestion",
+    ],
+}
+
+DESCRIBE_WAREHOUSE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, {i} AS ordinal, '{c}' AS column_name, "
+    f"{'true' if c.startswith(('id_', 'sk_')) or c == 'fecha' else 'false'} AS is_key, "
+    f"count(*) AS rows, count({c}) AS non_null FROM {t}"
+    for t, cols in _WAREHOUSE_COLUMNS.items()
+    for i, c in enumerate(cols, start=1)
+)

@@ -52,9 +52,11 @@ CASES = [
     (warehouse.check_warehouse_keys, warehouse_sql.CHECK_WAREHOUSE_KEYS_SQL),
     (warehouse.check_foreign_keys, warehouse_sql.CHECK_FOREIGN_KEYS_SQL),
     (warehouse.export_training_csv, warehouse_sql.EXPORT_TRAINING_CSV_SQL),
+    (warehouse.describe_warehouse, warehouse_sql.DESCRIBE_WAREHOUSE_SQL),
     (dashboard.normalize_dashboard_frame, dashboard_sql.NORMALIZE_DASHBOARD_FRAME_SQL),
     (dashboard.filter_dashboard_rows, dashboard_sql.FILTER_DASHBOARD_ROWS_SQL),
     (dashboard.dashboard_kpis, dashboard_sql.DASHBOARD_KPIS_SQL),
+    (dashboard.kpi_cards, dashboard_sql.KPI_CARDS_SQL),
     (dashboard.dashboard_kpis_by_filter, dashboard_sql.DASHBOARD_KPIS_BY_FILTER_SQL),
     (dashboard.daily_trend, dashboard_sql.DAILY_TREND_SQL),
     (dashboard.case_type_share, dashboard_sql.CASE_TYPE_SHARE_SQL),
