@@ -6,10 +6,10 @@ heavy leading value is still split on the later columns), each row takes its
 partition index and its position inside the partition from
 ``monotonically_increasing_id``, and the sorted result is written once to
 the checkpoint folder so that those positions can never change on
-recomputation.  Per-partition row
-counts (one row per partition) then give each partition its starting
-offset.  Equal rows get distinct consecutive numbers; which of two equal
-rows gets which number does not matter because they are equal.
+recomputation.  Per-partition row counts (one row per partition) then give
+each partition its starting offset.  Equal rows get distinct consecutive
+numbers; which of two equal rows gets which number does not matter because
+they are equal.
 """
 
 from __future__ import annotations
