@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from queuelens.operators import quality, staging
 from queuelens.operators.warehouse import case_type_conflicts as find_type_conflicts
 from queuelens.plans.common import staged_uploads
-from queuelens.session import work_path
+from queuelens.session import materialize, work_path
 from queuelens.sources.tables import case_uploads, upload_files
 
 
@@ -144,3 +144,21 @@ def export_staging_csv(spark: SparkSession, root: str, target: str | None = None
     accepted = staging.read_staged(spark, path).where(F.col("accepted")).select(*staging.STAGING_COLUMNS)
     out = write_csv(accepted, f"{target}/staging.csv", quote_all=True)
     return spark.read.schema(STAGING_SCHEMA).csv(out, **csv_read_options(quote_all=True))
+
+
+def quarantine_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Rows a full load would quarantine, per reason.
+
+    Rejected rows count once under each of their reasons; accepted rows of
+    a case id with conflicting types count under 'type_conflict'.  Typed
+    rows are written once and both parts read them back.
+    """
+    from queuelens.plans.warehouse import CONFLICT_REASON
+
+    staged = materialize(staged_uploads(spark, root), "staged")
+    rejected = staged.select(F.explode("reasons").alias("reason"))
+    conflict_ids = find_type_conflicts(staged).select("id_tramite")
+    conflicting = (
+        staged.where(F.col("accepted")).join(conflict_ids, "id_tramite").select(F.lit(CONFLICT_REASON).alias("reason"))
+    )
+    return rejected.unionByName(conflicting).groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))

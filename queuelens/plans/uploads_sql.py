@@ -144,3 +144,17 @@ SELECT t.uploaded_by, t.files, t.rows, t.rejected_rows,
        CASE WHEN t.rows > 0 THEN 100.0 * t.rejected_rows / t.rows END AS rejected_pct, top.top_reason
 FROM totals t LEFT JOIN top ON t.uploaded_by = top.uploaded_by
 """
+
+QUARANTINE_SUMMARY_SQL = f"""
+WITH s AS ({STAGED_SQL}),
+conflicts AS (
+  SELECT id_tramite FROM s
+  WHERE accepted AND id_tramite IS NOT NULL AND tipo_tramite IS NOT NULL
+  GROUP BY id_tramite HAVING count(DISTINCT tipo_tramite) >= 2
+)
+SELECT reason, count(*) AS rows FROM (
+  SELECT unnest(reasons) AS reason FROM s
+  UNION ALL
+  SELECT 'type_conflict' FROM s WHERE accepted AND id_tramite IN (SELECT id_tramite FROM conflicts)
+) GROUP BY reason
+"""

@@ -33,6 +33,7 @@ CASES = [
     (uploads.rejection_summary_by_file, uploads_sql.REJECTION_SUMMARY_BY_FILE_SQL),
     (uploads.profile_upload_columns, uploads_sql.PROFILE_UPLOAD_COLUMNS_SQL),
     (uploads.uploader_quality, uploads_sql.UPLOADER_QUALITY_SQL),
+    (uploads.quarantine_summary, uploads_sql.QUARANTINE_SUMMARY_SQL),
     (uploads.duplicate_upload_rows, uploads_sql.DUPLICATE_UPLOAD_ROWS_SQL),
     (uploads.case_type_conflicts, uploads_sql.CASE_TYPE_CONFLICTS_SQL),
     (uploads.upload_manifest, uploads_sql.UPLOAD_MANIFEST_SQL),
