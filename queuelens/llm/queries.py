@@ -13,6 +13,7 @@ from queuelens.llm import (
     byte_pair,
     decontamination,
     exact_dedup,
+    personal_data,
     quality_model,
     secret_scan,
     similarity_join,
@@ -110,3 +111,24 @@ def secrets(spark: SparkSession, root: str) -> DataFrame:
         F.sha2(_span_list("formats"), 256).alias("base_sha256"),
         _span_list(F.array_sort(F.concat("formats", "random"))).alias("spans"),
     )
+
+
+def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
+    """How much personal data each document holds, and where."""
+    found = personal_data.find_personal_data(read_table(spark, root, "documents"))
+    kinds = F.lit([*personal_data.EXACT_KINDS, *personal_data.LOOSE_KINDS])
+
+    def named(spans: str) -> Column:
+        return F.transform(spans, lambda s: F.struct(F.get(kinds, s["rank"]).alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
+
+    found = found.select("doc_id", named("exact").alias("exact"), named("loose").alias("loose"))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("exact", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id",
+        *map(count, personal_data.EXACT_KINDS),
+        F.sha2(_span_list("exact"), 256).alias("base_sha256"),
+        _span_list(F.concat("exact", "loose")).alias("spans"),
+    )
