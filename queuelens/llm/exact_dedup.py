@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from queuelens.llm.annotate import annotate
+from queuelens.llm.id_filter import drop_ids
 from queuelens.llm.quotient_filter import QuotientFilter, count_sorted, merge
 from queuelens.llm.text_blocks import LOWER, text_blocks
 from queuelens.session import materialize
@@ -116,4 +117,4 @@ def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents without those whose text equals that of a document with a larger id, columns unchanged."""
     copies = find_copies(docs, id_col, text_col).filter(F.col(id_col) != F.col("keep_id")).select(id_col)
-    return docs.join(materialize(copies, "copies"), id_col, "left_anti").select(docs.columns)
+    return drop_ids(docs, materialize(copies, "copies"), id_col)

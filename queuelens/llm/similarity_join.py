@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from queuelens.llm.annotate import annotate
 from queuelens.llm.components import connected_components
+from queuelens.llm.id_filter import drop_ids, suspects
 from queuelens.llm.sorted_groups import map_sorted_groups
 from queuelens.llm.text_blocks import hash_words, mix, text_blocks, window_hashes
 from queuelens.session import materialize
@@ -273,7 +274,8 @@ def find_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     counts = alike.groupBy("root").agg(F.count("*").alias("n"))
     members = alike.join(same.select(F.col("first").alias("id"), "copies"), "id")
     tiles = materialize(_in_blocks(members, "root", counts, BLOCK_SETS), "tiles")
-    compared = map_sorted_groups(columns.join(tiles, "id"), "tile", _exact, "id long, near long, links long")
+    texts = suspects(columns, tiles, "id").join(tiles, "id")
+    compared = map_sorted_groups(texts, "tile", _exact, "id long, near long, links long")
     compared = materialize(compared, "compared")
     linked = compared.groupBy("id").agg(F.sum("links").alias("links"))
     classes = connected_components(compared.select(F.col("id").alias("a"), F.col("near").alias("b")))
@@ -295,4 +297,4 @@ def find_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One document of each class of near copies, the one with the smallest id, columns unchanged."""
     copies = find_near_copies(docs, id_col, text_col).filter(F.col(id_col) != F.col("class_id")).select(id_col)
-    return docs.join(materialize(copies, "near-copies"), id_col, "left_anti").select(docs.columns)
+    return drop_ids(docs, materialize(copies, "near-copies"), id_col)
