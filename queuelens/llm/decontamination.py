@@ -227,8 +227,9 @@ def cut_benchmark_passages(
     """
     found = _annotate(docs, benchmark, id_col, text_col, "item_id", docs.columns, WINDOW_WORDS, WINDOWS_PER_PASS)
 
-    @F.udf("string")
-    def cut(text: str, passages: list) -> str:
+    def cut(text: str | None, passages: list) -> str | None:
+        if not passages:
+            return text
         words = [m.span() for m in _WORD.finditer(text.translate(_UPPER_TO_LOWER))]
         kept, at = [], 0
         for passage in passages:
@@ -236,6 +237,5 @@ def cut_benchmark_passages(
             at = words[passage["end"] - 1][1]
         return "".join(kept) + text[at:]
 
-    text = F.col(f"row.{text_col}")
-    cleaned = F.when(F.size("spans") > 0, cut(text, "spans")).otherwise(text)
+    cleaned = F.udf(cut, "string")(F.col(f"row.{text_col}"), "spans")
     return found.select(*(cleaned.alias(c) if c == text_col else F.col(f"row.{c}") for c in docs.columns))

@@ -13,6 +13,7 @@ from queuelens.llm import (
     byte_pair,
     decontamination,
     exact_dedup,
+    page_text,
     personal_data,
     quality_model,
     secret_scan,
@@ -132,3 +133,8 @@ def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
         F.sha2(_span_list("exact"), 256).alias("base_sha256"),
         _span_list(F.concat("exact", "loose")).alias("spans"),
     )
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of each page and its length in characters."""
+    return page_text.extract_text(read_table(spark, root, "pages")).withColumn("n_chars", F.length("text").cast("long"))
