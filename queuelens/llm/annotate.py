@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+BATCH_ROWS = 1_000
+
 
 def annotate(
     docs: DataFrame, text_col: str, kept: list[str], added: T.StructType, compute: Callable[[pa.Array], list[pa.Array]]
@@ -17,7 +19,10 @@ def annotate(
 
     ``compute`` gets the texts of one Arrow batch and returns an array for each added
     column.  As the kept columns travel in a struct, their names can't clash with the added ones.
+
+    Rows with whole texts are large, so the session is set to hand Python workers fewer at a time.
     """
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

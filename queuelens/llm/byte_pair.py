@@ -27,7 +27,7 @@ from queuelens.llm.annotate import annotate
 #: Splits a text as byte-level tokenizers of this family do.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Pieces remembered by a task, and the longest piece that is; beyond that number it starts anew.
-REMEMBERED_PIECES = 400_000
+REMEMBERED_PIECES = 200_000
 REMEMBERED_CHARACTERS = 64
 
 

@@ -1,6 +1,6 @@
 """Words of whole texts as 64-bit hashes, computed on the UTF-8 bytes of an Arrow column.
 
-Texts are taken in blocks of about a megabyte, so the working memory does not
+Texts are taken in blocks of a quarter of a megabyte, so the working memory does not
 depend on how many rows an Arrow batch holds; a longer text is a block of its own.
 
 A word is a run of digits, letters and characters beyond ASCII, with A-Z lower-cased.
@@ -14,7 +14,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -52,7 +52,7 @@ def _power_tables(size: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the hash base and of its inverse modulo 2**64, at least ``n`` of each."""
-    return _power_tables(max(1 << 21, 1 << int(n).bit_length()))
+    return _power_tables(max(2 * BLOCK_BYTES, 1 << int(n).bit_length()))
 
 
 def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
