@@ -55,16 +55,17 @@ def weekday_congestion_profile(wide: DataFrame, dim_tiempo: DataFrame) -> DataFr
     )
 
 
-def approx_distinct_cases(rows: DataFrame, by: str = "distrito", rsd: float = 0.01) -> DataFrame:
-    """Exact rows and a HyperLogLog++ estimate of distinct cases per group.
+def approx_distinct_cases(rows: DataFrame, by: str = "distrito", lg_registers: int = 14) -> DataFrame:
+    """Exact rows and a HyperLogLog estimate of distinct cases per group.
 
     The sketch is merged map-side, so a group holding a large share of the
-    rows still costs one small sketch per partition.  The estimate is capped
+    rows still costs one small sketch per partition (16,384 registers: small
+    groups are counted almost exactly, large ones within about 1%).  The estimate is capped
     at the exact row count, which it can never truly exceed.
     """
     agg = rows.groupBy(by).agg(
         F.count(F.lit(1)).alias("rows"),
-        F.approx_count_distinct("id_tramite", rsd).alias("_est"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("id_tramite", F.lit(lg_registers))).alias("_est"),
     )
     return agg.select(by, "rows", F.least(F.col("_est"), F.col("rows")).alias("cases"))
 
@@ -108,3 +109,33 @@ def label_rule_disagreements(fact: DataFrame, dim_geografia: DataFrame) -> DataF
         F.count_if(stored != derived).alias("disagreements"),
     )
     return agg.withColumn("pct", F.lit(100.0) * F.col("disagreements") / F.col("labelled_rows"))
+
+
+def current_case_status(
+    fact: DataFrame, dim_tramite: DataFrame, dim_geografia: DataFrame, dim_estado: DataFrame
+) -> DataFrame:
+    """One row per case: its latest record's district, status and level, its records and dates.
+
+    The fact holds a row per record, so a backlog counted there counts cases several times.
+    The latest record has the latest date, then the largest id; a missing date is the earliest.
+    """
+    newest = F.struct(F.col("fecha").isNotNull(), "fecha", "id_fact")
+    cases = (
+        fact.where(F.col("sk_tramite").isNotNull())
+        .groupBy("sk_tramite")
+        .agg(
+            F.count(F.lit(1)).alias("registros"),
+            F.min("fecha").alias("primera_fecha"),
+            F.max("fecha").alias("ultima_fecha"),
+            F.max_by(F.struct("id_distrito", "id_estado", "nivel_congestion"), newest).alias("_last"),
+        )
+        .select("*", "_last.*")
+    )
+    named = (
+        cases.join(dim_tramite.select("sk_tramite", "id_tramite"), "sk_tramite", "left")
+        .join(dim_geografia.select("id_distrito", "distrito"), "id_distrito", "left")
+        .join(dim_estado.select("id_estado", "estado"), "id_estado", "left")
+    )
+    return named.select(
+        "sk_tramite", "id_tramite", "registros", "primera_fecha", "ultima_fecha", "distrito", "estado", "nivel_congestion"
+    )

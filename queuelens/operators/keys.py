@@ -21,10 +21,6 @@ from pyspark.sql import functions as F
 
 from queuelens.session import materialize
 
-# Inputs up to this many rows are numbered by one sorted window in a single
-# task (their size is counted first); larger ones take the distributed path.
-SMALL_INPUT_ROWS = 1_000_000
-
 # monotonically_increasing_id puts the partition index in the upper 31 bits
 # and the record position inside the partition in the lower 33 bits.
 _POSITION_BITS = 33
@@ -36,28 +32,13 @@ def _sort_key(c: str | Column) -> Column:
     return F.col(c).asc_nulls_first() if isinstance(c, str) else c
 
 
-def dense_row_numbers(
-    df: DataFrame,
-    order_by: Sequence[str | Column],
-    key: str,
-    key_type: str = "bigint",
-    small_input_rows: int = SMALL_INPUT_ROWS,
-    max_rows: int | None = None,
-) -> DataFrame:
+def dense_row_numbers(df: DataFrame, order_by: Sequence[str | Column], key: str, key_type: str = "bigint") -> DataFrame:
     """Add ``key`` numbering the rows 1..n in ``order_by`` order, without gaps.
 
-    ``order_by`` holds column names (ascending, NULLs first) or sort
-    expressions such as ``F.col('fecha').desc()``.  A small input (a
-    dimension's distinct values) is numbered by a single sorted window, a
-    large one by the range-partitioned path.  The input is counted to tell
-    which, unless ``max_rows`` (a proven upper bound, such as the row count
-    of the table it was derived from) already says it is small.
+    For tables that grow with the data.  ``order_by`` holds column names
+    (ascending, NULLs first) or sort expressions such as ``F.col('fecha').desc()``.
     """
     ordering = [_sort_key(c) for c in order_by]
-    known_small = max_rows is not None and max_rows <= small_input_rows
-    if known_small or df.count() <= small_input_rows:
-        number = F.row_number().over(Window.orderBy(*ordering))
-        return df.select(number.cast(key_type).alias(key), *df.columns)
     ranged = materialize(df.orderBy(*ordering).withColumn("_mid", F.monotonically_increasing_id()), "ranked")
     part = F.shiftright(F.col("_mid"), _POSITION_BITS)
     sizes = ranged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_size"))
@@ -71,12 +52,12 @@ def dense_row_numbers(
     return numbered.select(number.cast(key_type).alias(key), *df.columns)
 
 
-def dense_keys(
-    values: DataFrame,
-    order_by: Sequence[str | Column],
-    key: str,
-    key_type: str = "bigint",
-    max_rows: int | None = None,
-) -> DataFrame:
-    """Number distinct rows of ``values`` 1..n; the key column comes first."""
-    return dense_row_numbers(values.distinct(), order_by, key, key_type, max_rows=max_rows)
+def category_keys(values: DataFrame, order_by: Sequence[str | Column], key: str) -> DataFrame:
+    """Number the distinct rows of ``values`` 1..n; the key column comes first.
+
+    For names of categories (case types, districts, statuses), whose distinct
+    values are few whatever the size of the table: one sorted window numbers them.
+    """
+    distinct = values.distinct()
+    number = F.row_number().over(Window.orderBy(*[_sort_key(c) for c in order_by]))
+    return distinct.select(number.cast("bigint").alias(key), *values.columns)

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from queuelens.functions.numbers import to_double_or_zero
 from queuelens.functions.rules import derive_congestion_level
-from queuelens.operators.keys import dense_row_numbers
 
 TEXT_FEATURES = ["tipo_tramite", "distrito"]
 NUMERIC_FEATURES = [
@@ -40,6 +39,10 @@ UNLIMITED_DEPTH = 30
 FIRST_SEED = 42
 STOP_ACCURACY = 0.95
 PASS_ACCURACY = 0.90
+# Labelled rows that a tree is fitted on, at most (about): below the square of
+# the bins, where the library looks at every row for split candidates.  The
+# same rows thus give the same tree however they are spread over the cluster.
+FITTING_ROWS = 60_000
 STATUS_PASS, STATUS_IMPROVE = "CUMPLE >= 90%", "MEJORAR DATOS"
 
 
@@ -181,34 +184,48 @@ def split_key(seed: int, id_col: str = "id_fact") -> Column:
     return F.md5(F.concat(F.lit(f"{seed}:"), F.col(id_col).cast("string")))
 
 
-def _literal_map(values: dict[str, int]) -> Column:
-    return F.create_map(*[x for k, v in sorted(values.items()) for x in (F.lit(k), F.lit(v))])
-
-
 def stratified_split(
     prepared: DataFrame, seed: int, plan: SplitPlan, id_col: str = "id_fact"
 ) -> DataFrame:
     """Add ``is_test`` to every prepared row.
 
-    Rows are numbered in (label, key) order, or key order when the plan is
-    not stratified, with the distributed dense numbering; a row is a test
-    row when its position inside its class is within the class quota.
-    Range partitioning on the hash key spreads even a dominant class
-    evenly over tasks.
+    The test rows of a class are those with its smallest (hash key, id) pairs, as many as its
+    quota; without quotas all rows count as one class.  The last such pair is found by counting
+    keys per leading digits and ranking only the rows that share the digits where the quota
+    is reached.  The split itself is then a comparison in each row: nothing is sorted or stored.
     """
     keyed = prepared.withColumn("_key", split_key(seed, id_col))
-    if plan.quotas is None:
-        numbered = dense_row_numbers(keyed, ["_key", id_col], "_pos")
-        return numbered.withColumn("is_test", F.col("_pos") <= plan.test_size).drop("_pos", "_key")
-    numbered = dense_row_numbers(keyed, [LABEL, "_key", id_col], "_pos")
-    starts, running = {}, 0
-    for c in sorted(plan.class_counts):
-        starts[c] = running
-        running += plan.class_counts[c]
-    inside = F.col("_pos") - _literal_map(starts)[F.col(LABEL)]
-    return numbered.withColumn("is_test", inside <= _literal_map(plan.quotas)[F.col(LABEL)]).drop(
-        "_pos", "_key"
+    group = F.lit("") if plan.quotas is None else F.col(LABEL)
+    quotas = {"": plan.test_size} if plan.quotas is None else plan.quotas
+    is_test = F.lit(False)
+    for name, last in _last_test_keys(keyed, group, quotas, id_col).items():
+        before = (F.col("_key") < last[0]) | ((F.col("_key") == last[0]) & (F.col(id_col) <= F.lit(last[1])))
+        is_test = is_test | ((group == F.lit(name)) & before)
+    return keyed.withColumn("is_test", is_test).drop("_key")
+
+
+def _last_test_keys(keyed: DataFrame, group: Column, quotas: dict[str, int], id_col: str) -> dict[str, tuple]:
+    """For each class, the (key, id) pair at the position of its quota; one row per class reaches the driver."""
+    wanted = keyed.sparkSession.createDataFrame([q for q in quotas.items() if q[1]], "_class string, _quota bigint")
+    rows = keyed.select(group.alias("_class"), F.substring("_key", 1, 4).alias("_digits"), "_key", F.col(id_col).alias("_id"))
+    running = F.sum("_n").over(Window.partitionBy("_class").orderBy("_digits"))
+    reached = (
+        rows.groupBy("_class", "_digits")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .withColumn("_upto", running)
+        .join(wanted, "_class")
+        .where((F.col("_upto") >= F.col("_quota")) & (F.col("_upto") - F.col("_n") < F.col("_quota")))
+        .select("_class", "_digits", (F.col("_quota") - F.col("_upto") + F.col("_n")).alias("_rank"))
     )
+    position = F.row_number().over(Window.partitionBy("_class").orderBy("_key", "_id"))
+    last = rows.join(F.broadcast(reached), ["_class", "_digits"]).withColumn("_position", position)
+    return {r["_class"]: (r["_key"], r["_id"]) for r in last.where("_position = _rank").collect()}
+
+
+def fitting_rows(split: DataFrame, plan: SplitPlan, id_col: str = "id_fact", max_rows: int = FITTING_ROWS) -> DataFrame:
+    """The training side of a split, thinned evenly by a hash of the row id to about ``max_rows``."""
+    share = min(1.0, max_rows / max(1, plan.n - plan.test_size))
+    return split.where(~F.col("is_test") & (F.pmod(F.xxhash64(id_col), F.lit(1_000_000)) < share * 1_000_000))
 
 
 # ---------------------------------------------------------------------------

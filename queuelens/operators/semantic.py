@@ -14,6 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from queuelens.functions.formatting import two_decimals
+
 
 @dataclass(frozen=True)
 class KpiSpec:
@@ -35,33 +37,47 @@ KPIS = [
 ATTENDED_LEVELS = ["BAJA", "MEDIA"]
 CANCELLED_LEVELS = ["ALTA"]
 
-HISTORY_SCHEMA = "kpikey bigint, nombrekpi string, valor decimal(10,2), meta decimal(10,2), fechacalculo timestamp"
+EMPTY_FACT = "the fact table is empty: no KPIs to compute"
 
+HISTORY_SCHEMA = "kpikey bigint, nombrekpi string, valor decimal(10,2), meta decimal(10,2), fechacalculo timestamp"
 
-def semantic_kpis(fact: DataFrame) -> DataFrame:
-    """total, asistencia, cancelacion, tiempo_promedio over all fact rows.
 
-    An empty fact raises when the row is computed.
-    """
+def _kpis(fact: DataFrame, *by: str) -> DataFrame:
+    """total, asistencia, cancelacion, tiempo_promedio for each group of fact rows."""
     level = F.upper(F.col("nivel_congestion"))
     total = F.count(F.lit(1))
-    agg = fact.agg(
+    return fact.groupBy(*by).agg(
         total.alias("total"),
-        F.count_if(level.isin(ATTENDED_LEVELS)).alias("_att"),
-        F.count_if(level.isin(CANCELLED_LEVELS)).alias("_can"),
-        F.avg(F.col("tiempo_espera_min").cast("double")).alias("_wait"),
+        F.try_divide(F.lit(100.0) * F.count_if(level.isin(ATTENDED_LEVELS)), total).alias("asistencia"),
+        F.try_divide(F.lit(100.0) * F.count_if(level.isin(CANCELLED_LEVELS)), total).alias("cancelacion"),
+        F.avg(F.col("tiempo_espera_min").cast("double")).alias("tiempo_promedio"),
     )
-    guard = F.when(
-        F.col("total") == 0, F.raise_error(F.lit("the fact table is empty: no KPIs to compute"))
-    )
-    return agg.select(
-        F.coalesce(guard.cast("bigint"), F.col("total")).alias("total"),
-        F.try_divide(F.lit(100.0) * F.col("_att"), F.col("total")).alias("asistencia"),
-        F.try_divide(F.lit(100.0) * F.col("_can"), F.col("total")).alias("cancelacion"),
-        F.col("_wait").alias("tiempo_promedio"),
+
+
+def semantic_kpis(fact: DataFrame) -> DataFrame:
+    """total, asistencia, cancelacion, tiempo_promedio over all fact rows.
+
+    An empty fact raises when any of the columns is computed.
+    """
+    kpis = _kpis(fact)
+    empty = F.raise_error(F.lit(EMPTY_FACT))
+    # The guard stands in every column, as a column that isn't read isn't computed.
+    return kpis.select(
+        *(F.when(F.col("total") == 0, empty.cast(kind)).otherwise(F.col(name)).alias(name) for name, kind in kpis.dtypes)
     )
 
 
+def kpis_by_status(fact: DataFrame, dim_estado: DataFrame) -> DataFrame:
+    """The KPIs of each case status, as shares of the status's own rows.
+
+    Attendance and cancellation are read from the congestion level, not from the status; this
+    table shows how the two relate.  Rows without a known status form one row with a NULL status.
+    """
+    if fact.isEmpty():
+        raise ValueError(EMPTY_FACT)
+    return _kpis(fact.join(dim_estado.select("id_estado", "estado"), "id_estado", "left"), "estado")
+
+
 def kpi_targets(kpis: DataFrame) -> DataFrame:
     """The KPIs in long form: nombrekpi, valor, meta, met."""
     rows = F.array(
@@ -81,8 +97,10 @@ def kpi_targets(kpis: DataFrame) -> DataFrame:
 def kpi_rows(kpis: DataFrame, at: dt.datetime, first_key: Column) -> DataFrame:
     """The three new history rows with keys first_key, +1, +2.
 
-    ``valor`` and ``meta`` are decimal(10,2), rounded half up.
+    ``valor`` and ``meta`` are decimal(10,2), rounded half up.  A time without
+    a zone is taken as UTC, whatever the zone of the machine.
     """
+    at = at.replace(tzinfo=dt.UTC) if at.tzinfo is None else at
     rows = F.array(
         *[
             F.struct(
@@ -90,7 +108,7 @@ def kpi_rows(kpis: DataFrame, at: dt.datetime, first_key: Column) -> DataFrame:
                 F.lit(k.name).alias("nombrekpi"),
                 F.col(k.value_column).cast("decimal(10,2)").alias("valor"),
                 F.lit(k.target).cast("decimal(10,2)").alias("meta"),
-                F.lit(at).cast("timestamp").alias("fechacalculo"),
+                F.timestamp_micros(F.lit(round(at.timestamp() * 1_000_000))).alias("fechacalculo"),
                 k.met(
                     F.col(k.value_column).cast("decimal(10,2)"),
                     F.lit(k.target).cast("decimal(10,2)"),
@@ -142,3 +160,40 @@ def kpi_history_trend(history: DataFrame) -> DataFrame:
         F.col("_last.meta").alias("meta"),
         met.alias("met"),
     )
+
+
+# Titles and units of the KPI cards on the semantic page, in the order of KPIS.
+CARDS = [
+    ("Tasa de Atención Eficiente", "%"),
+    ("Tasa de Abandono / Congestión Alta", "%"),
+    ("Tiempo Promedio de Espera", " min"),
+]
+
+
+def semantic_page(kpis: DataFrame, top_districts: DataFrame) -> DataFrame:
+    """The semantic page as text: section, position, title, tramites, value, meta.
+
+    Section ``kpi`` holds the three cards with their targets, ``distrito`` the productivity table.
+    """
+    cards = F.array(
+        *[
+            F.struct(
+                F.lit("kpi").alias("section"),
+                F.lit(i).alias("position"),
+                F.lit(title).alias("title"),
+                F.lit(None).cast("bigint").alias("tramites"),
+                F.concat(two_decimals(F.col(k.value_column)), F.lit(unit)).alias("value"),
+                F.lit(f"{'>=' if k.higher_is_better else '<='} {k.target:.2f}{unit}").alias("meta"),
+            )
+            for i, (k, (title, unit)) in enumerate(zip(KPIS, CARDS, strict=True), start=1)
+        ]
+    )
+    districts = top_districts.select(
+        F.lit("distrito").alias("section"),
+        F.col("rank").alias("position"),
+        F.col("distrito").alias("title"),
+        "tramites",
+        two_decimals(F.col("kpi_productividad")).alias("value"),
+        F.lit(None).cast("string").alias("meta"),
+    )
+    return kpis.select(F.inline(cards)).unionByName(districts)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from queuelens.functions.dates import date_parts
-from queuelens.operators.keys import dense_keys, dense_row_numbers
+from queuelens.operators.keys import category_keys, dense_row_numbers
 from queuelens.operators.staging import STAGING_COLUMNS
 
 MEASURES = [
@@ -94,22 +94,19 @@ def remove_conflicting_cases(staging: DataFrame) -> DataFrame:
     return staging.join(conflicts, "id_tramite", "left_anti")
 
 
-def build_dimension(staging: DataFrame, spec: DimensionSpec, max_rows: int | None = None) -> DataFrame:
-    """Distinct non-null values of one column, keyed 1..n in code-point order.
-
-    ``max_rows`` is an upper bound on the staging rows, when known.
-    """
+def build_dimension(staging: DataFrame, spec: DimensionSpec) -> DataFrame:
+    """Distinct non-null values of one column, keyed 1..n in code-point order."""
     values = staging.select(spec.column).where(F.col(spec.column).isNotNull())
-    return dense_keys(values, [spec.column], spec.key, max_rows=max_rows)
+    return category_keys(values, [spec.column], spec.key)
 
 
 def assign_surrogate_keys(staging: DataFrame) -> DataFrame:
     """Every distinct non-null case id with a dense key in ascending id order."""
     ids = staging.select("id_tramite").where(F.col("id_tramite").isNotNull())
-    return dense_keys(ids, ["id_tramite"], "sk_tramite").select("id_tramite", "sk_tramite")
+    return dense_row_numbers(ids.distinct(), ["id_tramite"], "sk_tramite").select("id_tramite", "sk_tramite")
 
 
-def build_case_dimension(staging: DataFrame, dim_type: DataFrame, max_rows: int | None = None) -> DataFrame:
+def build_case_dimension(staging: DataFrame, dim_type: DataFrame) -> DataFrame:
     """One row per typed case id with its case-type key.
 
     Expects conflicting ids to be removed already, so every id has at most
@@ -122,7 +119,7 @@ def build_case_dimension(staging: DataFrame, dim_type: DataFrame, max_rows: int
         .join(dim_type, "tipo_tramite")
         .select("id_tramite", "id_tipo_tramite")
     )
-    return dense_row_numbers(pairs, ["id_tramite"], "sk_tramite", max_rows=max_rows)
+    return dense_row_numbers(pairs, ["id_tramite"], "sk_tramite")
 
 
 def build_date_dimension(staging: DataFrame) -> DataFrame:
@@ -140,22 +137,19 @@ class Dimensions:
     dim_tiempo: DataFrame
 
 
-def build_dimensions(staging: DataFrame, max_rows: int | None = None) -> Dimensions:
-    """All five dimensions of one staging batch (conflicts already removed).
-
-    ``max_rows``, the batch's row count when known, bounds every dimension.
-    """
-    dim_type = build_dimension(staging, TYPE_DIMENSION, max_rows)
+def build_dimensions(staging: DataFrame) -> Dimensions:
+    """All five dimensions of one staging batch (conflicts already removed)."""
+    dim_type = build_dimension(staging, TYPE_DIMENSION)
     return Dimensions(
         dim_tipo_tramite=dim_type,
-        dim_tramite=build_case_dimension(staging, dim_type, max_rows),
-        dim_geografia=build_dimension(staging, DISTRICT_DIMENSION, max_rows),
-        dim_estado=build_dimension(staging, STATUS_DIMENSION, max_rows),
+        dim_tramite=build_case_dimension(staging, dim_type),
+        dim_geografia=build_dimension(staging, DISTRICT_DIMENSION),
+        dim_estado=build_dimension(staging, STATUS_DIMENSION),
         dim_tiempo=build_date_dimension(staging),
     )
 
 
-def build_fact(staging: DataFrame, dims: Dimensions, max_rows: int | None = None) -> DataFrame:
+def build_fact(staging: DataFrame, dims: Dimensions) -> DataFrame:
     """Swap natural keys for surrogate keys; repeated rows stay.
 
     A row survives when its id is in the case dimension (so a row without a
@@ -173,7 +167,7 @@ def build_fact(staging: DataFrame, dims: Dimensions, max_rows: int | None = None
         .select(*FACT_COLUMNS[1:])
     )
     # Every join is to a unique key, so the fact has at most the batch's rows.
-    return dense_row_numbers(keyed, FACT_COLUMNS[1:], "id_fact", max_rows=max_rows)
+    return dense_row_numbers(keyed, FACT_COLUMNS[1:], "id_fact")
 
 
 def denormalize(

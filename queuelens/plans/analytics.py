@@ -54,3 +54,9 @@ def drop_incomplete_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 
+
+
+def current_case_status(spark: SparkSession, root: str) -> DataFrame:
+    """Current status, district and dates of every case."""
+    tables = (read_table(spark, root, name) for name in ("fact_tramites", "dim_tramite", "dim_geografia", "dim_estado"))
+    return analytics.current_case_status(*tables)

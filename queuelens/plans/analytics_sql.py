@@ -47,3 +47,17 @@ SELECT {WIDE_COLUMNS_SQL} FROM {W}
 WHERE tipo_tramite IS NOT NULL AND distrito IS NOT NULL AND personas_cola IS NOT NULL
   AND tiempo_espera_min IS NOT NULL AND nivel_congestion IS NOT NULL
 """
+
+CURRENT_CASE_STATUS_SQL = """
+WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY sk_tramite ORDER BY fecha DESC NULLS LAST, id_fact DESC) AS age,
+         count(*) OVER (PARTITION BY sk_tramite) AS registros,
+         min(fecha) OVER (PARTITION BY sk_tramite) AS primera_fecha,
+         max(fecha) OVER (PARTITION BY sk_tramite) AS ultima_fecha
+  FROM fact_tramites WHERE sk_tramite IS NOT NULL
+)
+SELECT sk_tramite, id_tramite, registros, primera_fecha, ultima_fecha, distrito, estado, nivel_congestion
+FROM ranked LEFT JOIN dim_tramite USING (sk_tramite) LEFT JOIN dim_geografia USING (id_distrito)
+LEFT JOIN dim_estado USING (id_estado)
+WHERE age = 1
+"""

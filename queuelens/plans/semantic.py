@@ -34,6 +34,16 @@ def kpi_history_trend(spark: SparkSession, root: str) -> DataFrame:
     return semantic.kpi_history_trend(kpi_history(spark, root))
 
 
+def kpi_by_status(spark: SparkSession, root: str) -> DataFrame:
+    """The three KPIs of each case status."""
+    return semantic.kpis_by_status(read_table(spark, root, "fact_tramites"), read_table(spark, root, "dim_estado"))
+
+
+def semantic_page(spark: SparkSession, root: str) -> DataFrame:
+    """The KPI cards and the productivity table as the semantic page words them."""
+    return semantic.semantic_page(semantic_kpis(spark, root), district_productivity_top5(spark, root))
+
+
 @dataclass
 class SemanticLayerResult:
     kpis: DataFrame

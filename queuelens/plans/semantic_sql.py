@@ -63,3 +63,12 @@ UNION ALL
 SELECT m + 3, 'Tiempo Promedio', CAST(CAST(tiempo_promedio AS DECIMAL(18,6)) AS DECIMAL(10,2)), CAST(30 AS DECIMAL(10,2)),
        TIMESTAMP '2025-01-01 00:00:00', CAST(CAST(tiempo_promedio AS DECIMAL(18,6)) AS DECIMAL(10,2)) <= 30 FROM k, m
 """
+
+KPI_BY_STATUS_SQL = """
+SELECT estado, count(*) AS total,
+       100.0::DOUBLE * count(*) FILTER (upper(nivel_congestion) IN ('BAJA', 'MEDIA')) / count(*) AS asistencia,
+       100.0::DOUBLE * count(*) FILTER (upper(nivel_congestion) = 'ALTA') / count(*) AS cancelacion,
+       avg(tiempo_espera_min) AS tiempo_promedio
+FROM fact_tramites LEFT JOIN dim_estado USING (id_estado)
+GROUP BY estado
+"""

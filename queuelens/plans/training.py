@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from queuelens.functions.rules import derive_congestion_level
 from queuelens.operators import ml
 from queuelens.plans.common import wide_frame
-from queuelens.session import checkpoint_dir, spread_over_cores, work_path
+from queuelens.session import checkpoint_dir, path_exists, work_path
 
 TRIALS_SCHEMA = "seed int, depth_order int, max_depth int, accuracy double, is_best boolean"
 
@@ -88,15 +88,14 @@ def training_input(spark: SparkSession, prepared: DataFrame, folder: str) -> Tra
     )
 
 
-def split_of(data: TrainingInput, seed: int, spread: bool = True) -> DataFrame:
-    """Prepared rows with ``is_test`` and the feature vector for one seed.
+def split_of(data: TrainingInput, seed: int) -> DataFrame:
+    """Prepared rows with ``is_test`` and the feature vector for one seed."""
+    return ml.vectorize(ml.stratified_split(data.encoded, seed, data.plan), data.features)
 
-    With ``spread`` the tree's per-level passes use all cores even when the
-    split was numbered in a single task; the seed search instead runs many
-    seeds side by side and leaves each split as it is.
-    """
-    split = ml.stratified_split(data.encoded, seed, data.plan)
-    return ml.vectorize(spread_over_cores(split) if spread else split, data.features)
+
+def fit_tree(data: TrainingInput, split: DataFrame, max_depth: int | None, seed: int) -> DecisionTreeClassificationModel:
+    """Fit one tree on a bounded number of the split's training rows."""
+    return ml.tree_classifier(max_depth, seed).fit(ml.fitting_rows(split, data.plan))
 
 
 def stratified_split(spark: SparkSession, root: str, seed: int = ml.FIRST_SEED) -> DataFrame:
@@ -116,7 +115,7 @@ def train_congestion_tree(
     """Fit one tree on the training split and score the test split."""
     data = training_input(spark, prepare_training_frame(spark, root), work_path(spark, "tree"))
     split = split_of(data, seed)
-    model = ml.tree_classifier(max_depth, seed).fit(split.where(~F.col("is_test")))
+    model = fit_tree(data, split, max_depth, seed)
     scored = model.transform(split.where(F.col("is_test")))
     return _predicted_labels(scored, data.classes).select("id_fact", ml.LABEL, "prediction")
 
@@ -148,8 +147,8 @@ def _evaluate_seed(spark: SparkSession, data: TrainingInput, seed: int, folder:
     level by level with the same splits), scored as column expressions in
     the same pass as the full tree.
     """
-    split = split_of(data, seed, spread=False)
-    model = ml.tree_classifier(None, seed).fit(split.where(~F.col("is_test")))
+    split = split_of(data, seed)
+    model = fit_tree(data, split, None, seed)
     nodes = ml.tree_nodes_of(spark, model, f"{folder}/models/seed={seed}")
     scored = model.transform(split.where(F.col("is_test")))
     preds = {}
@@ -226,10 +225,7 @@ def _best_model(spark: SparkSession, data: TrainingInput, run: TrainingRun) -> D
     if run.best_depth is None:
         model = DecisionTreeClassificationModel.load(f"{run.folder}/models/seed={run.best_seed}")
     else:
-        # Same layout as in the search, so the split candidates (sampled on
-        # large inputs) and hence the tree are the same as the one scored.
-        split = split_of(data, run.best_seed, spread=False)
-        model = ml.tree_classifier(run.best_depth, run.best_seed).fit(split.where(~F.col("is_test")))
+        model = fit_tree(data, split_of(data, run.best_seed), run.best_depth, run.best_seed)
     model.write().overwrite().save(path)
     return DecisionTreeClassificationModel.load(path)
 
@@ -299,6 +295,8 @@ def metrics_frame(spark: SparkSession, run: TrainingRun) -> DataFrame:
 TRAINING_TABLES = ["fact_tramites", "dim_tramite", "dim_tipo_tramite", "dim_geografia", "dim_estado"]
 _RUN_INDEX_SCHEMA = "folder string, trained_at timestamp"
 _RUNS: dict[str, str] = {}
+# To be raised with every change that alters what training returns.
+ALGORITHM_VERSION = 2
 
 
 def input_fingerprint(spark: SparkSession, root: str, tables: list[str] = TRAINING_TABLES) -> str:
@@ -331,21 +329,21 @@ def training_run_folder(
     """The folder of the newest finished training run on ``root``'s tables.
 
     Runs are listed in an index under the shared checkpoint folder, keyed
-    by a digest of the input files and the seed budget; a run is only
+    by a digest of the input files and of the training settings; a run is only
     listed once its metrics are written, so the report jobs (and later
     sessions) reuse it instead of training again.  ``retrain`` always
     trains a new run (in a new folder) and lists it.
     """
-    key = f"{input_fingerprint(spark, root)}-{max_seeds or 'all'}"
+    settings = (ALGORITHM_VERSION, max_seeds, ml.FITTING_ROWS, ml.DEPTHS, ml.FEATURES, ml.TEST_FRACTION, ml.STOP_ACCURACY)
+    key = f"{input_fingerprint(spark, root)}-{hashlib.sha256(repr(settings).encode()).hexdigest()[:12]}"
     folder = None if retrain else _RUNS.get(key)
-    if folder and _exists(spark, f"{folder}/metrics"):
+    if folder and path_exists(spark, f"{folder}/metrics"):
         return folder
     index = _run_index(spark, key)
-    try:
+    folder = None
+    if path_exists(spark, index):
         folder = spark.read.schema(_RUN_INDEX_SCHEMA).json(index).agg(F.max_by("folder", "trained_at")).first()[0]
-    except Exception:  # no run was listed yet
-        folder = None
-    if retrain or not folder or not _exists(spark, f"{folder}/metrics"):
+    if retrain or not folder or not path_exists(spark, f"{folder}/metrics"):
         folder = work_path(spark, "training")
         run_training_job(spark, wide_frame(spark, root, ("id_fact",)), folder, max_seeds)
         spark.createDataFrame(
@@ -355,14 +353,6 @@ def training_run_folder(
     return folder
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.json(path).schema
-    except Exception:  # removed or never written
-        return False
-    return True
-
-
 def run_training(spark: SparkSession, root: str) -> DataFrame:
     """Train on the warehouse in a new run folder and return the metrics record."""
     folder = training_run_folder(spark, root, retrain=True)

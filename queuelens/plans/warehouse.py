@@ -12,7 +12,7 @@ from queuelens.operators import quality, warehouse
 from queuelens.operators.staging import STAGING_COLUMNS, read_staged, stage_rows
 from queuelens.plans.common import staging_from_uploads, wide_frame
 from queuelens.plans.uploads import write_staging
-from queuelens.session import work_path
+from queuelens.session import path_exists, work_path
 from queuelens.sources.sinks import write_csv
 from queuelens.sources.tables import WAREHOUSE_TABLES, Warehouse, case_uploads, read_warehouse
 
@@ -54,8 +54,7 @@ def build_date_dimension(spark: SparkSession, root: str) -> DataFrame:
 def build_fact_table(spark: SparkSession, root: str) -> DataFrame:
     """The fact table of the staging batch."""
     stg = staging_from_uploads(spark, root)
-    rows = stg.count()
-    return warehouse.build_fact(stg, warehouse.build_dimensions(stg, rows), rows)
+    return warehouse.build_fact(stg, warehouse.build_dimensions(stg))
 
 
 # ---------------------------------------------------------------------------
@@ -72,11 +71,9 @@ def _versions(spark: SparkSession, target: str) -> DataFrame:
 
 def published_version(spark: SparkSession, target: str) -> str | None:
     """The newest published version of a warehouse folder, if any."""
-    try:
-        row = _versions(spark, target).agg(F.max("version")).first()
-    except Exception:  # no version was ever published
+    if not path_exists(spark, f"{target}/_published"):
         return None
-    return row[0] if row else None
+    return _versions(spark, target).agg(F.max("version")).first()[0]
 
 
 def read_published(spark: SparkSession, target: str) -> Warehouse:
@@ -119,11 +116,10 @@ def load_snowflake(
     batch = accepted.select(*STAGING_COLUMNS).join(conflict_ids, "id_tramite", "left_anti")
     batch.write.mode("overwrite").parquet(f"{vdir}/_load/batch")
     batch = spark.read.parquet(f"{vdir}/_load/batch")
-    batch_rows = batch.count()
-    if not allow_empty and batch_rows == 0:
+    if not allow_empty and batch.isEmpty():
         raise LoadError("the staging batch is empty; pass allow_empty=True to publish empty tables")
 
-    dims = warehouse.build_dimensions(batch, batch_rows)
+    dims = warehouse.build_dimensions(batch)
     tables = {
         "dim_tipo_tramite": dims.dim_tipo_tramite,
         "dim_tramite": dims.dim_tramite.select("sk_tramite", "id_tramite", "id_tipo_tramite"),
@@ -134,16 +130,16 @@ def load_snowflake(
     for name, df in tables.items():
         df.write.mode("overwrite").parquet(f"{vdir}/{name}.parquet")
     written = read_warehouse_dims(spark, vdir)
-    fact = warehouse.build_fact(batch, written, batch_rows)
+    fact = warehouse.build_fact(batch, written)
     # Files cover date ranges (ids break ties inside a busy day), so the
     # dashboards' date filters skip whole files and row groups.
     by_date = fact.repartitionByRange("fecha", "id_fact").sortWithinPartitions("fecha", "id_fact")
     by_date.write.mode("overwrite").parquet(f"{vdir}/fact_tramites.parquet")
 
     new = read_warehouse(spark, vdir)
-    problems = quality.check_keys(new).limit(5).collect() + quality.check_foreign_keys(new).limit(5).collect()
-    if problems:
-        raise LoadError(f"warehouse checks failed, version {version} not published: {problems}")
+    for found in (quality.check_keys(new), quality.check_foreign_keys(new)):
+        if examples := found.limit(5).collect():
+            raise LoadError(f"{found.count()} check failures, version {version} not published; among them {examples}")
     spark.createDataFrame(
         [(version, dt.datetime.now(dt.UTC).replace(tzinfo=None))], "version string, published_at timestamp"
     ).write.mode("append").json(f"{target}/_published")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,8 +25,8 @@ def configure(spark: SparkSession) -> SparkSession:
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the cluster.
 
-    Read from the session; only when nothing is configured (a local run or
-    a test) a fresh folder is created and registered.
+    Read from the session; when nothing is configured, a new folder on the
+    cluster's default file system is registered, which all machines share.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -37,7 +36,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
     else:
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="queuelens-ckpt-"))
+        hadoop = sc._jvm.org.apache.hadoop.fs
+        folder = hadoop.Path(f"/tmp/queuelens-{uuid.uuid4().hex[:12]}")
+        sc.setCheckpointDir(folder.getFileSystem(sc._jsc.hadoopConfiguration()).makeQualified(folder).toString())
     return sc.getCheckpointDir().rstrip("/")
 
 
@@ -62,10 +63,16 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on whatever file system the path names."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(found)
+
+
 def spread_over_cores(df: DataFrame) -> DataFrame:
     """Round-robin ``df`` over the cores when it has fewer partitions than cores.
 
-    For CPU-heavy steps (parsing cells, fitting trees) on inputs that arrive
+    For CPU-heavy steps (parsing cells) on inputs that arrive
     in a single split.  A large input already has more partitions than
     cores and is returned unchanged, without a shuffle.
     """

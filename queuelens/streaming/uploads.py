@@ -8,10 +8,8 @@ the checkpoint folder, so a stopped job resumes where it left off; every
 sink is idempotent per micro-batch, so a replayed batch never doubles rows.
 
 Copies of a line can arrive arbitrarily late, so the de-duplication state
-keeps one key per distinct line without a watermark; on a large stream use
-the RocksDB state store provider
-(``spark.sql.streaming.stateStore.providerClass``), which keeps that state
-on local disk instead of the JVM heap.  The running aggregates keep one
+keeps one key per distinct line without a watermark; the RocksDB state store
+keeps it on local disk instead of the JVM heap.  The running aggregates keep one
 row of state per (date, district) or a single row.
 """
 
@@ -36,6 +34,7 @@ LINE_KEY = ["upload_id", "line_no"]
 def upload_stream(spark: SparkSession, landing: str, files_per_trigger: int | None = None) -> DataFrame:
     """Upload rows as they land in ``landing`` (oldest files first)."""
     configure(spark)
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
     reader = spark.readStream.schema(UPLOADS_SCHEMA)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
@@ -47,6 +46,9 @@ def distinct_lines(stream: DataFrame) -> DataFrame:
     return stream.dropDuplicates(LINE_KEY)
 
 
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def _start(writer, checkpoint: str, once: bool) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="10 seconds")
@@ -99,13 +101,22 @@ def read_staged(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).drop("batch_id")
 
 
-def _overwrite_each_batch(target: str):
+def _publish_each_batch(target: str):
+    """Write each complete result to a folder of its own, so readers never find it missing."""
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(target)
+        batch.write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
 
     return write
 
 
+def read_result(spark: SparkSession, target: str) -> DataFrame:
+    """The newest complete result of a running aggregate."""
+    results = spark.read.parquet(target)
+    newest = results.agg(F.max("batch_id")).first()[0]
+    return results.where(F.col("batch_id") == F.lit(newest)).drop("batch_id")
+
+
 def start_daily_trend(
     spark: SparkSession, landing: str, target: str, checkpoint: str, once: bool = True,
     files_per_trigger: int | None = None,
@@ -113,7 +124,8 @@ def start_daily_trend(
     """Running count of accepted distinct lines per (fecha, distrito).
 
     No watermark: a line for an old date still counts.  The complete result
-    (one row per date and district) replaces ``target`` after every batch.
+    (one row per date and district) is published after every batch; read it
+    with :func:`read_result`.
     """
     rows = stage_rows(distinct_lines(upload_stream(spark, landing, files_per_trigger)))
     # Conditional counts instead of a filter, which the optimizer would push
@@ -124,7 +136,7 @@ def start_daily_trend(
         .agg(F.count_if(counted).alias("tramites"))
         .where(F.col("tramites") > 0)
     )
-    writer = counts.writeStream.outputMode("complete").foreachBatch(_overwrite_each_batch(target))
+    writer = counts.writeStream.outputMode("complete").foreachBatch(_publish_each_batch(target))
     return _start(writer, checkpoint, once)
 
 
@@ -154,5 +166,5 @@ def start_semantic_kpis(
         F.try_divide(F.lit(100.0) * F.col("cancelled"), F.col("total")).alias("cancelacion"),
         F.try_divide(F.col("wait_sum"), F.col("wait_n")).alias("tiempo_promedio"),
     )
-    writer = kpis.writeStream.outputMode("complete").foreachBatch(_overwrite_each_batch(target))
+    writer = kpis.writeStream.outputMode("complete").foreachBatch(_publish_each_batch(target))
     return _start(writer, checkpoint, once)
