@@ -109,6 +109,19 @@ def parse_decimal_measure(c: Column, stripped: bool = False) -> tuple[Column, Co
     return decimal_from_parts(is_number(text), exact_cents(text))
 
 
-def to_double_or_zero(c: Column) -> Column:
-    """A measure as a double, NULL as 0 (the training frame's rule)."""
-    return F.coalesce(c.cast("double"), F.lit(0.0))
+def parse_full_number(c: Column) -> Column:
+    """A number cell's whole value as a double ('12.9' is 12.9).
+
+    Any other text is NULL, and so is a value beyond a double's range.
+    """
+    text = strip_space(c)
+    value = F.when(is_number(text), text.try_cast("double"))
+    return F.when(F.abs(value) < F.lit(float("inf")), value)
+
+
+def to_double_or_zero(c: Column, text: bool = False) -> Column:
+    """A measure as a double, NULL as 0 (the training frame's rule).
+
+    With ``text`` the measure is an uploaded cell, and what isn't a number is 0 too.
+    """
+    return F.coalesce(parse_full_number(c) if text else c.cast("double"), F.lit(0.0))

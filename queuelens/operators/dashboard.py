@@ -92,7 +92,7 @@ def _kpi_aggregates() -> list[Column]:
     high = F.count_if(F.lower(F.col("nivel_congestion")) == HIGH_LEVEL)
     return [
         total.alias("total_tramites"),
-        F.coalesce(F.sum("personas_cola"), F.lit(0)).cast("bigint").alias("personas_cola"),
+        F.coalesce(F.sum("personas_cola"), F.lit(0)).alias("personas_cola"),
         F.avg(F.col("tiempo_espera_min").cast("double")).alias("tiempo_prom_espera"),
         F.avg(F.col("promedio_atencion").cast("double")).alias("prom_atencion"),
         F.avg(F.col("personas_por_ventanilla").cast("double")).alias("personas_por_ventanilla"),
@@ -210,29 +210,32 @@ def date_bounds(frame: DataFrame, run_date: dt.date | None = None) -> DataFrame:
     )
 
 
-def congestion_ranking(frame: DataFrame, k: int = RANKING_SIZE) -> DataFrame:
-    """The k districts with the largest total queue, then mean wait.
+def most_congested(frame: DataFrame, k: int = RANKING_SIZE) -> DataFrame:
+    """The k districts with the largest total queue, then mean wait (unrounded).
 
-    The band comes from the unrounded mean; the shown mean is rounded to one
-    decimal, ties to even.  ``orderBy`` + ``limit`` plans as a per-partition
-    top-k merged once.
+    ``orderBy`` + ``limit`` plans as a per-partition top-k merged once.
     """
     per_district = frame.groupBy("distrito").agg(
-        F.coalesce(F.sum("personas_cola"), F.lit(0)).cast("bigint").alias("total_personas_cola"),
-        F.avg(F.col("tiempo_espera_min").cast("double")).alias("_m"),
-    )
-    top = per_district.orderBy(
-        F.desc("total_personas_cola"), F.desc_nulls_last("_m"), F.asc("distrito")
-    ).limit(k)
-    rank = F.row_number().over(
-        Window.orderBy(F.desc("total_personas_cola"), F.desc_nulls_last("_m"), F.asc("distrito"))
+        F.coalesce(F.sum("personas_cola"), F.lit(0)).alias("total_personas_cola"),
+        F.avg(F.col("tiempo_espera_min").cast("double")).alias("promedio_espera"),
     )
-    return top.select(
-        rank.alias("rank"),
+    order = [F.desc("total_personas_cola"), F.desc_nulls_last("promedio_espera"), F.asc("distrito")]
+    rank = F.row_number().over(Window.orderBy(*order))
+    return per_district.orderBy(*order).limit(k).select(rank.alias("rank"), *per_district.columns)
+
+
+def congestion_ranking(frame: DataFrame, k: int = RANKING_SIZE) -> DataFrame:
+    """The k most congested districts as shown: the mean wait with one decimal, ties to even, and a text band.
+
+    The band comes from the unrounded mean.
+    """
+    mean = F.col("promedio_espera")
+    return most_congested(frame, k).select(
+        "rank",
         "distrito",
         "total_personas_cola",
-        round_half_even(F.col("_m"), 1).alias("promedio_espera"),
-        congestion_band(F.col("_m")).alias("nivel_congestion_texto"),
+        round_half_even(mean, 1).alias("promedio_espera"),
+        congestion_band(mean).alias("nivel_congestion_texto"),
     )
 
 
@@ -244,6 +247,25 @@ def top_districts(frame: DataFrame, k: int = RANKING_SIZE) -> DataFrame:
     return top.select(position.alias("position"), "distrito", "tramites")
 
 
+def panel_values(frame: DataFrame) -> DataFrame:
+    """The numbers behind the panels as one table: panel, item, metric, value.
+
+    ``item`` is the date, case type or district that a number belongs to, '' for the headline KPIs.
+    """
+    panels = [
+        ("dashboard_kpis", dashboard_kpis(frame), F.lit(""), KPI_COLUMNS),
+        ("daily_trend", daily_trend(frame), F.col("fecha").cast("string"), ["tramites"]),
+        ("case_type_share", category_share(frame), F.col("tipo_tramite"), ["tramites", "pct"]),
+        ("congestion_ranking", most_congested(frame), F.col("distrito"), ["rank", "total_personas_cola", "promedio_espera"]),
+        ("top_districts_by_cases", top_districts(frame), F.col("distrito"), ["position", "tramites"]),
+    ]
+    parts = []
+    for name, table, item, metrics in panels:
+        values = [F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value")) for m in metrics]
+        parts.append(table.select(F.lit(name).alias("panel"), item.alias("item"), F.inline(F.array(*values))))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def detail_rows(filtered: DataFrame) -> DataFrame:
     """Filtered wide rows numbered by date descending, then district.
 

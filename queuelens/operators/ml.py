@@ -20,14 +20,20 @@ from pyspark.sql import functions as F
 from queuelens.functions.numbers import to_double_or_zero
 from queuelens.functions.rules import derive_congestion_level
 
-TEXT_FEATURES = ["tipo_tramite", "distrito"]
+# Features are used in this order, each where the data has it: uploaded files
+# may carry the office and the two durations, the warehouse does not.
+TEXT_FEATURES = ["tipo_tramite", "distrito", "oficina"]
 NUMERIC_FEATURES = [
     "personas_cola",
     "tiempo_espera_min",
     "ventanillas",
     "promedio_atencion",
     "personas_por_ventanilla",
+    "duracion_horas",
+    "tiempo_atencion_horas",
 ]
+# Rows without these say too little about a case to count as training rows.
+REQUIRED = ["tipo_tramite", "distrito"]
 FEATURES = TEXT_FEATURES + NUMERIC_FEATURES
 LABEL = "label"
 MIN_ROWS = 5
@@ -66,17 +72,18 @@ def crosstab_entity(df: DataFrame) -> str | None:
 
 
 def prepare_training(rows: DataFrame, id_col: str = "id_fact") -> DataFrame:
-    """Training rows: measures as doubles (NULL as 0), text features and label.
+    """Training rows: measures as doubles (NULL and text that is no number as 0), text features and label.
 
     Rows without a case type or district are dropped, and the job fails when
-    fewer than five remain.  A missing label column is derived with the
+    fewer than five remain; rows that lack another text feature are dropped after that.  A missing label column is derived with the
     fixed rule; otherwise rows with a NULL label are dropped and the label
     is kept as written (case-sensitive classes).
     """
-    numeric = {c: to_double_or_zero(F.col(c)) for c in NUMERIC_FEATURES if c in rows.columns}
-    present = [c for c in TEXT_FEATURES if c in rows.columns]
-    if not present and not numeric:
+    types = dict(rows.dtypes)
+    numeric = {c: to_double_or_zero(F.col(c), text=types[c] == "string") for c in NUMERIC_FEATURES if c in types}
+    if not numeric and not any(c in types for c in TEXT_FEATURES):
         raise TrainingError("no known feature column in the training data")
+    present = [c for c in REQUIRED if c in types]
     kept = rows.withColumns(numeric).na.drop(subset=present) if present else rows.withColumns(numeric)
     if kept.limit(MIN_ROWS).count() < MIN_ROWS:
         raise TrainingError(f"fewer than {MIN_ROWS} rows remain to train on")
@@ -94,19 +101,40 @@ def feature_names(prepared: DataFrame) -> list[str]:
     return [c for c in FEATURES if c in prepared.columns]
 
 
-def label_codes(prepared: DataFrame, columns: Sequence[str] = TEXT_FEATURES) -> DataFrame:
+def _text_values(rows: DataFrame) -> DataFrame:
+    """The distinct (column_name, value) pairs of the text features that ``rows`` has."""
+    pairs = [
+        F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in TEXT_FEATURES if c in rows.columns
+    ]
+    return rows.select(F.inline(F.array(*pairs))).distinct()
+
+
+def label_codes(prepared: DataFrame) -> DataFrame:
     """(column_name, value, code): codes 0..k-1 in ascending code-point order.
 
     Works on the distinct values only, so each window partition holds one
     column's distinct values, not rows.
     """
-    stacked = prepared.select(
-        F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in columns]))
-    ).distinct()
+    stacked = _text_values(prepared)
     code = F.row_number().over(Window.partitionBy("column_name").orderBy("value")) - 1
     return stacked.select("column_name", "value", code.cast("int").alias("code"))
 
 
+def codes_for_new_rows(rows: DataFrame, codes: DataFrame) -> DataFrame:
+    """``codes`` of a trained model, extended by the text values that only ``rows`` has.
+
+    A tree takes the codes as ordered numbers, so a value that training never saw gets the
+    number halfway between its neighbours in sorted order.
+    """
+    new = _text_values(rows).join(codes, ["column_name", "value"], "left_anti")
+    both = codes.select("column_name", "value", F.lit(1).alias("_known")).unionByName(
+        new.select("column_name", "value", F.lit(0).alias("_known"))
+    )
+    smaller = F.sum("_known").over(Window.partitionBy("column_name").orderBy("value"))
+    code = smaller - F.when(F.col("_known") == 1, F.lit(1.0)).otherwise(F.lit(0.5))
+    return both.select("column_name", "value", code.alias("code"))
+
+
 def encode(prepared: DataFrame, codes: DataFrame) -> DataFrame:
     """Replace each text feature by its code (as a double)."""
     out = prepared

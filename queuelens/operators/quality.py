@@ -281,3 +281,27 @@ def normalize_headers(files: DataFrame) -> DataFrame:
     last = F.max("ordinal").over(Window.partitionBy("upload_id", "column_name"))
     return named.withColumn("kept", F.col("ordinal") == last)
 
+
+def compare_tables(first: dict[str, DataFrame], second: dict[str, DataFrame]) -> DataFrame:
+    """Row counts and differences of two versions of the same tables, one row per table.
+
+    Rows are compared over all columns as a multiset: NULL equals NULL, and a row held three
+    times in one version and once in the other counts as two.
+    """
+    parts = []
+    for name, table in first.items():
+        sides = table.withColumns({"_first": F.lit(1), "_second": F.lit(0)}).unionByName(
+            second[name].withColumns({"_first": F.lit(0), "_second": F.lit(1)})
+        )
+        rows = sides.groupBy(*table.columns).agg(F.sum("_first").alias("_first"), F.sum("_second").alias("_second"))
+        beyond = F.col("_first") - F.col("_second")
+        totals = {
+            "rows_first": F.col("_first"),
+            "rows_second": F.col("_second"),
+            "only_in_first": F.greatest(beyond, F.lit(0)),
+            "only_in_second": F.greatest(-beyond, F.lit(0)),
+        }
+        counted = rows.agg(*[F.coalesce(F.sum(v), F.lit(0)).alias(k) for k, v in totals.items()])
+        same = (F.col("only_in_first") == 0) & (F.col("only_in_second") == 0)
+        parts.append(counted.select(F.lit(name).alias("table_name"), *totals, same.alias("identical")))
+    return reduce(DataFrame.unionByName, parts)

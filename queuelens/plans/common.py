@@ -8,15 +8,12 @@ from queuelens.operators.dashboard import normalize_frame
 from queuelens.operators.staging import stage_rows
 from queuelens.operators.warehouse import denormalize, staging_batch
 from queuelens.session import materialize
-from queuelens.sources.tables import case_uploads, read_warehouse
+from queuelens.sources.tables import WIDE_TABLES, case_uploads, read_table
 
 
 def wide_frame(spark: SparkSession, root: str, extra: tuple[str, ...] = ()) -> DataFrame:
     """The published fact joined back to its dimensions."""
-    wh = read_warehouse(spark, root)
-    return denormalize(
-        wh.fact_tramites, wh.dim_tramite, wh.dim_tipo_tramite, wh.dim_geografia, wh.dim_estado, extra
-    )
+    return denormalize(*[read_table(spark, root, name) for name in WIDE_TABLES], extra)
 
 
 def dashboard_frame(spark: SparkSession, root: str) -> DataFrame:

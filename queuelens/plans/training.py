@@ -19,10 +19,13 @@ from pyspark.ml.classification import DecisionTreeClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from queuelens.functions.numbers import to_double_or_zero
 from queuelens.functions.rules import derive_congestion_level
 from queuelens.operators import ml
+from queuelens.operators.staging import ROW_ID, clean_text_cells, stage_rows
 from queuelens.plans.common import wide_frame
-from queuelens.session import checkpoint_dir, path_exists, work_path
+from queuelens.session import checkpoint_dir, materialize, path_exists, work_path
+from queuelens.sources.tables import case_uploads
 
 TRIALS_SCHEMA = "seed int, depth_order int, max_depth int, accuracy double, is_best boolean"
 
@@ -63,9 +66,12 @@ class TrainingInput:
     features: list[str]
     plan: ml.SplitPlan
     codes: DataFrame
+    id_col: str = "id_fact"
 
 
-def training_input(spark: SparkSession, prepared: DataFrame, folder: str) -> TrainingInput:
+def training_input(
+    spark: SparkSession, prepared: DataFrame, folder: str, id_col: str = "id_fact"
+) -> TrainingInput:
     """Encode the prepared rows once and write them to ``folder``.
 
     Every seed reads this table, so the joins and the label index are
@@ -85,17 +91,18 @@ def training_input(spark: SparkSession, prepared: DataFrame, folder: str) -> Tra
         features=features,
         plan=ml.plan_split(counts),
         codes=codes,
+        id_col=id_col,
     )
 
 
 def split_of(data: TrainingInput, seed: int) -> DataFrame:
     """Prepared rows with ``is_test`` and the feature vector for one seed."""
-    return ml.vectorize(ml.stratified_split(data.encoded, seed, data.plan), data.features)
+    return ml.vectorize(ml.stratified_split(data.encoded, seed, data.plan, data.id_col), data.features)
 
 
 def fit_tree(data: TrainingInput, split: DataFrame, max_depth: int | None, seed: int) -> DecisionTreeClassificationModel:
     """Fit one tree on a bounded number of the split's training rows."""
-    return ml.tree_classifier(max_depth, seed).fit(ml.fitting_rows(split, data.plan))
+    return ml.tree_classifier(max_depth, seed).fit(ml.fitting_rows(split, data.plan, data.id_col))
 
 
 def stratified_split(spark: SparkSession, root: str, seed: int = ml.FIRST_SEED) -> DataFrame:
@@ -261,10 +268,11 @@ def run_training_job(
     folder: str,
     max_seeds: int | None = None,
     parallelism: int | None = None,
+    id_col: str = "id_fact",
 ) -> TrainingRun:
     """Prepare, search, save the best model and write every report to ``folder``."""
-    prepared = ml.prepare_training(rows)
-    data = training_input(spark, prepared, folder)
+    prepared = ml.prepare_training(rows, id_col)
+    data = training_input(spark, prepared, folder, id_col)
     run = search_trees(spark, data, folder, max_seeds, parallelism)
     spark.createDataFrame(run.trials, TRIALS_SCHEMA).write.mode("overwrite").parquet(f"{folder}/trials")
     model = _best_model(spark, data, run)
@@ -273,7 +281,7 @@ def run_training_job(
     test_scored = _predicted_labels(model.transform(split.where(F.col("is_test"))), data.classes)
     ml.confusion_matrix(test_scored, data.classes).write.mode("overwrite").parquet(f"{folder}/confusion_matrix")
     all_scored = _predicted_labels(model.transform(ml.vectorize(data.encoded, data.features)), data.classes)
-    all_scored.select("id_fact", ml.LABEL, "prediction").write.mode("overwrite").parquet(f"{folder}/predictions")
+    all_scored.select(id_col, ml.LABEL, "prediction").write.mode("overwrite").parquet(f"{folder}/predictions")
     ml.congestion_crosstab(prepared, data.classes).write.mode("overwrite").parquet(f"{folder}/crosstab")
     _node_table(spark, run).write.mode("overwrite").parquet(f"{folder}/tree_nodes")
     metrics_frame(spark, run).coalesce(1).write.mode("overwrite").json(f"{folder}/metrics")
@@ -359,6 +367,44 @@ def run_training(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(METRICS_SCHEMA).json(f"{folder}/metrics")
 
 
+def upload_training_rows(uploads: DataFrame) -> DataFrame:
+    """Uploaded lines as training rows: each line once, text cells cleaned, ``line_id`` as row identity."""
+    lines = clean_text_cells(uploads.dropDuplicates(ROW_ID))
+    columns = [*ml.FEATURES, "nivel_congestion"]
+    return lines.select(F.concat_ws(":", *ROW_ID).alias("line_id"), *[c for c in columns if c in lines.columns])
+
+
+def train_on_uploads(
+    spark: SparkSession, root: str, target: str | None = None, max_seeds: int | None = None
+) -> DataFrame:
+    """Train on the uploaded lines, with all ten features, and return the metrics record.
+
+    The model and its reports go to ``target``, by default a new run folder.
+    """
+    folder = target or work_path(spark, "training-uploads")
+    rows = materialize(upload_training_rows(case_uploads(spark, root)), "upload-training-rows")
+    run_training_job(spark, rows, folder, max_seeds, id_col="line_id")
+    return spark.read.schema(METRICS_SCHEMA).json(f"{folder}/metrics")
+
+
+def fill_missing_levels(spark: SparkSession, root: str) -> DataFrame:
+    """The warehouse tree's congestion level for accepted uploaded lines that came without one.
+
+    A case type or district that the warehouse lacks is placed between its neighbours in sorted
+    order, so every line gets a level.
+    """
+    folder = training_run_folder(spark, root)
+    metrics = spark.read.schema(METRICS_SCHEMA).json(f"{folder}/metrics").first()
+    staged = materialize(stage_rows(case_uploads(spark, root).dropDuplicates(ROW_ID)), "staged-lines")
+    lines = staged.where(F.col("accepted") & F.col("nivel_congestion").isNull()).na.drop(subset=ml.REQUIRED)
+    measures = {c: to_double_or_zero(F.col(c)) for c in metrics["features"] if c in ml.NUMERIC_FEATURES}
+    rows = lines.select(*ROW_ID, *metrics["features"]).withColumns(measures)
+    codes = ml.codes_for_new_rows(rows, spark.read.parquet(f"{folder}/codes"))
+    model = DecisionTreeClassificationModel.load(f"{folder}/best_model")
+    scored = model.transform(ml.vectorize(ml.encode(rows, codes), metrics["features"]))
+    return _predicted_labels(scored, metrics["classes"]).select(*ROW_ID, "prediction")
+
+
 def model_metrics(spark: SparkSession, root: str) -> DataFrame:
     """The selected tree's metrics record, from the newest run."""
     return spark.read.schema(METRICS_SCHEMA).json(f"{training_run_folder(spark, root)}/metrics")

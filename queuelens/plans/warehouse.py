@@ -84,6 +84,19 @@ def read_published(spark: SparkSession, target: str) -> Warehouse:
     return read_warehouse(spark, f"{target}/versions/{version}")
 
 
+def new_version() -> str:
+    """A version name that sorts after all earlier ones."""
+    return dt.datetime.now(dt.UTC).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
+
+
+def publish(spark: SparkSession, target: str, version: str) -> Warehouse:
+    """Make a fully written version the one that readers see."""
+    spark.createDataFrame(
+        [(version, dt.datetime.now(dt.UTC).replace(tzinfo=None))], "version string, published_at timestamp"
+    ).write.mode("append").json(f"{target}/_published")
+    return read_published(spark, target)
+
+
 def load_snowflake(
     spark: SparkSession,
     uploads: DataFrame,
@@ -103,7 +116,7 @@ def load_snowflake(
     unpublished folder.  Keys depend only on the data, so a rerun gives the
     same tables.  The KPI history is not touched.
     """
-    version = version or dt.datetime.now(dt.UTC).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
+    version = version or new_version()
     vdir = f"{target}/versions/{version}"
     rows_path = write_staging(stage_rows(uploads), f"{vdir}/_load")
     accepted = read_staged(spark, rows_path).where(F.col("accepted"))
@@ -140,10 +153,7 @@ def load_snowflake(
     for found in (quality.check_keys(new), quality.check_foreign_keys(new)):
         if examples := found.limit(5).collect():
             raise LoadError(f"{found.count()} check failures, version {version} not published; among them {examples}")
-    spark.createDataFrame(
-        [(version, dt.datetime.now(dt.UTC).replace(tzinfo=None))], "version string, published_at timestamp"
-    ).write.mode("append").json(f"{target}/_published")
-    return read_published(spark, target)
+    return publish(spark, target, version)
 
 
 def read_warehouse_dims(spark: SparkSession, vdir: str) -> warehouse.Dimensions:

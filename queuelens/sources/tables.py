@@ -73,6 +73,10 @@ class Warehouse:
         return {name: getattr(self, name) for name in WAREHOUSE_TABLES}
 
 
+# What the wide frame joins, in the order of its joins.
+WIDE_TABLES = ["fact_tramites", "dim_tramite", "dim_tipo_tramite", "dim_geografia", "dim_estado"]
+
+
 def read_warehouse(spark: SparkSession, root: str) -> Warehouse:
     """Lazily open the six warehouse tables of a root folder."""
     return Warehouse(**{name: read_table(spark, root, name) for name in WAREHOUSE_TABLES})

@@ -93,13 +93,12 @@ def test_reload_gives_same_tables(spark, scratch):
         assert sorted(map(tuple, df.collect())) == sorted(map(tuple, other.collect())), name
 
 
-@pytest.mark.parametrize("small", [10**9, 0])
-def test_dense_numbers_ignore_partitioning(spark, small):
-    # Made-up values with repeats and NULLs; both numbering paths.
+def test_dense_numbers_ignore_partitioning(spark):
+    # Made-up values with repeats and NULLs.
     values = [(i % 7 if i % 5 else None, i % 3) for i in range(200)]
     df = spark.createDataFrame(values, "a int, b int")
-    one = dense_row_numbers(df.coalesce(1), ["a", "b"], "k", small_input_rows=small)
-    many = dense_row_numbers(df.repartition(9), ["a", "b"], "k", small_input_rows=small)
+    one = dense_row_numbers(df.coalesce(1), ["a", "b"], "k")
+    many = dense_row_numbers(df.repartition(9), ["a", "b"], "k")
     for numbered in (one, many):
         rows = sorted(numbered.collect(), key=lambda r: r["k"])
         assert [r["k"] for r in rows] == list(range(1, 201))

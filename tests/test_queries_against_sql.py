@@ -16,6 +16,8 @@ from queuelens.plans import (
     training_sql,
     uploads,
     uploads_sql,
+    upkeep,
+    upkeep_sql,
     warehouse,
     warehouse_sql,
 )
@@ -54,6 +56,8 @@ CASES = [
     (warehouse.check_foreign_keys, warehouse_sql.CHECK_FOREIGN_KEYS_SQL),
     (warehouse.export_training_csv, warehouse_sql.EXPORT_TRAINING_CSV_SQL),
     (warehouse.describe_warehouse, warehouse_sql.DESCRIBE_WAREHOUSE_SQL),
+    (upkeep.unify_dimension_spellings, upkeep_sql.UNIFY_DIMENSION_SPELLINGS_SQL),
+    (upkeep.merge_uploads_into_warehouse, upkeep_sql.MERGE_UPLOADS_SQL),
     (dashboard.normalize_dashboard_frame, dashboard_sql.NORMALIZE_DASHBOARD_FRAME_SQL),
     (dashboard.filter_dashboard_rows, dashboard_sql.FILTER_DASHBOARD_ROWS_SQL),
     (dashboard.dashboard_kpis, dashboard_sql.DASHBOARD_KPIS_SQL),
