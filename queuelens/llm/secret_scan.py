@@ -30,14 +30,22 @@ WINDOW = 20
 CANDIDATE = (
     r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])(?=[0-9+/_=-]*+[A-Za-z])[A-Za-z0-9+/_=-]{20,}"
 )
-#: Bits per character from which a window counts as random: for hexadecimal strings and for all others.
-HEX_BITS, MIXED_BITS = 3.0, 4.0
-#: Harmless strings: placeholders, counted-up digits, repeated characters and checksums that name their method.
+#: Character classes, and the bits per character from which a window counts as random.  The first class that fits
+#: a string judges it.  Of a hundred random windows of a class, about ninety-nine reach its limit.
+CLASS_BITS = [
+    ("^([0-9a-f]+|[0-9A-F]+)$", 2.8),
+    ("^([^A-Z]+|[^a-z]+)$", 3.4),
+    ("^[A-Za-z0-9]+$", 3.6),
+    ("", 3.65),
+]
+#: Harmless strings: placeholders, counted-up digits, repeated characters, checksums that name their method, and words
+#: and numbers in a row, as in paths and identifiers, where no digits stand inside a word and capitals only begin one.
 ALLOWED = [
     r"(?i)example|sample|dummy|placeholder|changeme|your[_-]",
     r"0123456789|(?i)abcdefgh",
     r"(.)\1{7}",
     r"(?i)^sha(1|256|384|512)-",
+    r"^(?!.*([A-Za-z][0-9]+[a-z]|[A-Z][0-9]+[A-Z]|[A-Z]{2}[a-z]))",
 ]
 
 _SPANS = "array<struct<start:int,rank:int,end:int,kind:string,value:string>>"
@@ -103,7 +111,7 @@ def _is_random(value: Column, allowed: list[str]) -> Column:
     harmless = F.lit(False)
     for pattern in allowed:
         harmless = harmless | value.rlike(pattern)
-    least = F.when(value.rlike("^([0-9a-f]+|[0-9A-F]+)$"), HEX_BITS).otherwise(MIXED_BITS)
+    least = F.coalesce(*(F.when(value.rlike(pattern), bits) for pattern, bits in CLASS_BITS))
     return F.when(harmless, F.lit(False)).otherwise(window_entropy(value) >= least)
 
 
