@@ -56,7 +56,7 @@ BOILERPLATE_WORDS = set(
 MAIN_ELEMENTS = {"article", "main"}
 MAIN_WORDS = set("article articlebody main".split())
 
-#: Pages that must agree on a slot's text before it counts as part of the template.
+#: Pages of different content that must agree on a slot's text before it counts as part of the template.
 CONSTANT_PAGES = 5
 #: Characters of a path after which deeper elements no longer lengthen it.
 PATH_CHARACTERS = 200
@@ -171,53 +171,67 @@ def _unite(a: list, b: list) -> list:
     return [a[0], "".join(sorted({*a[1], *b[1]})), a[2] if a[2] == b[2] else None]
 
 
-_WRAPPERS = "host string, pages long, wrapper string"
+_WRAPPERS = "host string, contents array<long>, wrapper string"
+
+
+def page_content(page: str) -> int:
+    """A checksum of what a page says outside its boilerplate, equal for copies."""
+    return zlib.crc32("\n".join(text for _, kind, text in read_blocks(page) if kind != _DROPPED).encode("utf-8", "replace"))
+
+
+def _some(contents: set[int]) -> set[int]:
+    """As many different contents as it takes to tell a template, so that a host's set stays small."""
+    return set(sorted(contents)[:CONSTANT_PAGES])
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """``host, pages, wrapper`` for each host of ``url, html``: its number of pages and its wrapper as JSON.
+    """``host, contents, wrapper`` for each host of ``url, html``: checksums of up to ``CONSTANT_PAGES`` different
+    page contents, and its wrapper as JSON.
 
     Each partition aligns its own pages of a host, so a host with very many pages sends one
     wrapper per partition.
     """
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str, tuple[int, list]] = {}
+        known: dict[str, tuple[set[int], list]] = {}
         for batch in batches:
             for site, page in zip(batch["host"], batch["html"], strict=True):
-                host, template = site.as_py(), page_template(page.as_py() or "")
-                n, wrapper = known.get(host, (0, template))
-                known[host] = n + 1, align(wrapper, template)
+                host, text = site.as_py(), page.as_py() or ""
+                template = page_template(text)
+                contents, wrapper = known.get(host, (set(), template))
+                if len(contents) < CONSTANT_PAGES:
+                    contents.add(page_content(text))
+                known[host] = contents, align(wrapper, template)
         yield _wrapper_rows(known)
 
     def unite(table: pa.Table) -> pa.Table:
-        total, united = 0, None
+        contents, united = set(), None
         for row in table.to_pylist():
             wrapper = json.loads(row["wrapper"])
-            total, united = total + row["pages"], wrapper if united is None else align(united, wrapper)
-        return pa.Table.from_batches([_wrapper_rows({table["host"][0].as_py(): (total, united)})])
+            contents, united = _some(contents | set(row["contents"])), wrapper if united is None else align(united, wrapper)
+        return pa.Table.from_batches([_wrapper_rows({table["host"][0].as_py(): (contents, united)})])
 
     parts = pages.select(url_host("url").alias("host"), "html").mapInArrow(learn, _WRAPPERS)
     return parts.groupBy("host").applyInArrow(unite, _WRAPPERS)
 
 
-def _wrapper_rows(known: dict[str, tuple[int, list]]) -> pa.RecordBatch:
-    rows = [(host, n, json.dumps(wrapper)) for host, (n, wrapper) in known.items()]
+def _wrapper_rows(known: dict[str, tuple[set[int], list]]) -> pa.RecordBatch:
+    rows = [(host, sorted(contents), json.dumps(wrapper)) for host, (contents, wrapper) in known.items()]
     columns = list(zip(*rows, strict=True)) or [(), (), ()]
-    kinds = (pa.string(), pa.int64(), pa.string())
-    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["host", "pages", "wrapper"])
+    kinds = (pa.string(), pa.list_(pa.int64()), pa.string())
+    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["host", "contents", "wrapper"])
 
 
-def reading_rules(pages: int, wrapper: list[list]) -> tuple[bool, set[tuple[str, int]]]:
+def reading_rules(contents: int, wrapper: list[list]) -> tuple[bool, set[tuple[str, int]]]:
     """What a wrapper says about reading its pages.
 
     Whether the template marks the main text, and the slots, as path and text checksum, that have
-    the same text on every one of at least ``CONSTANT_PAGES`` pages.  Such text is only dropped outside
-    marked main text.
+    the same text on all pages, where these have at least ``CONSTANT_PAGES`` different contents; copies of
+    one page don't tell its text from the template.  Such text is only dropped outside marked main text.
     """
     marked = any("+" in path for path, _, _ in wrapper)
     same = {(path, text) for path, marks, text in wrapper if text is not None and not marks}
-    return marked, same if pages >= CONSTANT_PAGES else set()
+    return marked, same if contents >= CONSTANT_PAGES else set()
 
 
 def main_text(page: str, marked: bool, constant: set[tuple[str, int]]) -> str:
@@ -256,4 +270,4 @@ def extract_text(pages: DataFrame, id_col: str = "page_id") -> DataFrame:
             found.append(main_text(page or "", *rules[wrapper]))
         return pd.Series(found, dtype=object)
 
-    return joined.select(id_col, "url", read("html", "pages", "wrapper").alias("text"))
+    return joined.select(id_col, "url", read("html", F.size("contents"), "wrapper").alias("text"))
