@@ -6,9 +6,8 @@ It grows by aligning one page after another; where they mismatch, the odd part b
 optional, or repeated if it repeats what stands before it.  A slot remembers its text until a page
 has another.
 
-The wrapper then says what to read on the host's pages: text slots inside the article, where
-the template marks one, without menus, notices, comments and the like, and without slots that
-say the same on every page.
+What is read are the text slots inside the article, where a page marks one, and otherwise all slots but
+menus, notices, comments and the like, and those that say the same on every page, as the wrapper tells.
 """
 
 from __future__ import annotations
@@ -222,25 +221,24 @@ def _wrapper_rows(known: dict[str, tuple[set[int], list]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["host", "contents", "wrapper"])
 
 
-def reading_rules(contents: int, wrapper: list[list]) -> tuple[bool, set[tuple[str, int]]]:
-    """What a wrapper says about reading its pages.
+def constant_slots(contents: int, wrapper: list[list]) -> set[tuple[str, int]]:
+    """The slots of a wrapper, as path and text checksum, that belong to the template.
 
-    Whether the template marks the main text, and the slots, as path and text checksum, that have
-    the same text on all pages, where these have at least ``CONSTANT_PAGES`` different contents; copies of
+    They have the same text on all pages, where these have at least ``CONSTANT_PAGES`` different contents; copies of
     one page don't tell its text from the template.  Such text is only dropped outside marked main text.
     """
-    marked = any("+" in path for path, _, _ in wrapper)
-    same = {(path, text) for path, marks, text in wrapper if text is not None and not marks}
-    return marked, same if contents >= CONSTANT_PAGES else set()
+    if contents < CONSTANT_PAGES:
+        return set()
+    return {(path, text) for path, marks, text in wrapper if text is not None and not marks}
 
 
-def main_text(page: str, marked: bool, constant: set[tuple[str, int]]) -> str:
+def main_text(page: str, constant: set[tuple[str, int]]) -> str:
     """The main text of a page: its blocks in order, joined by a space.
 
-    A page without marked main text, on a host whose others have it, is read like one of a host without.
+    Where the page marks its main text, however deep, only that is read; elsewhere all but boilerplate and constant slots.
     """
     blocks = list(read_blocks(page))
-    if marked and any(kind == _MAIN for _, kind, _ in blocks):
+    if any(kind == _MAIN for _, kind, _ in blocks):
         return " ".join(text for _, kind, text in blocks if kind == _MAIN)
     return " ".join(
         text
@@ -262,12 +260,12 @@ def extract_text(pages: DataFrame, id_col: str = "page_id") -> DataFrame:
 
     @F.pandas_udf("string")
     def read(texts: pd.Series, counts: pd.Series, known: pd.Series) -> pd.Series:
-        rules: dict[str, tuple] = {}
+        constant: dict[tuple[int, str], set] = {}
         found = []
         for page, n, wrapper in zip(texts, counts, known, strict=True):
-            if wrapper not in rules:
-                rules[wrapper] = reading_rules(int(n), json.loads(wrapper))
-            found.append(main_text(page or "", *rules[wrapper]))
+            if (n, wrapper) not in constant:
+                constant[n, wrapper] = constant_slots(int(n), json.loads(wrapper))
+            found.append(main_text(page or "", constant[n, wrapper]))
         return pd.Series(found, dtype=object)
 
     return joined.select(id_col, "url", read("html", F.size("contents"), "wrapper").alias("text"))
