@@ -29,7 +29,7 @@ from queuelens.llm.url_filter import url_host
 #: Markup, in the order in which it is recognised: comments, declarations, raw-text elements, tags.
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)"
-    r"|<(script|style|noscript|template|svg|iframe|textarea|select|object|canvas|math)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"|<(script|style|template|textarea|select)\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^<>\"']|\"[^\"<]*\"|'[^'<]*')*+|[^<>]*)>",
     re.DOTALL | re.IGNORECASE,
 )
@@ -39,10 +39,14 @@ _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*["']?true|di
 #: Elements that run inside a line; every other one begins and ends a block.
 INLINE = set(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr q rp rt ruby s samp small span "
-    "strike strong sub sup time tt u var wbr".split()
+    "strike strong sub sup time tt u var wbr "
+    "annotation math menclose mfrac mi mn mo mover mpadded mroot mrow ms mspace msqrt mstyle msub msubsup msup mtext munder "
+    "munderover semantics tspan".split()
 )
 #: Elements without content.
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
+#: Elements in which, as in XML, a tag that ends with a slash has no content.
+XML_ELEMENTS = {"math", "svg"}
 #: Elements that never hold the main text.
 BOILERPLATE_ELEMENTS = set("nav footer aside form button dialog menu head header fieldset title".split())
 #: Words in class names, ids and roles that mark what is not the main text.
@@ -107,7 +111,7 @@ def read_blocks(page: str) -> Iterator[tuple[str, int, str]]:
             if text := block():
                 yield path, kind, text
             parts.clear()
-        if tag in VOID:
+        if tag in VOID or (attributes.endswith("/") and (tag in XML_ELEMENTS or any(t in XML_ELEMENTS for t, _, _ in stack))):
             continue
         if closing:
             depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag), None)
