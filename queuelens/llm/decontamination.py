@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from queuelens.llm.annotate import annotate
 from queuelens.llm.text_blocks import hash_words, text_blocks, window_hashes
+from queuelens.session import materialize
 
 WINDOW_WORDS = 13
 #: Windows held by a task at once (about 100 bytes each); a larger benchmark is scanned for in several passes.
@@ -145,22 +146,31 @@ def _scan(docs: DataFrame, text_col: str, kept: list[str], rows: list) -> DataFr
 
 
 def _annotate(
-    docs: DataFrame, benchmark: DataFrame, id_col: str, text_col: str, item_col: str, kept: list[str], window: int, per_pass: int
+    docs: DataFrame, benchmark: DataFrame, text_col: str, item_col: str, kept: list[str], window: int, per_pass: int
 ) -> DataFrame:
+    """``row`` (a struct of the kept columns) with its findings, which it carries from pass to pass.
+
+    Each pass but the last is written, so that no task holds the windows of two.
+    """
     windows = benchmark_windows(benchmark, item_col, text_col, window)
     passes = max(1, -(-windows.count() // per_pass))
+    if passes == 1:
+        return _scan(docs, text_col, kept, windows.collect())
     share = F.pmod(F.xxhash64("words"), F.lit(passes))
-    found = _scan(docs, text_col, kept, windows.filter(share == 0).collect())
-    for k in range(1, passes):
-        more = _scan(docs.select(id_col, text_col), text_col, [id_col], windows.filter(share == k).collect())
-        more = more.select(F.col(f"row.{id_col}").alias("id"), F.struct("spans", "items").alias("more"))
-        found = found.join(more, F.col(f"row.{id_col}") == F.col("id")).select(
-            "row",
+    none = [F.array().cast(FINDINGS[c].dataType).alias(c) for c in ("spans", "items")]
+    found = docs.select(F.struct(*kept).alias("row"), F.col(text_col).alias("text"), *none)
+    for k in range(passes):
+        scanned = _scan(found, "text", ["row", "text", "spans", "items"], windows.filter(share == k).collect())
+        found = scanned.select(
+            "row.row",
+            "row.text",
             "n_words",
-            _merged(F.concat("spans", "more.spans")).alias("spans"),
-            F.array_sort(F.array_union("items", "more.items")).alias("items"),
+            _merged(F.concat("row.spans", "spans")).alias("spans"),
+            F.array_sort(F.array_union("row.items", "items")).alias("items"),
         )
-    return found
+        if k < passes - 1:
+            found = materialize(found, "benchmark-pass")
+    return found.drop("text")
 
 
 def find_benchmark_passages(
@@ -181,10 +191,10 @@ def find_benchmark_passages(
 
     The windows are counted first.  As many as ``windows_per_pass`` are sent to the tasks
     at once; for a larger benchmark the documents are scanned once per share of the windows,
-    and the findings of a document, whose id must then be unique, are united.
+    and the findings of each row are united.
     """
     columns = docs.select(id_col, text_col)
-    found = _annotate(columns, benchmark, id_col, text_col, item_col, [id_col], window, windows_per_pass)
+    found = _annotate(columns, benchmark, text_col, item_col, [id_col], window, windows_per_pass)
     return found.select("row.*", "n_words", "spans", "items")
 
 
@@ -214,7 +224,7 @@ def is_contaminated() -> Column:
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents that are not contaminated, with all their columns; clean ones are left alone."""
-    found = _annotate(docs, benchmark, id_col, text_col, "item_id", docs.columns, WINDOW_WORDS, WINDOWS_PER_PASS)
+    found = _annotate(docs, benchmark, text_col, "item_id", docs.columns, WINDOW_WORDS, WINDOWS_PER_PASS)
     return found.filter(~is_contaminated()).select("row.*")
 
 
@@ -225,7 +235,7 @@ def cut_benchmark_passages(
 
     A passage goes from its first to its last word; punctuation around it stays.
     """
-    found = _annotate(docs, benchmark, id_col, text_col, "item_id", docs.columns, WINDOW_WORDS, WINDOWS_PER_PASS)
+    found = _annotate(docs, benchmark, text_col, "item_id", docs.columns, WINDOW_WORDS, WINDOWS_PER_PASS)
 
     def cut(text: str | None, passages: list) -> str | None:
         if not passages:

@@ -147,6 +147,18 @@ def test_benchmark_passages(spark, rows, per_pass):
     assert {r["doc_id"] for r in decontamination.drop_contaminated(table, benchmark).collect()} == clean
 
 
+def test_several_passes_keep_rows_with_null_and_repeated_ids(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "WINDOWS_PER_PASS", 7)
+    passage, clean = (" ".join(words(random.Random(seed), 30)) for seed in (3, 4))
+    docs = spark.createDataFrame([(i, t, None, None) for i in (None, 1, 1) for t in (passage, clean)], DOCS)
+    benchmark = spark.createDataFrame([(1, passage)], "item_id long, text string")
+    found = decontamination.find_benchmark_passages(docs, benchmark, windows_per_pass=7)
+    got = found.select("doc_id", decontamination.hit_words().alias("hit")).collect()
+    assert sorted((r["doc_id"] or 0, r["hit"]) for r in got) == [(0, 0), (0, 30), (1, 0), (1, 0), (1, 30), (1, 30)]
+    kept = decontamination.drop_contaminated(docs, benchmark).collect()
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in kept) == [(0, clean), (1, clean), (1, clean)]
+
+
 def test_cutting_passages_leaves_the_rest(spark):
     passage = words(random.Random(2), 13)
     docs = spark.createDataFrame([(1, f"Before, {' '.join(passage)}! After.", None, None), (2, None, None, None)], DOCS)
