@@ -35,17 +35,26 @@ _DIGIT = re.compile("[0-9]")
 
 _LOOSE_NUMBER = re.compile(r"(?<![0-9])[0-9](?:[\x20().-]{0,2}[0-9]){6,}")
 _SPELT_ADDRESS = re.compile(r"\x20?[(\[]at[)\]]\x20?[A-Za-z0-9-]+(?:\x20?(?:\.|[(\[]dot[)\]])\x20?[A-Za-z0-9-]+)+")
-_TITLED_NAME = re.compile(r"\b(?:Mr|Mrs|Ms|Dr|Herr|Frau|Monsieur|Madame|Señor|Señora)\.?\x20([A-Z][\w'-]+(?:\x20[A-Z][\w'-]+)?)")
 
 #: Words that go with personal data, and words before numbers that are something else.
 PRIVATE_CUES = ["address", "call", "card", "contact", "email", "iban", "mail", "mobile", "name", "passport", "phone", "ssn", "tel"]
 PUBLIC_CUES = ["article", "build", "figure", "isbn", "issn", "no", "order", "page", "part", "release", "version", "year"]
-#: Mail providers and first names that tell a person's data from other strings.
-GAZETTEER = [
-    *["aol", "gmail", "gmx", "hotmail", "icloud", "outlook", "proton", "yahoo"],
+#: First names, and with them mail providers, that tell a person's data from other strings.
+FIRST_NAMES = [
     *["ana", "anna", "carlos", "david", "emma", "james", "jean", "john", "jose", "juan", "karl", "laura", "luis", "maria", "marie"],
     *["mary", "michael", "paul", "peter", "pierre", "robert", "sarah", "sofia", "thomas"],
 ]
+GAZETTEER = ["aol", "gmail", "gmx", "hotmail", "icloud", "outlook", "proton", "yahoo", *FIRST_NAMES]
+
+_TITLE = r"(?:Mr|Mrs|Ms|Dr|Herr|Frau|Monsieur|Madame|Señor|Señora)\b"
+_CUE = rf"(?:{'|'.join([*PRIVATE_CUES, *map(str.capitalize, PRIVATE_CUES)])}):?\x20(?:is\x20)?"
+_SECOND_NAME = rf"(?:\x20(?!{_TITLE})[A-Z][\w'-]+)?"
+#: One or two capitalised words after a title or a cue, or from a known first name on.
+_NAME = re.compile(
+    rf"\b(?:(?:{_TITLE}\.?\x20|{_CUE}(?:{_TITLE}\.?\x20)?)([A-Z][\w'-]+{_SECOND_NAME})"
+    rf"|((?:{'|'.join(map(str.capitalize, FIRST_NAMES))})\b{_SECOND_NAME}))"
+)
+_AFTER_TITLE = re.compile(rf"\b{_TITLE}\.?\x20\Z")
 _WORDS = re.compile(r"[^\W\d_]+")
 _CONTEXT_CHARACTERS = 40
 
@@ -108,15 +117,19 @@ def loose_spans(text: str) -> Iterator[tuple[int, int, int]]:
     if _DIGIT.search(text):
         for match in _LOOSE_NUMBER.finditer(text):
             yield first + 1, *match.span()
-    for match in _TITLED_NAME.finditer(text):
-        yield first + 2, *match.span(1)
+    for match in _NAME.finditer(text):
+        yield first + 2, *match.span(match.lastindex)
 
 
 def votes(text: str, rank: int, start: int, end: int) -> str:
     """A character for each labeler: ``+`` personal, ``-`` not personal, ``0`` no opinion."""
     value = text[start:end]
     digits = sum(map(str.isdigit, value))
-    if rank < len(EXACT_KINDS) or LOOSE_KINDS[rank - len(EXACT_KINDS)] != "number":
+    kind = "exact" if rank < len(EXACT_KINDS) else LOOSE_KINDS[rank - len(EXACT_KINDS)]
+    if kind == "name":
+        titled = _AFTER_TITLE.search(text[max(0, start - _CONTEXT_CHARACTERS) : start])
+        form = "+" if titled else "0" if " " in value or value.lower() in FIRST_NAMES else "-"
+    elif kind != "number":
         form = "+"
     else:
         form = "-" if digits > 19 or re.fullmatch(r"[0-9.]+", value) else "+" if re.search("[ ()-]", value) else "0"
