@@ -40,3 +40,15 @@ def drop_ids(rows: DataFrame, ids: DataFrame, id_col: str) -> DataFrame:
     marked = _marked(rows, ids, id_col)
     clear = marked.filter("NOT suspect").select("row.*")
     return clear.unionByName(marked.filter("suspect").select("row.*").join(ids, id_col, "left_anti").select(rows.columns))
+
+
+def join_found(rows: DataFrame, found: DataFrame, id_col: str) -> tuple[DataFrame, DataFrame]:
+    """``row``, a struct of all columns, of the rows that have nothing in ``found``; and of the rest, with its columns.
+
+    ``found`` has unique ids in ``id_col``.  Rows that merely look as if they had an entry are
+    among the rest, with nulls; no row is lost.
+    """
+    marked = _marked(rows, found, id_col)
+    found = found.select(F.col(id_col).alias("found_id"), *(c for c in found.columns if c != id_col))
+    rest = marked.filter("suspect").join(found, F.col(f"row.{id_col}") == F.col("found_id"), "left")
+    return marked.filter("NOT suspect").select("row"), rest.drop("suspect", "found_id")

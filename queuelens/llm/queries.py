@@ -16,6 +16,7 @@ from queuelens.llm import (
     page_text,
     personal_data,
     quality_model,
+    repeated_passages,
     secret_scan,
     similarity_join,
     url_filter,
@@ -138,3 +139,15 @@ def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """The main text of each page and its length in characters."""
     return page_text.extract_text(read_table(spark, root, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def repeated_text(spark: SparkSession, root: str) -> DataFrame:
+    """How many bytes of each document belong to passages that stand elsewhere too, and a digest of the rest."""
+    kept = repeated_passages.remove_repeated_passages(read_table(spark, root, "documents"))
+    return kept.select(
+        "row.doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        "n_spans",
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )

@@ -8,7 +8,7 @@ A word is a run of digits, letters and characters beyond ASCII, with A-Z lower-c
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -36,8 +36,8 @@ def _lower_case() -> np.ndarray:
 LOWER = _lower_case()
 #: Bytes that belong to words: digits, letters and every byte of a character beyond ASCII.
 WORD_BYTE = np.array([b >= 0x80 or chr(b).isalnum() for b in range(256)])
-_BYTE_VALUE = mix(np.arange(1, 257, dtype=np.uint64))
-_LOWER_VALUE = _BYTE_VALUE[LOWER]
+BYTE_VALUE = mix(np.arange(1, 257, dtype=np.uint64))
+_LOWER_VALUE = BYTE_VALUE[LOWER]
 
 
 @lru_cache(maxsize=2)
@@ -55,8 +55,8 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _power_tables(max(2 * BLOCK_BYTES, 1 << int(n).bit_length()))
 
 
-def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """One hash for each span ``values[start:end]``, in time linear in the values.
+def span_hasher(values: np.ndarray) -> Callable[[np.ndarray | slice, np.ndarray | slice], np.ndarray]:
+    """A function of starts and ends that gives one hash for each span ``values[start:end]``.
 
     Equal spans get equal hashes wherever they stand: prefix sums of
     ``value * base**position`` are subtracted and shifted back to position 0.
@@ -64,12 +64,18 @@ def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
     forward, back = _powers(len(values) + 1)
     sums = np.zeros(len(values) + 1, dtype=np.uint64)
     np.cumsum(values * forward[: len(values)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * back[starts])
+    back = back[: len(sums)]
+    return lambda starts, ends: mix((sums[ends] - sums[starts]) * back[starts])
+
+
+def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """One hash for each span ``values[start:end]``, in time linear in the values."""
+    return span_hasher(values)(starts, ends)
 
 
 def text_blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """``(first row, bytes, row offsets)`` of successive rows of a text column; null counts as empty."""
-    texts = texts.cast(pa.large_string()).fill_null("")
+    """``(first row, bytes, row offsets)`` of successive rows of a text or binary column; null counts as empty."""
+    texts = texts.cast(pa.large_binary()).fill_null(b"")
     if not len(texts):
         return
     offsets = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset : texts.offset + len(texts) + 1]
