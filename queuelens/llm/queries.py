@@ -20,7 +20,9 @@ from queuelens.llm import (
     secret_scan,
     similarity_join,
     url_filter,
+    vector_codes,
 )
+from queuelens.session import materialize
 from queuelens.sources.tables import read_table
 
 #: Which sites and sections pages are taken from.
@@ -151,3 +153,13 @@ def repeated_text(spark: SparkSession, root: str) -> DataFrame:
         "n_spans",
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def vector_codes_report(spark: SparkSession, root: str) -> DataFrame:
+    """The code of each vector, its squared error, that of all vectors with its label, and a digest of the codebooks."""
+    coded, books = vector_codes.compress_vectors(read_table(spark, root, "embeddings"))
+    coded = materialize(coded, "vector-codes").select("row.vec_id", "row.label", F.lower(F.hex("code")).alias("code"), "error")
+    by_label = coded.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    coded = coded.join(by_label, F.col("label").eqNullSafe(F.col("of_label")))
+    digest = F.lit(vector_codes.books_digest(books))
+    return coded.select("vec_id", "code", "error", "label_error", digest.alias("codebooks_sha256"))
