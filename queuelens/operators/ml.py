@@ -9,9 +9,11 @@ depths; every fit and every score is a distributed Spark job.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -212,48 +214,70 @@ def split_key(seed: int, id_col: str = "id_fact") -> Column:
     return F.md5(F.concat(F.lit(f"{seed}:"), F.col(id_col).cast("string")))
 
 
-def stratified_split(
-    prepared: DataFrame, seed: int, plan: SplitPlan, id_col: str = "id_fact"
-) -> DataFrame:
-    """Add ``is_test`` to every prepared row.
+#: For each class the last (hash key, row id) of the test side.
+SplitLimits = dict[str, tuple]
+
+
+def _split_group(plan: SplitPlan) -> Column:
+    return F.lit("") if plan.quotas is None else F.col(LABEL)
+
+
+def split_limits(prepared: DataFrame, seeds: Sequence[int], plan: SplitPlan, id_col: str = "id_fact") -> dict[int, SplitLimits]:
+    """Where the test side of each class ends, for all seeds in the same two passes over the data.
 
     The test rows of a class are those with its smallest (hash key, id) pairs, as many as its
     quota; without quotas all rows count as one class.  The last such pair is found by counting
     keys per leading digits and ranking only the rows that share the digits where the quota
-    is reached.  The split itself is then a comparison in each row: nothing is sorted or stored.
+    is reached.  One row per seed and class reaches the driver.
     """
-    keyed = prepared.withColumn("_key", split_key(seed, id_col))
-    group = F.lit("") if plan.quotas is None else F.col(LABEL)
     quotas = {"": plan.test_size} if plan.quotas is None else plan.quotas
-    is_test = F.lit(False)
-    for name, last in _last_test_keys(keyed, group, quotas, id_col).items():
-        before = (F.col("_key") < last[0]) | ((F.col("_key") == last[0]) & (F.col(id_col) <= F.lit(last[1])))
-        is_test = is_test | ((group == F.lit(name)) & before)
-    return keyed.withColumn("is_test", is_test).drop("_key")
-
-
-def _last_test_keys(keyed: DataFrame, group: Column, quotas: dict[str, int], id_col: str) -> dict[str, tuple]:
-    """For each class, the (key, id) pair at the position of its quota; one row per class reaches the driver."""
-    wanted = keyed.sparkSession.createDataFrame([q for q in quotas.items() if q[1]], "_class string, _quota bigint")
-    rows = keyed.select(group.alias("_class"), F.substring("_key", 1, 4).alias("_digits"), "_key", F.col(id_col).alias("_id"))
-    running = F.sum("_n").over(Window.partitionBy("_class").orderBy("_digits"))
+    wanted = prepared.sparkSession.createDataFrame([q for q in quotas.items() if q[1]], "_class string, _quota bigint")
+    keys = F.array(*[F.struct(F.lit(seed).alias("_seed"), split_key(seed, id_col).alias("_key")) for seed in seeds])
+    rows = prepared.select(_split_group(plan).alias("_class"), F.col(id_col).alias("_id"), F.inline(keys))
+    rows = rows.withColumn("_digits", F.substring("_key", 1, 4))
+    running = F.sum("_n").over(Window.partitionBy("_seed", "_class").orderBy("_digits"))
     reached = (
-        rows.groupBy("_class", "_digits")
+        rows.groupBy("_seed", "_class", "_digits")
         .agg(F.count(F.lit(1)).alias("_n"))
         .withColumn("_upto", running)
         .join(wanted, "_class")
         .where((F.col("_upto") >= F.col("_quota")) & (F.col("_upto") - F.col("_n") < F.col("_quota")))
-        .select("_class", "_digits", (F.col("_quota") - F.col("_upto") + F.col("_n")).alias("_rank"))
+        .select("_seed", "_class", "_digits", (F.col("_quota") - F.col("_upto") + F.col("_n")).alias("_rank"))
     )
-    position = F.row_number().over(Window.partitionBy("_class").orderBy("_key", "_id"))
-    last = rows.join(F.broadcast(reached), ["_class", "_digits"]).withColumn("_position", position)
-    return {r["_class"]: (r["_key"], r["_id"]) for r in last.where("_position = _rank").collect()}
+    position = F.row_number().over(Window.partitionBy("_seed", "_class").orderBy("_key", "_id"))
+    last = rows.join(F.broadcast(reached), ["_seed", "_class", "_digits"]).withColumn("_position", position)
+    limits: dict[int, SplitLimits] = {seed: {} for seed in seeds}
+    for r in last.where("_position = _rank").collect():
+        limits[r["_seed"]][r["_class"]] = r["_key"], r["_id"]
+    return limits
+
+
+def in_test(seed: int, limits: SplitLimits, plan: SplitPlan, id_col: str = "id_fact") -> Column:
+    """Whether a row is on the test side: a comparison in each row, nothing is sorted or stored."""
+    key, group, found = split_key(seed, id_col), _split_group(plan), F.lit(False)
+    for name, (last_key, last_id) in limits.items():
+        before = (key < last_key) | ((key == last_key) & (F.col(id_col) <= F.lit(last_id)))
+        found = found | ((group == F.lit(name)) & before)
+    return found
+
+
+def stratified_split(
+    prepared: DataFrame, seed: int, plan: SplitPlan, id_col: str = "id_fact"
+) -> DataFrame:
+    """Add ``is_test`` to every prepared row, as ``split_limits`` deals them."""
+    limits = split_limits(prepared, [seed], plan, id_col)
+    return prepared.withColumn("is_test", in_test(seed, limits[seed], plan, id_col))
 
 
-def fitting_rows(split: DataFrame, plan: SplitPlan, id_col: str = "id_fact", max_rows: int = FITTING_ROWS) -> DataFrame:
-    """The training side of a split, thinned evenly by a hash of the row id to about ``max_rows``."""
+def fitting_pool(encoded: DataFrame, plan: SplitPlan, id_col: str = "id_fact", max_rows: int = FITTING_ROWS) -> DataFrame:
+    """Rows thinned evenly by a hash of their id, of which the training side of any split has about ``max_rows``."""
     share = min(1.0, max_rows / max(1, plan.n - plan.test_size))
-    return split.where(~F.col("is_test") & (F.pmod(F.xxhash64(id_col), F.lit(1_000_000)) < share * 1_000_000))
+    return encoded.where(F.pmod(F.xxhash64(id_col), F.lit(1_000_000)) < share * 1_000_000)
+
+
+def fitting_rows(split: DataFrame, plan: SplitPlan, id_col: str = "id_fact") -> DataFrame:
+    """The training side of a split, thinned to what a tree is fitted on."""
+    return fitting_pool(split.where(~F.col("is_test")), plan, id_col)
 
 
 # ---------------------------------------------------------------------------
@@ -284,6 +308,12 @@ def tree_classifier(max_depth: int | None, seed: int, max_bins: int = 256) -> De
     )
 
 
+_NODES = (
+    "id int, prediction double, leftChild int, rightChild int, "
+    "split struct<featureIndex:int, leftCategoriesOrThreshold:array<double>, numCategories:int>"
+)
+
+
 @dataclass(frozen=True)
 class TreeNode:
     node_id: int
@@ -296,16 +326,6 @@ class TreeNode:
     right: int | None
 
 
-def tree_nodes_of(spark: SparkSession, model: DecisionTreeClassificationModel, path: str) -> list[TreeNode]:
-    """Save ``model`` to ``path`` and read its nodes back.
-
-    The list is as large as the model itself, which the driver already
-    holds.
-    """
-    model.write().overwrite().save(path)
-    return read_nodes(spark, path)
-
-
 def read_nodes(spark: SparkSession, path: str) -> list[TreeNode]:
     """Nodes of a saved tree model."""
     rows = spark.read.parquet(f"{path}/data").select(
@@ -330,24 +350,81 @@ def read_nodes(spark: SparkSession, path: str) -> list[TreeNode]:
     return nodes
 
 
-def truncated_prediction(nodes: list[TreeNode], features: Sequence[str], depth: int) -> Column:
-    """The tree cut at ``depth`` as a column expression of prediction indexes.
-
-    A node at the cut predicts its own majority class, exactly as a tree
-    grown only to that depth would, since trees grow level by level with
-    the same splits.
+@dataclass(frozen=True)
+class CompactTree:
+    """The nodes of a tree as arrays; ``left`` is -1 in a leaf."""
+
+    feature: np.ndarray
+    threshold: np.ndarray
+    left: np.ndarray
+    right: np.ndarray
+    prediction: np.ndarray
+
+    def predict(self, rows: np.ndarray, depths: Sequence[int | None]) -> list[np.ndarray]:
+        """Predicted label indexes of the whole tree (None) or of the tree cut at each depth, given in ascending order.
+
+        A node at the cut predicts its own majority class, exactly as a tree grown only to that
+        depth would, since trees grow level by level with the same splits.
+        """
+        node, level, found = np.zeros(len(rows), dtype=np.int64), 0, []
+        for depth in depths:
+            while depth is None or level < depth:
+                inner = np.flatnonzero(self.left[node] >= 0)
+                if not len(inner):
+                    break
+                at = node[inner]
+                goes_left = rows[inner, self.feature[at]] <= self.threshold[at]
+                node[inner] = np.where(goes_left, self.left[at], self.right[at])
+                level += 1
+            found.append(self.prediction[node])
+        return found
+
+
+def read_trees(spark: SparkSession, paths: dict[int, str]) -> dict[int, CompactTree]:
+    """Saved tree models by seed, read together.  They are as large as the rows they were fitted on at most."""
+    split = F.col("split")
+    threshold = F.try_element_at(split["leftCategoriesOrThreshold"], F.lit(1))
+    columns = ["id", "prediction", "leftChild", "rightChild", split["featureIndex"].alias("feature"), threshold.alias("threshold")]
+    trees = None
+    for seed, path in paths.items():
+        nodes = spark.read.schema(_NODES).parquet(f"{path}/data").select(F.lit(seed).alias("seed"), *columns)
+        trees = nodes if trees is None else trees.union(nodes)
+    found = {}
+    table = trees.toPandas().sort_values(["seed", "id"])
+    for seed, nodes in table.groupby("seed"):
+        arrays = (nodes[c].to_numpy() for c in ("feature", "threshold", "leftChild", "rightChild", "prediction"))
+        found[int(seed)] = CompactTree(*arrays)
+    return found
+
+
+def count_hits(
+    encoded: DataFrame, features: Sequence[str], trees: dict[int, CompactTree], tests: dict[int, Column], depths: Sequence[int | None]
+) -> dict[int, tuple[int, list[int]]]:
+    """For each seed its number of test rows, and how many of them its tree gets right at each depth.
+
+    All trees are scored in one scan.
     """
-    by_id = {n.node_id: n for n in nodes}
-    root = min(by_id)
-
-    def build(node_id: int, level: int) -> Column:
-        node = by_id[node_id]
-        if node.left is None or level == depth:
-            return F.lit(node.prediction)
-        go_left = F.col(features[node.feature]) <= F.lit(node.threshold)
-        return F.when(go_left, build(node.left, level + 1)).otherwise(build(node.right, level + 1))
-
-    return build(root, 0)
+    sent = encoded.sparkSession.sparkContext.broadcast(trees)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = {seed: np.zeros(1 + len(depths), dtype=np.int64) for seed in sent.value}
+        for batch in batches:
+            rows = np.column_stack([batch[f"x{i}"].to_numpy() for i in range(len(features))])
+            labels = batch["label_index"].to_numpy()
+            for seed, tree in sent.value.items():
+                test = np.flatnonzero(batch[f"t{seed}"].to_numpy(zero_copy_only=False))
+                right = [np.count_nonzero(p == labels[test]) for p in tree.predict(rows[test], depths)]
+                counts[seed] += [len(test), *right]
+        seeds = pa.array(list(counts), pa.int32())
+        yield pa.RecordBatch.from_arrays([seeds, pa.array([c.tolist() for c in counts.values()], pa.list_(pa.int64()))], ["seed", "counts"])
+
+    columns = [F.col(c).cast("double").alias(f"x{i}") for i, c in enumerate(features)]
+    rows = encoded.select(*columns, "label_index", *[test.alias(f"t{seed}") for seed, test in tests.items()])
+    counted = rows.mapInArrow(run, "seed int, counts array<bigint>").select("seed", F.posexplode("counts"))
+    found = {seed: [0] * (1 + len(depths)) for seed in trees}
+    for r in counted.groupBy("seed", "pos").agg(F.sum("col").alias("n")).collect():
+        found[r["seed"]][r["pos"]] = r["n"]
+    return {seed: (n[0], n[1:]) for seed, n in found.items()}
 
 
 def node_depths(nodes: list[TreeNode]) -> dict[int, int]:

@@ -147,25 +147,26 @@ class TrainingRun:
         return ml.STATUS_PASS if self.best_accuracy >= ml.PASS_ACCURACY else ml.STATUS_IMPROVE
 
 
-def _evaluate_seed(spark: SparkSession, data: TrainingInput, seed: int, folder: str) -> list[float]:
-    """Accuracy of each depth for one seed, from a single deepest fit.
+def _evaluate_seeds(
+    spark: SparkSession, data: TrainingInput, pool: DataFrame, seeds: list[int], folder: str, parallelism: int
+) -> list[list[float]]:
+    """Accuracy of each depth for each seed.
 
-    The shallower trees are the deepest tree cut at their depth (trees grow
-    level by level with the same splits), scored as column expressions in
-    the same pass as the full tree.
+    However many seeds there are, all their splits are found together and all their trees scored together.
+    The fits, one for each seed, read the bounded ``pool`` only.  The shallower trees are the deepest tree cut at their depth.
     """
-    split = split_of(data, seed)
-    model = fit_tree(data, split, None, seed)
-    nodes = ml.tree_nodes_of(spark, model, f"{folder}/models/seed={seed}")
-    scored = model.transform(split.where(F.col("is_test")))
-    preds = {}
-    for order, depth in enumerate(ml.DEPTHS, start=1):
-        preds[f"p{order}"] = (
-            F.col("prediction_index") if depth is None else ml.truncated_prediction(nodes, data.features, depth)
-        )
-    hits = scored.select(*[(c == F.col("label_index")).cast("double").alias(k) for k, c in preds.items()])
-    row = hits.agg(*[F.avg(k).alias(k) for k in preds]).first()
-    return [float(row[k] or 0.0) for k in preds]
+    limits = ml.split_limits(data.encoded, seeds, data.plan, data.id_col)
+    tests = {seed: ml.in_test(seed, limits[seed], data.plan, data.id_col) for seed in seeds}
+    paths = {seed: f"{folder}/models/seed={seed}" for seed in seeds}
+
+    def fit(seed: int) -> None:
+        rows = ml.vectorize(pool.where(~tests[seed]), data.features)
+        ml.tree_classifier(None, seed).fit(rows).write().overwrite().save(paths[seed])
+
+    with ThreadPoolExecutor(max_workers=parallelism) as workers:
+        list(workers.map(fit, seeds))
+    hits = ml.count_hits(data.encoded, data.features, ml.read_trees(spark, paths), tests, ml.DEPTHS)
+    return [[right / max(1, hits[seed][0]) for right in hits[seed][1]] for seed in seeds]
 
 
 def search_trees(
@@ -178,32 +179,32 @@ def search_trees(
     """Try seeds 42, 43, ... with depths 3, 4, 5, 6 and unlimited.
 
     After all depths of a seed, the search stops once the best accuracy
-    reaches 95%.  Seeds are fitted ``parallelism`` at a time (default: the
-    cluster's default parallelism) as concurrent Spark jobs; results are
+    reaches 95%.  The first ``parallelism`` seeds (default: the cluster's default
+    parallelism) are tried together, then, if none was good enough, all others; results are
     taken in seed order, so the trials and the stopping point are the same
     as one seed at a time.
     """
-    parallelism = parallelism or spark.sparkContext.defaultParallelism
+    parallelism = max(1, parallelism or spark.sparkContext.defaultParallelism)
     n = data.plan.n
     count = ml.seed_count(n) if max_seeds is None else min(max_seeds, ml.seed_count(n))
     seeds = list(range(ml.FIRST_SEED, ml.FIRST_SEED + count))
     trials: list[tuple[int, int, int | None, float]] = []
     best: tuple[float, int, int | None] | None = None
     stopped = False
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        for start in range(0, len(seeds), max(1, parallelism)):
-            batch = seeds[start : start + parallelism]
-            results = list(pool.map(lambda s: _evaluate_seed(spark, data, s, folder), batch))
-            for seed, accs in zip(batch, results):
-                for order, (depth, acc) in enumerate(zip(ml.DEPTHS, accs), start=1):
-                    trials.append((seed, order, depth, acc))
-                    if best is None or acc > best[0]:
-                        best = (acc, seed, depth)
-                if best[0] >= ml.STOP_ACCURACY:
-                    stopped = True
-                    break
-            if stopped:
+    # Small enough for one file, which spares each fit the overhead of many tasks.
+    ml.fitting_pool(data.encoded, data.plan, data.id_col).coalesce(1).write.mode("overwrite").parquet(f"{folder}/fitting_pool")
+    pool = spark.read.parquet(f"{folder}/fitting_pool")
+    for batch in filter(None, (seeds[:parallelism], seeds[parallelism:])):
+        for seed, accs in zip(batch, _evaluate_seeds(spark, data, pool, batch, folder, parallelism)):
+            for order, (depth, acc) in enumerate(zip(ml.DEPTHS, accs), start=1):
+                trials.append((seed, order, depth, acc))
+                if best is None or acc > best[0]:
+                    best = (acc, seed, depth)
+            if best[0] >= ml.STOP_ACCURACY:
+                stopped = True
                 break
+        if stopped:
+            break
     if best is None or best[0] == 0.0:
         raise ml.TrainingError("every tree scored zero accuracy")
     acc, seed, depth = best

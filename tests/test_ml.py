@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -68,14 +69,26 @@ def test_cut_tree_matches_separate_fit(spark, scratch):
     data = training.training_input(spark, prepared, scratch)
     split = training.split_of(data, 42)
     train = split.where(~F.col("is_test"))
-    deep = ml.tree_classifier(None, 42).fit(train)
-    nodes = ml.tree_nodes_of(spark, deep, f"{scratch}/deep")
-    for depth in (1, 2, 3):
+    depths = (1, 2, 3, None)
+    ml.tree_classifier(None, 42).fit(train).write().save(f"{scratch}/deep")
+    tree = ml.read_trees(spark, {42: f"{scratch}/deep"})[42]
+    for depth, cut in zip(depths, tree.predict(np.array([r[0].toArray() for r in split.select("features").collect()]), depths)):
         shallow = ml.tree_classifier(depth, 42).fit(train)
-        scored = shallow.transform(split).select(
-            "prediction_index", ml.truncated_prediction(nodes, data.features, depth).alias("cut")
-        )
-        assert scored.where(F.col("prediction_index") != F.col("cut")).count() == 0
+        assert [r[0] for r in shallow.transform(split).select("prediction_index").collect()] == cut.tolist()
+
+
+def test_seeds_searched_together_as_one_by_one(spark, scratch):
+    rows = _rows(spark, 400).withColumn("nivel_congestion", F.expr("IF(xxhash64(id_fact) % 3 = 0, 'Alta', nivel_congestion)"))
+    data = training.training_input(spark, ml.prepare_training(rows), scratch)
+    run = training.search_trees(spark, data, scratch, max_seeds=4, parallelism=2)
+    expected = []
+    for seed in range(42, 46):
+        split = training.split_of(data, seed)
+        test = split.where("is_test")
+        for depth in ml.DEPTHS:
+            scored = training.fit_tree(data, split, depth, seed).transform(test)
+            expected.append((seed, depth, scored.where("prediction_index = label_index").count() / test.count()))
+    assert [(seed, depth, accuracy) for seed, _, depth, accuracy, _ in run.trials] == expected
 
 
 def test_search_stops_early_and_reports(spark, scratch):
