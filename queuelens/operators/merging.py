@@ -1,7 +1,7 @@
 """Adding a staging batch to existing warehouse tables, new keys after the largest old ones.
 
-``old`` is the warehouse before the merge; ``written`` holds the tables of the new version
-that are already stored.
+``old`` is the warehouse before the merge; ``tables`` holds the tables of the new version, as far as
+they are stored.  Each step returns the new rows of one table; old rows are never copied.
 """
 
 from __future__ import annotations
@@ -19,7 +19,8 @@ from queuelens.operators.warehouse import (
     DimensionSpec,
     build_date_dimension,
 )
-from queuelens.sources.tables import Warehouse
+from queuelens.session import materialize
+from queuelens.sources.tables import CASE_TYPES, Warehouse
 
 
 def last_key(table: DataFrame, key: str) -> int:
@@ -49,64 +50,64 @@ def conflicting_cases(accepted: DataFrame, old: Warehouse) -> DataFrame:
     return both.where(differs).select("id_tramite")
 
 
-def _extend_names(dim: DataFrame, batch: DataFrame, spec: DimensionSpec) -> DataFrame:
+def _new_names(dim: DataFrame, batch: DataFrame, spec: DimensionSpec) -> DataFrame:
     names = batch.select(spec.column).where(F.col(spec.column).isNotNull()).distinct()
     new = category_keys(names.join(dim, spec.column, "left_anti"), [spec.column], spec.key)
-    new = new.withColumn(spec.key, F.col(spec.key) + last_key(dim, spec.key))
-    return dim.select(spec.key, spec.column).unionByName(new)
+    return new.withColumn(spec.key, F.col(spec.key) + last_key(dim, spec.key))
 
 
-def _extend_dates(dim: DataFrame, batch: DataFrame) -> DataFrame:
-    return dim.unionByName(build_date_dimension(batch).join(dim, "fecha", "left_anti"))
+def _new_dates(dim: DataFrame, batch: DataFrame) -> DataFrame:
+    return build_date_dimension(batch).join(dim, "fecha", "left_anti")
 
 
 def _key_of_name(dim: DataFrame, spec: DimensionSpec) -> DataFrame:
     return dim.groupBy(spec.column).agg(F.min(spec.key).alias(spec.key))
 
 
-def _extend_cases(old: Warehouse, batch: DataFrame, written: dict[str, DataFrame]) -> DataFrame:
-    """Old cases, those without a type given the batch's, and the batch's new typed cases."""
-    types = _key_of_name(written["dim_tipo_tramite"], TYPE_DIMENSION)
-    given = (
-        _types_given(batch)
-        .join(types, F.col("_given") == F.col("tipo_tramite"))
-        .select("id_tramite", F.col("id_tipo_tramite").alias("_new_type"))
-    )
+def _types_by_case(batch: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
+    """The type key that the batch gives each of its cases, for those that it gives one."""
+    types = _key_of_name(tables["dim_tipo_tramite"], TYPE_DIMENSION)
+    given = _types_given(batch).join(types, F.col("_given") == F.col("tipo_tramite"))
+    return given.select("id_tramite", "id_tipo_tramite")
+
+
+def _late_types(old: Warehouse, batch: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
+    """Types for old cases that had none: ``sk_tramite, id_tipo_tramite`` for each of their rows without one."""
     known = _typed_cases(old.dim_tramite, old.dim_tipo_tramite)
-    untyped = given.join(known.where(F.col("tipo_tramite").isNull()), "id_tramite", "left_semi")
-    typed_keys = old.dim_tipo_tramite.select("id_tipo_tramite", F.lit(True).alias("_typed"))
-    kept = old.dim_tramite.join(typed_keys, "id_tipo_tramite", "left").join(untyped, "id_tramite", "left")
-    type_key = F.when(F.col("_typed"), F.col("id_tipo_tramite")).otherwise(F.coalesce("_new_type", "id_tipo_tramite"))
-    kept = kept.select("sk_tramite", "id_tramite", type_key.alias("id_tipo_tramite"))
+    untyped = known.where(F.col("tipo_tramite").isNull()).select("id_tramite")
+    rows = old.dim_tramite.join(untyped, "id_tramite", "left_semi").join(old.dim_tipo_tramite, "id_tipo_tramite", "left_anti")
+    return rows.select("id_tramite", "sk_tramite").join(_types_by_case(batch, tables), "id_tramite").drop("id_tramite")
+
 
-    new = given.join(old.dim_tramite, "id_tramite", "left_anti").withColumnRenamed("_new_type", "id_tipo_tramite")
+def _new_cases(old: Warehouse, batch: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
+    """The batch's typed cases that the warehouse lacks."""
+    new = _types_by_case(batch, tables).join(old.dim_tramite, "id_tramite", "left_anti")
     numbered = dense_row_numbers(new, ["id_tramite"], "sk_tramite")
-    last = last_key(old.dim_tramite, "sk_tramite")
-    return kept.unionByName(numbered.withColumn("sk_tramite", F.col("sk_tramite") + last))
+    return numbered.withColumn("sk_tramite", F.col("sk_tramite") + last_key(old.dim_tramite, "sk_tramite"))
 
 
-def _extend_facts(old: Warehouse, batch: DataFrame, written: dict[str, DataFrame]) -> DataFrame:
-    """Old facts as stored and the batch's rows with a typed case, district, status and date."""
-    cases = _typed_cases(written["dim_tramite"], written["dim_tipo_tramite"]).where(F.col("tipo_tramite").isNotNull())
+def _new_facts(old: Warehouse, batch: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
+    """The batch's rows with a typed case, district, status and date."""
+    cases = _typed_cases(tables["dim_tramite"], tables["dim_tipo_tramite"]).where(F.col("tipo_tramite").isNotNull())
     rows = (
         batch.where(F.col("fecha").isNotNull())
         .join(cases.select("id_tramite", "sk_tramite"), "id_tramite")
-        .join(_key_of_name(written["dim_geografia"], DISTRICT_DIMENSION), "distrito")
-        .join(_key_of_name(written["dim_estado"], STATUS_DIMENSION), "estado")
+        .join(_key_of_name(tables["dim_geografia"], DISTRICT_DIMENSION), "distrito")
+        .join(_key_of_name(tables["dim_estado"], STATUS_DIMENSION), "estado")
     )
-    new = dense_row_numbers(rows.select(*FACT_COLUMNS[1:]), FACT_COLUMNS[1:], "id_fact")
-    new = new.withColumn("id_fact", F.col("id_fact") + last_key(old.fact_tramites, "id_fact"))
-    return old.fact_tramites.select(*FACT_COLUMNS).unionByName(new)
-
-
-# Each table's extension, in the order in which they need each other.
-EXTENSIONS = {
-    "dim_tipo_tramite": lambda old, batch, _: _extend_names(old.dim_tipo_tramite, batch, TYPE_DIMENSION),
-    "dim_geografia": lambda old, batch, _: _extend_names(old.dim_geografia, batch, DISTRICT_DIMENSION),
-    "dim_estado": lambda old, batch, _: _extend_names(old.dim_estado, batch, STATUS_DIMENSION),
-    "dim_tiempo": lambda old, batch, _: _extend_dates(old.dim_tiempo, batch),
-    "dim_tramite": _extend_cases,
-    "fact_tramites": _extend_facts,
+    new = dense_row_numbers(materialize(rows.select(*FACT_COLUMNS[1:]), "new-facts"), FACT_COLUMNS[1:], "id_fact")
+    return new.withColumn("id_fact", F.col("id_fact") + last_key(old.fact_tramites, "id_fact"))
+
+
+# What each table gains, in the order in which they need each other.
+ADDITIONS = {
+    "dim_tipo_tramite": lambda old, batch, _: _new_names(old.dim_tipo_tramite, batch, TYPE_DIMENSION),
+    "dim_geografia": lambda old, batch, _: _new_names(old.dim_geografia, batch, DISTRICT_DIMENSION),
+    "dim_estado": lambda old, batch, _: _new_names(old.dim_estado, batch, STATUS_DIMENSION),
+    "dim_tiempo": lambda old, batch, _: _new_dates(old.dim_tiempo, batch),
+    CASE_TYPES: _late_types,
+    "dim_tramite": _new_cases,
+    "fact_tramites": _new_facts,
 }
 
 

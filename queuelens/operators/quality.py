@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from queuelens.functions.text import clean_text, normalize_name
@@ -83,6 +83,32 @@ def check_foreign_keys(warehouse: Warehouse) -> DataFrame:
     return _union_all(orphans)
 
 
+def check_additions(new: dict[str, DataFrame], old: Warehouse) -> DataFrame:
+    """Broken keys among rows about to be added: ``table_name, column_name, value, problem``.
+
+    Only the new rows are grouped and looked up.  Of the old tables the key columns are read, to find
+    a new key that is taken already (``duplicate``) or points nowhere (``orphan``).
+    """
+    tables = old.tables()
+    checks = []
+
+    def found(rows: DataFrame, table: str, column: str, problem: Column | str) -> None:
+        problem = F.lit(problem) if isinstance(problem, str) else problem
+        value = F.col(column).cast("string").alias("value")
+        checks.append(rows.select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), value, problem.alias("problem")))
+
+    for table, column in UNIQUE_COLUMNS:
+        counted = new[table].groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
+        problem = F.when(F.col(column).isNull(), "null").otherwise("duplicate")
+        found(counted.where(F.col(column).isNull() | (F.col("_n") > 1)), table, column, problem)
+        found(tables[table].select(column).join(counted, column, "left_semi"), table, column, "duplicate")
+    for child, fk, parent, _ in FOREIGN_KEYS:
+        keys = new[child].select(fk).where(F.col(fk).isNotNull()).distinct()
+        missing = keys.join(new[parent].select(fk), fk, "left_anti")
+        found(missing.join(tables[parent].select(fk).join(missing, fk, "left_semi"), fk, "left_anti"), child, fk, "orphan")
+    return _union_all(checks)
+
+
 def _is_key(name: str) -> bool:
     return name.startswith(("id_", "sk_")) or name == "fecha"
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from queuelens.functions.dates import date_parts
 from queuelens.operators.keys import category_keys, dense_row_numbers
-from queuelens.operators.staging import STAGING_COLUMNS
+from queuelens.session import materialize
 
 MEASURES = [
     "personas_cola",
@@ -80,20 +80,6 @@ def case_type_conflicts(staged: DataFrame) -> DataFrame:
     return per_id.where(F.col("n_types") >= 2).select("id_tramite", "types", "rows")
 
 
-def remove_conflicting_cases(staging: DataFrame) -> DataFrame:
-    """Drop every row of a case id that has more than one distinct type."""
-    typed = staging.where(F.col("id_tramite").isNotNull() & F.col("tipo_tramite").isNotNull())
-    conflicts = (
-        typed.select("id_tramite", "tipo_tramite")
-        .distinct()
-        .groupBy("id_tramite")
-        .count()
-        .where(F.col("count") >= 2)
-        .select("id_tramite")
-    )
-    return staging.join(conflicts, "id_tramite", "left_anti")
-
-
 def build_dimension(staging: DataFrame, spec: DimensionSpec) -> DataFrame:
     """Distinct non-null values of one column, keyed 1..n in code-point order."""
     values = staging.select(spec.column).where(F.col(spec.column).isNotNull())
@@ -166,8 +152,9 @@ def build_fact(staging: DataFrame, dims: Dimensions) -> DataFrame:
         .join(dims.dim_estado, "estado")
         .select(*FACT_COLUMNS[1:])
     )
-    # Every join is to a unique key, so the fact has at most the batch's rows.
-    return dense_row_numbers(keyed, FACT_COLUMNS[1:], "id_fact")
+    # Every join is to a unique key, so the fact has at most the batch's rows.  They are stored before the
+    # numbering, which looks at its input twice: once to find even ranges, once to sort.
+    return dense_row_numbers(materialize(keyed, "fact-rows"), FACT_COLUMNS[1:], "id_fact")
 
 
 def denormalize(
@@ -191,9 +178,3 @@ def denormalize(
         .join(dim_estado.select("id_estado", "estado"), "id_estado")
     )
     return joined.select(*extra, *WIDE_COLUMNS)
-
-
-def staging_batch(staged: DataFrame) -> DataFrame:
-    """Accepted staging rows minus every row of a conflicting case id."""
-    accepted = staged.where(F.col("accepted")).select(*STAGING_COLUMNS)
-    return remove_conflicting_cases(accepted)

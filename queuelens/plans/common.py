@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from queuelens.operators.dashboard import normalize_frame
-from queuelens.operators.staging import stage_rows
-from queuelens.operators.warehouse import denormalize, staging_batch
+from queuelens.operators.staging import STAGING_COLUMNS, stage_rows
+from queuelens.operators.warehouse import case_type_conflicts, denormalize
 from queuelens.session import materialize
 from queuelens.sources.tables import WIDE_TABLES, case_uploads, read_table
 
@@ -29,8 +29,9 @@ def staged_uploads(spark: SparkSession, root: str) -> DataFrame:
 def staging_from_uploads(spark: SparkSession, root: str) -> DataFrame:
     """The staging batch of a load: accepted rows minus conflicting cases.
 
-    Several dimensions and the fact read the batch, so the typed rows and
-    then the batch are each written once to the shared checkpoint folder.
+    Several dimensions and the fact read the batch, so the typed rows are written once to the
+    shared checkpoint folder, and with them the few ids that the batch leaves out.
     """
-    staged = materialize(staged_uploads(spark, root), "staged")
-    return materialize(staging_batch(staged), "staging-batch")
+    staged = materialize(staged_uploads(spark, root).select("accepted", *STAGING_COLUMNS), "staged")
+    conflicts = materialize(case_type_conflicts(staged).select("id_tramite"), "conflict-ids")
+    return staged.where("accepted").drop("accepted").join(conflicts, "id_tramite", "left_anti")

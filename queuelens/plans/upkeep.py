@@ -1,7 +1,7 @@
 """Upkeep of the published warehouse: add new uploads, unite spellings, compare reloads.
 
-Each job writes a whole new version and publishes it at the end, so readers
-never see half of a change and a stopped run leaves the old version in place.
+Each job publishes a new version at its end, so readers never see half of a change and a
+stopped run leaves the old version in place.
 """
 
 from __future__ import annotations
@@ -12,9 +12,21 @@ from pyspark.sql import functions as F
 from queuelens.operators import merging, quality, spellings
 from queuelens.operators.staging import STAGING_COLUMNS, read_staged, stage_rows
 from queuelens.plans.uploads import write_staging
-from queuelens.plans.warehouse import CONFLICT_REASON, load_snowflake, new_version, publish, published_version
-from queuelens.session import path_exists, work_path
-from queuelens.sources.tables import WIDE_TABLES, case_uploads, read_table, read_warehouse
+from queuelens.plans.warehouse import CONFLICT_REASON, LoadError, load_snowflake, new_version, publish, published_version
+from queuelens.session import work_path
+from queuelens.sources.tables import (
+    CASE_TYPES,
+    WIDE_TABLES,
+    case_uploads,
+    read_table,
+    read_warehouse,
+    table_parts,
+    with_case_types,
+    write_parts,
+)
+
+#: The ids of the uploads that a warehouse holds already.
+MERGED_UPLOADS = "merged_uploads"
 
 
 def reload_idempotence(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
@@ -46,7 +58,7 @@ def unify_dimension_spellings(spark: SparkSession, root: str, target: str | None
         tables[spec.table] = tables[spec.table].join(gone.select(F.col("id").alias(spec.key)), spec.key, "left_anti")
         holder = "dim_tramite" if spec.column == "tipo_tramite" else "fact_tramites"
         tables[holder] = spellings.point_to_kept(tables[holder], members, spec.column, spec.key)
-    if path_exists(spark, f"{root}/dim_tiempo.parquet"):
+    if table_parts(spark, root, "dim_tiempo"):
         tables["dim_tiempo"] = read_table(spark, root, "dim_tiempo")
     for name, table in tables.items():
         table.write.parquet(f"{vdir}/{name}.parquet")
@@ -61,16 +73,19 @@ def merge_uploads(spark: SparkSession, uploads: DataFrame, base: str, target: st
     the type that an upload gives them.  Rejected rows, and all rows of a case whose types
     contradict each other or the warehouse, go to the version's quarantine with reasons.  Uploads
     merged before are left out, so a rerun adds nothing.  Returns the facts, new ones marked.
+
+    The new version stores its own rows only and lists the folders of the old ones, which must stay.
+    A merge whose new rows break a key is refused with a ``LoadError``, and the published version stays.
     """
     version = new_version()
     vdir = f"{target}/versions/{version}"
     old = read_warehouse(spark, base)
+    parts = {name: table_parts(spark, base, name) for name in [*merging.ADDITIONS, MERGED_UPLOADS]}
     ids = uploads.select("upload_id").distinct()
-    if path_exists(spark, f"{base}/merged_uploads.parquet"):
-        merged = spark.read.parquet(f"{base}/merged_uploads.parquet")
-        uploads = uploads.join(merged, "upload_id", "left_anti")
-        ids = ids.unionByName(merged).distinct()
-    ids.write.parquet(f"{vdir}/merged_uploads.parquet")
+    if parts[MERGED_UPLOADS]:
+        merged = spark.read.parquet(*parts[MERGED_UPLOADS])
+        uploads, ids = (rows.join(merged, "upload_id", "left_anti") for rows in (uploads, ids))
+    ids.write.parquet(f"{vdir}/{MERGED_UPLOADS}.parquet")
 
     accepted = read_staged(spark, write_staging(stage_rows(uploads), f"{vdir}/_load")).where("accepted")
     merging.conflicting_cases(accepted, old).write.parquet(f"{vdir}/_load/conflict_ids")
@@ -80,13 +95,24 @@ def merge_uploads(spark: SparkSession, uploads: DataFrame, base: str, target: st
     accepted.join(conflicts, "id_tramite", "left_anti").select(*STAGING_COLUMNS).write.parquet(f"{vdir}/_load/batch")
     batch = spark.read.parquet(f"{vdir}/_load/batch")
 
-    # Later tables look up keys in the earlier ones, so each is read back as written.
-    written: dict[str, DataFrame] = {}
-    for name, extend in merging.EXTENSIONS.items():
-        extend(old, batch, written).write.parquet(f"{vdir}/{name}.parquet")
-        written[name] = spark.read.parquet(f"{vdir}/{name}.parquet")
+    # Later tables look up keys in the earlier ones, new rows included.
+    tables, new = old.tables(), {}
+    for name, additions in merging.ADDITIONS.items():
+        rows = additions(old, batch, tables)
+        stored = tables["dim_tramite" if name == CASE_TYPES else name]
+        rows.select([F.col(c).cast(stored.schema[c].dataType) for c in stored.columns if c in rows.columns]).write.parquet(f"{vdir}/{name}.parquet")
+        new[name] = spark.read.parquet(f"{vdir}/{name}.parquet")
+        if not new[name].isEmpty():
+            parts[name].append(f"{vdir}/{name}.parquet")
+            tables[name] = stored.unionByName(new[name], allowMissingColumns=True) if name != CASE_TYPES else new[name]
+            if name == CASE_TYPES:
+                tables["dim_tramite"] = with_case_types(tables["dim_tramite"], new[name])
+    if examples := quality.check_additions(new, old).limit(5).collect():
+        raise LoadError(f"the new rows break keys, version {version} not published; among them {examples}")
+    parts[MERGED_UPLOADS].append(f"{vdir}/{MERGED_UPLOADS}.parquet")
+    write_parts(spark, vdir, parts)
     publish(spark, target, version)
-    return merging.facts_with_names(written, merging.last_key(old.fact_tramites, "id_fact"))
+    return merging.facts_with_names(read_warehouse(spark, vdir).tables(), merging.last_key(old.fact_tramites, "id_fact"))
 
 
 def merge_uploads_into_warehouse(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:

@@ -3,6 +3,9 @@
 A *root* is a folder holding one ``<table>.parquet`` per table: the upload
 tables (``case_uploads``, ``upload_files``), the published snowflake
 warehouse and the KPI history.
+
+A root may also hold ``_parts``, a list of the folders that each table consists of.  That way a
+new version of a warehouse shares all rows that it has in common with earlier ones.
 """
 
 from __future__ import annotations
@@ -10,8 +13,9 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from queuelens.session import configure
+from queuelens.session import configure, path_exists
 
 UPLOAD_CELLS = [
     "id_tramite",
@@ -40,10 +44,41 @@ WAREHOUSE_TABLES = [
 ]
 
 
+_PARTS = "table string, position int, path string"
+#: Types that cases got after their row was stored; read with ``dim_tramite``, as few rows as there were corrections.
+CASE_TYPES = "dim_tramite_types"
+
+
+def table_parts(spark: SparkSession, root: str, name: str) -> list[str]:
+    """The folders that a table consists of, oldest first; none if the root has no such table."""
+    root = root.rstrip("/")
+    if path_exists(spark, f"{root}/_parts"):
+        rows = spark.read.schema(_PARTS).json(f"{root}/_parts").where(F.col("table") == name)
+        return [r["path"] for r in rows.orderBy("position").collect()]
+    path = f"{root}/{name}.parquet"
+    return [path] if path_exists(spark, path) else []
+
+
+def write_parts(spark: SparkSession, root: str, parts: dict[str, list[str]]) -> None:
+    """Make ``root`` a folder whose tables consist of the given folders."""
+    rows = [(name, position, path) for name, paths in parts.items() for position, path in enumerate(paths)]
+    spark.createDataFrame(rows, _PARTS).coalesce(1).write.json(f"{root}/_parts")
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One table of a root folder."""
     configure(spark)
-    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    table = spark.read.parquet(*(table_parts(spark, root, name) or [f"{root.rstrip('/')}/{name}.parquet"]))
+    if name != "dim_tramite" or not (corrected := table_parts(spark, root, CASE_TYPES)):
+        return table
+    return with_case_types(table, spark.read.parquet(*corrected))
+
+
+def with_case_types(cases: DataFrame, types: DataFrame) -> DataFrame:
+    """The case dimension with later types in place of stored ones; ``types`` has each ``sk_tramite`` once."""
+    types = types.select("sk_tramite", F.col("id_tipo_tramite").alias("_corrected"))
+    known = cases.join(types, "sk_tramite", "left")
+    return known.withColumn("id_tipo_tramite", F.coalesce("_corrected", "id_tipo_tramite")).select(cases.columns)
 
 
 def case_uploads(spark: SparkSession, root: str) -> DataFrame:

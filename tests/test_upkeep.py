@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
-from queuelens.operators import dashboard, ml, quality, spellings
+from queuelens.operators import dashboard, merging, ml, quality, spellings
 from queuelens.plans import training, upkeep
 from queuelens.plans.dashboard import dashboard_from_csv
-from queuelens.plans.warehouse import published_version, read_published
+from queuelens.plans.warehouse import LoadError, published_version, read_published
 from queuelens.sources.tables import UPLOAD_CELLS, case_uploads, read_table
 
 
@@ -26,6 +27,33 @@ def test_a_second_merge_and_an_empty_one_add_nothing(spark, small_root, scratch)
     assert quality.check_foreign_keys(merged).count() == 0
 
 
+def test_a_merge_stores_only_its_own_rows(spark, small_root, scratch):
+    uploads = case_uploads(spark, small_root)
+    old = read_table(spark, small_root, "fact_tramites")
+    first, second = (r[0] for r in uploads.groupBy("upload_id").count().orderBy(F.desc("count")).limit(2).collect())
+    versions = []
+    for upload in (first, second):
+        base = versions[-1] if versions else small_root
+        facts = upkeep.merge_uploads(spark, uploads.where(F.col("upload_id") == upload), base, scratch)
+        versions.append(f"{scratch}/versions/{published_version(spark, scratch)}")
+        assert spark.read.parquet(f"{versions[-1]}/fact_tramites.parquet").count() == facts.where("is_new").count() > 0
+    sizes = [read_table(spark, root, "fact_tramites").count() for root in (small_root, *versions)]
+    assert sizes[0] == old.count() < sizes[1] < sizes[2]          # old versions stay readable
+    kept = read_table(spark, versions[-1], "fact_tramites").join(old.select("id_fact"), "id_fact", "left_semi")
+    assert kept.exceptAll(old.select(kept.columns)).isEmpty() and kept.count() == old.count()
+
+
+def test_a_merge_with_a_broken_key_is_refused(spark, small_root, scratch, monkeypatch):
+    upkeep.merge_uploads(spark, case_uploads(spark, small_root).limit(0), small_root, scratch)
+    before = published_version(spark, scratch)
+    add = merging.ADDITIONS["fact_tramites"]
+    for broken in ({"id_fact": F.lit(read_table(spark, small_root, "fact_tramites").first()["id_fact"])}, {"id_distrito": F.lit(-1)}):
+        monkeypatch.setitem(merging.ADDITIONS, "fact_tramites", lambda *args, change=broken: add(*args).withColumns(change))
+        with pytest.raises(LoadError):
+            upkeep.merge_uploads(spark, case_uploads(spark, small_root), small_root, scratch)
+    assert published_version(spark, scratch) == before
+
+
 def test_united_spellings_stay_united(spark, small_root, scratch):
     members = upkeep.unify_dimension_spellings(spark, small_root, scratch)
     assert members.where("id != merged_id").count() > 0
