@@ -87,15 +87,31 @@ def filtered_frame(wide: DataFrame, filters: Filters) -> DataFrame:
     return normalize_frame(wide.where(filters.predicate(raw=True)))
 
 
-def _kpi_aggregates() -> list[Column]:
-    total = F.count(F.lit(1))
-    high = F.count_if(F.lower(F.col("nivel_congestion")) == HIGH_LEVEL)
+class RowMeasures:
+    """How the numbers of a group of cases come from a frame with a row for each case."""
+
+    def cases(self, where: Column | None = None) -> Column:
+        return F.count(F.lit(1)) if where is None else F.count_if(where)
+
+    def total(self, column: str) -> Column:
+        return F.coalesce(F.sum(column), F.lit(0))
+
+    def mean(self, column: str) -> Column:
+        return F.avg(F.col(column).cast("double"))
+
+
+ROWS = RowMeasures()
+
+
+def _kpi_aggregates(measures: RowMeasures = ROWS) -> list[Column]:
+    total = measures.cases()
+    high = measures.cases(F.lower(F.col("nivel_congestion")) == HIGH_LEVEL)
     return [
         total.alias("total_tramites"),
-        F.coalesce(F.sum("personas_cola"), F.lit(0)).alias("personas_cola"),
-        F.avg(F.col("tiempo_espera_min").cast("double")).alias("tiempo_prom_espera"),
-        F.avg(F.col("promedio_atencion").cast("double")).alias("prom_atencion"),
-        F.avg(F.col("personas_por_ventanilla").cast("double")).alias("personas_por_ventanilla"),
+        measures.total("personas_cola").alias("personas_cola"),
+        measures.mean("tiempo_espera_min").alias("tiempo_prom_espera"),
+        measures.mean("promedio_atencion").alias("prom_atencion"),
+        measures.mean("personas_por_ventanilla").alias("personas_por_ventanilla"),
         F.try_divide(F.lit(100.0) * high, total).alias("nivel_congestion_pct"),
     ]
 
@@ -110,9 +126,9 @@ KPI_COLUMNS = [
 ]
 
 
-def dashboard_kpis(frame: DataFrame) -> DataFrame:
+def dashboard_kpis(frame: DataFrame, measures: RowMeasures = ROWS) -> DataFrame:
     """The six headline numbers, one row."""
-    return frame.agg(*_kpi_aggregates())
+    return frame.agg(*_kpi_aggregates(measures))
 
 
 def dashboard_kpis_by_filter(frame: DataFrame) -> DataFrame:
@@ -161,18 +177,18 @@ def kpi_cards(kpis: DataFrame) -> DataFrame:
     return kpis.select(F.inline(cards))
 
 
-def daily_trend(frame: DataFrame) -> DataFrame:
-    """Rows per date, ascending; days without rows are absent."""
-    return frame.groupBy("fecha").agg(F.count(F.lit(1)).alias("tramites")).orderBy("fecha")
+def daily_trend(frame: DataFrame, measures: RowMeasures = ROWS) -> DataFrame:
+    """Cases per date, ascending; days without cases are absent."""
+    return frame.groupBy("fecha").agg(measures.cases().alias("tramites")).orderBy("fecha")
 
 
-def category_share(frame: DataFrame, column: str = "tipo_tramite") -> DataFrame:
+def category_share(frame: DataFrame, column: str = "tipo_tramite", measures: RowMeasures = ROWS) -> DataFrame:
     """Count, percent of all rows and chart label per value of ``column``.
 
     The grand total is a window over the grouped result, whose size is the
     number of distinct values, not the number of rows.
     """
-    counts = frame.groupBy(column).agg(F.count(F.lit(1)).alias("tramites"))
+    counts = frame.groupBy(column).agg(measures.cases().alias("tramites"))
     pct = F.lit(100.0) * F.col("tramites") / F.sum("tramites").over(Window.partitionBy())
     shares = counts.withColumn("pct", pct)
     label = F.when(
@@ -210,14 +226,14 @@ def date_bounds(frame: DataFrame, run_date: dt.date | None = None) -> DataFrame:
     )
 
 
-def most_congested(frame: DataFrame, k: int = RANKING_SIZE) -> DataFrame:
+def most_congested(frame: DataFrame, k: int = RANKING_SIZE, measures: RowMeasures = ROWS) -> DataFrame:
     """The k districts with the largest total queue, then mean wait (unrounded).
 
     ``orderBy`` + ``limit`` plans as a per-partition top-k merged once.
     """
     per_district = frame.groupBy("distrito").agg(
-        F.coalesce(F.sum("personas_cola"), F.lit(0)).alias("total_personas_cola"),
-        F.avg(F.col("tiempo_espera_min").cast("double")).alias("promedio_espera"),
+        measures.total("personas_cola").alias("total_personas_cola"),
+        measures.mean("tiempo_espera_min").alias("promedio_espera"),
     )
     order = [F.desc("total_personas_cola"), F.desc_nulls_last("promedio_espera"), F.asc("distrito")]
     rank = F.row_number().over(Window.orderBy(*order))
@@ -239,25 +255,25 @@ def congestion_ranking(frame: DataFrame, k: int = RANKING_SIZE) -> DataFrame:
     )
 
 
-def top_districts(frame: DataFrame, k: int = RANKING_SIZE) -> DataFrame:
-    """The k districts with most rows, numbered smallest to largest."""
-    counts = frame.groupBy("distrito").agg(F.count(F.lit(1)).alias("tramites"))
+def top_districts(frame: DataFrame, k: int = RANKING_SIZE, measures: RowMeasures = ROWS) -> DataFrame:
+    """The k districts with most cases, numbered smallest to largest."""
+    counts = frame.groupBy("distrito").agg(measures.cases().alias("tramites"))
     top = counts.orderBy(F.desc("tramites"), F.asc("distrito")).limit(k)
     position = F.row_number().over(Window.orderBy(F.asc("tramites"), F.desc("distrito")))
     return top.select(position.alias("position"), "distrito", "tramites")
 
 
-def panel_values(frame: DataFrame) -> DataFrame:
+def panel_values(frame: DataFrame, measures: RowMeasures = ROWS) -> DataFrame:
     """The numbers behind the panels as one table: panel, item, metric, value.
 
     ``item`` is the date, case type or district that a number belongs to, '' for the headline KPIs.
     """
     panels = [
-        ("dashboard_kpis", dashboard_kpis(frame), F.lit(""), KPI_COLUMNS),
-        ("daily_trend", daily_trend(frame), F.col("fecha").cast("string"), ["tramites"]),
-        ("case_type_share", category_share(frame), F.col("tipo_tramite"), ["tramites", "pct"]),
-        ("congestion_ranking", most_congested(frame), F.col("distrito"), ["rank", "total_personas_cola", "promedio_espera"]),
-        ("top_districts_by_cases", top_districts(frame), F.col("distrito"), ["position", "tramites"]),
+        ("dashboard_kpis", dashboard_kpis(frame, measures), F.lit(""), KPI_COLUMNS),
+        ("daily_trend", daily_trend(frame, measures), F.col("fecha").cast("string"), ["tramites"]),
+        ("case_type_share", category_share(frame, measures=measures), F.col("tipo_tramite"), ["tramites", "pct"]),
+        ("congestion_ranking", most_congested(frame, measures=measures), F.col("distrito"), ["rank", "total_personas_cola", "promedio_espera"]),
+        ("top_districts_by_cases", top_districts(frame, measures=measures), F.col("distrito"), ["position", "tramites"]),
     ]
     parts = []
     for name, table, item, metrics in panels:

@@ -76,7 +76,7 @@ def _late_types(old: Warehouse, batch: DataFrame, tables: dict[str, DataFrame])
     known = _typed_cases(old.dim_tramite, old.dim_tipo_tramite)
     untyped = known.where(F.col("tipo_tramite").isNull()).select("id_tramite")
     rows = old.dim_tramite.join(untyped, "id_tramite", "left_semi").join(old.dim_tipo_tramite, "id_tipo_tramite", "left_anti")
-    return rows.select("id_tramite", "sk_tramite").join(_types_by_case(batch, tables), "id_tramite").drop("id_tramite")
+    return rows.select("id_tramite", "sk_tramite").distinct().join(_types_by_case(batch, tables), "id_tramite").drop("id_tramite")
 
 
 def _new_cases(old: Warehouse, batch: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:

@@ -10,7 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from queuelens.operators import merging, quality, spellings
+from queuelens.operators.dashboard import Filters, apply_filters, panel_values
 from queuelens.operators.staging import STAGING_COLUMNS, read_staged, stage_rows
+from queuelens.operators.summary import SUMMARY, add_up, summarize
+from queuelens.operators.warehouse import denormalize
 from queuelens.plans.uploads import write_staging
 from queuelens.plans.warehouse import CONFLICT_REASON, LoadError, load_snowflake, new_version, publish, published_version
 from queuelens.session import work_path
@@ -27,6 +30,7 @@ from queuelens.sources.tables import (
 
 #: The ids of the uploads that a warehouse holds already.
 MERGED_UPLOADS = "merged_uploads"
+DAILY_SUMMARY = "daily_summary"
 
 
 def reload_idempotence(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
@@ -66,6 +70,11 @@ def unify_dimension_spellings(spark: SparkSession, root: str, target: str | None
     return members
 
 
+def _parts(spark: SparkSession, base: str) -> dict[str, list[str]]:
+    """The folders of all tables of a warehouse that a merge extends."""
+    return {name: table_parts(spark, base, name) for name in [*merging.ADDITIONS, MERGED_UPLOADS, DAILY_SUMMARY]}
+
+
 def merge_uploads(spark: SparkSession, uploads: DataFrame, base: str, target: str) -> DataFrame:
     """Add uploads to the warehouse in folder ``base`` and publish the result under ``target``.
 
@@ -75,12 +84,13 @@ def merge_uploads(spark: SparkSession, uploads: DataFrame, base: str, target: st
     merged before are left out, so a rerun adds nothing.  Returns the facts, new ones marked.
 
     The new version stores its own rows only and lists the folders of the old ones, which must stay.
+    If the old warehouse has a daily summary, the new one has it too, brought up to date.
     A merge whose new rows break a key is refused with a ``LoadError``, and the published version stays.
     """
     version = new_version()
     vdir = f"{target}/versions/{version}"
     old = read_warehouse(spark, base)
-    parts = {name: table_parts(spark, base, name) for name in [*merging.ADDITIONS, MERGED_UPLOADS]}
+    parts = _parts(spark, base)
     ids = uploads.select("upload_id").distinct()
     if parts[MERGED_UPLOADS]:
         merged = spark.read.parquet(*parts[MERGED_UPLOADS])
@@ -109,6 +119,12 @@ def merge_uploads(spark: SparkSession, uploads: DataFrame, base: str, target: st
                 tables["dim_tramite"] = with_case_types(tables["dim_tramite"], new[name])
     if examples := quality.check_additions(new, old).limit(5).collect():
         raise LoadError(f"the new rows break keys, version {version} not published; among them {examples}")
+    if parts[DAILY_SUMMARY]:
+        # What the merge changes in the summary: its own rows, and old ones whose case had no type before.
+        typed_late = old.fact_tramites.join(new[CASE_TYPES], "sk_tramite", "left_semi")
+        changed = tables | {"fact_tramites": new["fact_tramites"].unionByName(typed_late.select(new["fact_tramites"].columns))}
+        summarize(denormalize(*[changed[name] for name in WIDE_TABLES])).write.parquet(f"{vdir}/{DAILY_SUMMARY}.parquet")
+        parts[DAILY_SUMMARY].append(f"{vdir}/{DAILY_SUMMARY}.parquet")
     parts[MERGED_UPLOADS].append(f"{vdir}/{MERGED_UPLOADS}.parquet")
     write_parts(spark, vdir, parts)
     publish(spark, target, version)
@@ -121,3 +137,33 @@ def merge_uploads_into_warehouse(spark: SparkSession, root: str, target: str | N
     version = published_version(spark, target)
     base = f"{target}/versions/{version}" if version else root
     return merge_uploads(spark, case_uploads(spark, root), base, target)
+
+
+def start_summary(spark: SparkSession, base: str, target: str) -> str:
+    """Publish the warehouse in folder ``base`` with a daily summary; returns the folder of that version."""
+    version = new_version()
+    vdir = f"{target}/versions/{version}"
+    wide = denormalize(*[read_table(spark, base, name) for name in WIDE_TABLES])
+    summarize(wide).write.parquet(f"{vdir}/{DAILY_SUMMARY}.parquet")
+    write_parts(spark, vdir, _parts(spark, base) | {DAILY_SUMMARY: [f"{vdir}/{DAILY_SUMMARY}.parquet"]})
+    publish(spark, target, version)
+    return vdir
+
+
+def refresh_dashboard_summary(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Merge all uploaded cases into the warehouse and return its daily summary, kept up by the merge.
+
+    The warehouse is the one published under ``target``, else the one in ``root``, which gets its summary first.
+    """
+    target = target or work_path(spark, "summarized-warehouse")
+    version = published_version(spark, target)
+    base = f"{target}/versions/{version}" if version else root
+    if not table_parts(spark, base, DAILY_SUMMARY):
+        base = start_summary(spark, base, target)
+    merge_uploads(spark, case_uploads(spark, root), base, target)
+    return add_up(read_table(spark, f"{target}/versions/{published_version(spark, target)}", DAILY_SUMMARY))
+
+
+def dashboard_from_summary(spark: SparkSession, root: str, filters: Filters = Filters()) -> DataFrame:
+    """The dashboard's numbers for one filter set, from the daily summary of a version folder alone."""
+    return panel_values(apply_filters(add_up(read_table(spark, root, DAILY_SUMMARY)), filters), SUMMARY)

@@ -50,3 +50,15 @@ LEFT JOIN cases c ON c.id_tramite = t.id_tramite
 LEFT JOIN dim_geografia g ON f.id_distrito = g.id_distrito
 LEFT JOIN dim_estado e ON f.id_estado = e.id_estado
 """
+
+REFRESH_DASHBOARD_SUMMARY_SQL = f"""
+SELECT fecha, distrito, tipo_tramite, estado, coalesce(nivel_congestion, 'Sin dato') AS nivel_congestion, count(*) AS tramites,
+       coalesce(sum(personas_cola), 0) AS sum_personas_cola, count(personas_cola) AS n_personas_cola,
+       coalesce(sum(tiempo_espera_min), 0) AS sum_tiempo_espera_min, count(tiempo_espera_min) AS n_tiempo_espera_min,
+       coalesce(sum(promedio_atencion), 0) AS sum_promedio_atencion, count(promedio_atencion) AS n_promedio_atencion,
+       coalesce(sum(personas_por_ventanilla), 0) AS sum_personas_por_ventanilla,
+       count(personas_por_ventanilla) AS n_personas_por_ventanilla
+FROM ({MERGE_UPLOADS_SQL}) merged
+WHERE fecha IS NOT NULL AND distrito IS NOT NULL AND tipo_tramite IS NOT NULL AND estado IS NOT NULL
+GROUP BY ALL
+"""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from queuelens.operators import dashboard, merging, ml, quality, spellings
 from queuelens.plans import training, upkeep
+from queuelens.plans.common import wide_frame
 from queuelens.plans.dashboard import dashboard_from_csv
 from queuelens.plans.warehouse import LoadError, published_version, read_published
 from queuelens.sources.tables import UPLOAD_CELLS, case_uploads, read_table
@@ -43,6 +44,20 @@ def test_a_merge_stores_only_its_own_rows(spark, small_root, scratch):
     assert kept.exceptAll(old.select(kept.columns)).isEmpty() and kept.count() == old.count()
 
 
+def test_the_summary_answers_the_dashboard(spark, small_root, scratch):
+    first = upkeep.refresh_dashboard_summary(spark, small_root, scratch)
+    root = f"{scratch}/versions/{published_version(spark, scratch)}"
+    frame = dashboard.normalize_frame(wide_frame(spark, root))
+    district = frame.groupBy("distrito").count().orderBy(F.desc("count")).first()[0]
+    for filters in (dashboard.Filters(), dashboard.Filters("2022-01-01", "2023-06-30", district), dashboard.Filters(district="nowhere")):
+        scanned = dashboard.panel_values(dashboard.apply_filters(frame, filters)).collect()
+        summed = upkeep.dashboard_from_summary(spark, root, filters).collect()
+        assert len(scanned) >= 6
+        assert {tuple(r)[:3]: r["value"] for r in summed} == pytest.approx({tuple(r)[:3]: r["value"] for r in scanned})
+    again = upkeep.refresh_dashboard_summary(spark, small_root, scratch)
+    assert again.exceptAll(first).isEmpty() and again.count() == first.count()
+
+
 def test_a_merge_with_a_broken_key_is_refused(spark, small_root, scratch, monkeypatch):
     upkeep.merge_uploads(spark, case_uploads(spark, small_root).limit(0), small_root, scratch)
     before = published_version(spark, scratch)
