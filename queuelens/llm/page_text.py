@@ -7,11 +7,13 @@ optional, or repeated if it repeats what stands before it.  A slot remembers its
 has another.
 
 What is read are the text slots inside the article, where a page marks one, and otherwise all slots but
-menus, notices, comments and the like, and those that say the same on every page, as the wrapper tells.
+menus, notices, comments and the like.  A class name is often only a hint (``related-work``, ``has-sidebar``), and then the
+wrapper decides: a slot that says the same on every page of a host belongs to the template.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html
 import json
 import re
@@ -25,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from queuelens.llm.url_filter import url_host
+from queuelens.session import materialize
 
 #: Markup, in the order in which it is recognised: comments, declarations, raw-text elements, tags.
 _MARKUP = re.compile(
@@ -58,26 +61,53 @@ BOILERPLATE_WORDS = set(
 #: Elements that hold the main text where a page has them.
 MAIN_ELEMENTS = {"article", "main"}
 MAIN_WORDS = set("article articlebody main".split())
+#: Words that say nothing against a boilerplate word in the same name, as in ``site-footer`` or ``ad-slot``.
+LAYOUT_WORDS = MAIN_WORDS | set(
+    "area bar block bottom box container content global inner item items left link links list page post posts primary right row "
+    "secondary section site slot top unit wrap wrapper".split()
+)
 
-#: Pages of different content that must agree on a slot's text before it counts as part of the template.
-CONSTANT_PAGES = 5
-#: Characters of a path after which deeper elements no longer lengthen it.
+#: Pages of different content that a host needs before its wrapper can tell a template from what it holds.
+DIFFERENT_PAGES = 2
+#: A longer element path is shortened to a digest, and grows on from there.
 PATH_CHARACTERS = 200
 
-_DROPPED, _PLAIN, _MAIN = 0, 1, 2
+#: What an element makes of its text: boilerplate by its nature, or by its class name only; part of the page; the main
+#: part; in the main part, but with a name that hints at boilerplate; a main part within boilerplate.
+_DROPPED, _NAMED, _PLAIN, _MAIN, _HINTED, _HELD = range(6)
+_MARKS = {_DROPPED: "-", _NAMED: "-", _MAIN: "+"}
 
 
-def _words(attributes: str) -> set[str]:
+def _names(attributes: str) -> list[set[str]]:
+    """The words of each class name, id and role."""
     found = " ".join(a or b or c for a, b, c in _NAMES.findall(attributes))
-    return set(re.findall("[a-z]+", re.sub("([a-z])([A-Z])", r"\1 \2", found).lower()))
+    return [set(re.findall("[a-z]+", re.sub("([a-z])([A-Z])", r"\1 \2", name).lower())) for name in found.split()]
 
 
 def _kind(tag: str, attributes: str) -> int:
-    """Whether an element is boilerplate, part of the page, or the main part."""
-    words = _words(attributes) if attributes else set()
-    if tag in BOILERPLATE_ELEMENTS or words & BOILERPLATE_WORDS or (attributes and _HIDDEN.search(attributes)):
+    """What an element is by itself; ``_HINTED`` if a name holds a boilerplate word among others."""
+    if tag in ("html", "body"):
+        return _PLAIN
+    if tag in BOILERPLATE_ELEMENTS or (attributes and _HIDDEN.search(attributes)):
+        return _DROPPED
+    names = _names(attributes) if attributes else []
+    suspect = [words for words in names if words & BOILERPLATE_WORDS]
+    if any(words <= BOILERPLATE_WORDS | LAYOUT_WORDS for words in suspect):
+        return _NAMED
+    if tag in MAIN_ELEMENTS or any(words & MAIN_WORDS for words in names):
+        return _MAIN
+    return _HINTED if suspect else _PLAIN
+
+
+def _inside(around: int, own: int) -> int:
+    """What an element makes of its text, given what the one around it does."""
+    if around == _DROPPED or own == _DROPPED:
         return _DROPPED
-    return _MAIN if tag in MAIN_ELEMENTS or words & MAIN_WORDS else _PLAIN
+    if own == _NAMED:
+        return _NAMED if around in (_PLAIN, _NAMED) else _DROPPED
+    if own == _MAIN:
+        return {_PLAIN: _MAIN, _NAMED: _HELD}.get(around, around)
+    return _HINTED if own == _HINTED and around == _MAIN else around
 
 
 def read_blocks(page: str) -> Iterator[tuple[str, int, str]]:
@@ -104,7 +134,7 @@ def read_blocks(page: str) -> Iterator[tuple[str, int, str]]:
                 parts.append(" ")
             continue
         tag = tag.lower()
-        if tag in INLINE and not (attributes and not closing and _kind(tag, attributes) == _DROPPED):
+        if tag in INLINE and not (attributes and not closing and _kind(tag, attributes) in (_DROPPED, _NAMED)):
             if not closing or not any(tag == t for t, _, _ in stack[-1:]):
                 continue
         if parts:
@@ -122,10 +152,13 @@ def read_blocks(page: str) -> Iterator[tuple[str, int, str]]:
         if tag == "p" and stack and stack[-1][0] == "p":
             _, path, kind = stack.pop()
         stack.append((tag, path, kind))
-        own = _PLAIN if tag == "header" and kind == _MAIN else _kind(tag, attributes)
-        kind = own if own == _DROPPED or kind == _PLAIN else kind
-        if len(path) < PATH_CHARACTERS:
-            path = f"{path}/{tag}{['-', '', '+'][own]}"
+        own = _PLAIN if tag == "header" and kind in (_MAIN, _HINTED, _HELD) else _kind(tag, attributes)
+        kind = _inside(kind, own)
+        if len(path) > PATH_CHARACTERS:
+            path = f"#{hashlib.md5(path.encode()).hexdigest()}"
+        # Elements with a telling name have a slot of their own, apart from others of their kind.
+        name = f".{'-'.join(sorted(set().union(*_names(attributes))))}" if own == _HINTED else _MARKS.get(own, "")
+        path = f"{path}/{tag}{name}"
     if at < len(page):
         parts.append(page[at:])
     if parts and (text := block()):
@@ -179,16 +212,16 @@ _WRAPPERS = "host string, contents array<long>, wrapper string"
 
 def page_content(page: str) -> int:
     """A checksum of what a page says outside its boilerplate, equal for copies."""
-    return zlib.crc32("\n".join(text for _, kind, text in read_blocks(page) if kind != _DROPPED).encode("utf-8", "replace"))
+    return zlib.crc32("\n".join(text for _, kind, text in read_blocks(page) if kind not in (_DROPPED, _NAMED)).encode("utf-8", "replace"))
 
 
 def _some(contents: set[int]) -> set[int]:
     """As many different contents as it takes to tell a template, so that a host's set stays small."""
-    return set(sorted(contents)[:CONSTANT_PAGES])
+    return set(sorted(contents)[:DIFFERENT_PAGES])
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """``host, contents, wrapper`` for each host of ``url, html``: checksums of up to ``CONSTANT_PAGES`` different
+    """``host, contents, wrapper`` for each host of ``url, html``: checksums of up to ``DIFFERENT_PAGES`` different
     page contents, and its wrapper as JSON.
 
     Each partition aligns its own pages of a host, so a host with very many pages sends one
@@ -202,7 +235,7 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
                 host, text = site.as_py(), page.as_py() or ""
                 template = page_template(text)
                 contents, wrapper = known.get(host, (set(), template))
-                if len(contents) < CONSTANT_PAGES:
+                if len(contents) < DIFFERENT_PAGES:
                     contents.add(page_content(text))
                 known[host] = contents, align(wrapper, template)
         yield _wrapper_rows(known)
@@ -228,10 +261,9 @@ def _wrapper_rows(known: dict[str, tuple[set[int], list]]) -> pa.RecordBatch:
 def constant_slots(contents: int, wrapper: list[list]) -> set[tuple[str, int]]:
     """The slots of a wrapper, as path and text checksum, that belong to the template.
 
-    They have the same text on all pages, where these have at least ``CONSTANT_PAGES`` different contents; copies of
-    one page don't tell its text from the template.  Such text is only dropped outside marked main text.
+    They have the same text on all pages, and these differ; copies of one page don't tell its text from the template.
     """
-    if contents < CONSTANT_PAGES:
+    if contents < DIFFERENT_PAGES:
         return set()
     return {(path, text) for path, marks, text in wrapper if text is not None and not marks}
 
@@ -239,16 +271,19 @@ def constant_slots(contents: int, wrapper: list[list]) -> set[tuple[str, int]]:
 def main_text(page: str, constant: set[tuple[str, int]]) -> str:
     """The main text of a page: its blocks in order, joined by a space.
 
-    Where the page marks its main text, however deep, only that is read; elsewhere all but boilerplate and constant slots.
+    Where the page marks its main text, however deep, that is read, without constant slots whose names hint at
+    boilerplate; elsewhere all but boilerplate and constant slots, or these too if there is nothing else.
     """
     blocks = list(read_blocks(page))
-    if any(kind == _MAIN for _, kind, _ in blocks):
-        return " ".join(text for _, kind, text in blocks if kind == _MAIN)
-    return " ".join(
+    kinds = {kind for _, kind, _ in blocks}
+    read = {_MAIN, _HINTED} if kinds & {_MAIN, _HINTED} else {_HELD} if _HELD in kinds else {_PLAIN}
+    found = [(path, kind, text) for path, kind, text in blocks if kind in read]
+    own = [
         text
-        for path, kind, text in blocks
-        if kind != _DROPPED and not (constant and (path, zlib.crc32(text.encode("utf-8", "replace"))) in constant)
-    )
+        for path, kind, text in found
+        if not (constant and kind in (_HINTED, _PLAIN) and (path, zlib.crc32(text.encode("utf-8", "replace"))) in constant)
+    ]
+    return " ".join(own or (text for _, _, text in found))
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id") -> DataFrame:
@@ -258,7 +293,8 @@ def extract_text(pages: DataFrame, id_col: str = "page_id") -> DataFrame:
     one space.  A null or empty page has an empty text.  Pages without a host are taken for one host.
     Repeated pages are read alike, and an empty table gives no rows.
     """
-    wrappers = infer_wrappers(pages)
+    # Written first, so that their size is known and small ones are sent to the pages rather than the pages to them.
+    wrappers = materialize(infer_wrappers(pages), "wrappers")
     rows = pages.select(F.col(id_col), "url", "html", url_host("url").alias("host"))
     joined = rows.join(wrappers, "host").drop("host")
 

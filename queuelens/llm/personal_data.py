@@ -10,8 +10,10 @@ reliable each labeler is, and its posterior trains a classifier on what a candid
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -94,7 +96,8 @@ def exact_spans(text: str) -> Iterator[tuple[int, int, int]]:
     if not _DIGIT.search(text):
         return
     for match in _IP.finditer(text):
-        if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in match[0].split(".")):
+        parts = [part.lstrip("0") for part in match[0].split(".")]
+        if all(len(part) <= 3 and int(part or 0) <= 255 for part in parts):
             yield 1, *match.span()
     for match in _CARD.finditer(text):
         digits = match[0].replace(" ", "").replace("-", "")
@@ -121,6 +124,14 @@ def loose_spans(text: str) -> Iterator[tuple[int, int, int]]:
         yield first + 2, *match.span(match.lastindex)
 
 
+def apart_from(spans: list[tuple[int, int, int]], others: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
+    """The spans that overlap none of the others, found by position."""
+    others = sorted((start, end) for _, start, end in others)
+    starts = [start for start, _ in others]
+    reach = list(accumulate((end for _, end in others), max))
+    return [s for s in spans if not (before := bisect_left(starts, s[2])) or reach[before - 1] <= s[1]]
+
+
 def votes(text: str, rank: int, start: int, end: int) -> str:
     """A character for each labeler: ``+`` personal, ``-`` not personal, ``0`` no opinion."""
     value = text[start:end]
@@ -141,10 +152,10 @@ def votes(text: str, rank: int, start: int, end: int) -> str:
 
 
 def look(text: str, rank: int, start: int, end: int) -> str:
-    """What the classifier sees of a span: its kind, its pattern of digits and separators, its length."""
+    """What the classifier sees of a span: its kind, whether it has letters and digits, its separators, its length."""
     value = text[start:end]
-    shape = re.sub("[0-9]+", "9", re.sub(r"[^\W\d_]+", "a", value))[:8]
-    return f"{rank} {shape} {min(len(value) // 4, 8)}"
+    shape = re.sub("[0-9]+", "9", re.sub(r"[^\W\d_]+", "a", value))
+    return f"{rank} {''.join(sorted(set(shape)))} {min(len(value) // 4, 8)}"
 
 
 def reliabilities(patterns: list[str], counts: np.ndarray, sweeps: int = 100) -> tuple[np.ndarray, np.ndarray]:
@@ -226,7 +237,7 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         for text in texts:
             value = text.as_py() or ""
             exact = sorted(exact_spans(value))
-            loose = [s for s in sorted(loose_spans(value)) if not any(s[1] < e[2] and e[1] < s[2] for e in exact)]
+            loose = apart_from(sorted(loose_spans(value)), exact)
             found.append(
                 [
                     {"rank": s[0], "start": s[1], "end": s[2], "votes": votes(value, *s), "look": look(value, *s)}

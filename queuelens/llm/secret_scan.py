@@ -8,6 +8,8 @@ sixty-four, and known harmless strings are let through.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,19 +40,52 @@ CLASS_BITS = [
     ("^[A-Za-z0-9]+$", 3.6),
     ("", 3.65),
 ]
-#: Harmless strings: placeholders, counted-up digits, repeated characters, checksums that name their method, and words
+#: Harmless strings: placeholders, counted-up digits, repeated characters, checksums that name their method, UUIDs, and words
 #: and numbers in a row, as in paths and identifiers, where no digits stand inside a word and capitals only begin one.
 ALLOWED = [
     r"(?i)example|sample|dummy|placeholder|changeme|your[_-]",
     r"0123456789|(?i)abcdefgh",
     r"(.)\1{7}",
     r"(?i)^sha(1|256|384|512)-",
+    r"(?i)^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$",
     r"^(?!.*([A-Za-z][0-9]+[a-z]|[A-Z][0-9]+[A-Z]|[A-Z]{2}[a-z]))",
 ]
 
+#: Spans handled at once.  Arrays can only be copied, not appended to, so long ones are built from pieces of this size.
+PIECE = 128
+
 _SPANS = "array<struct<start:int,rank:int,end:int,kind:string,value:string>>"
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _pieces(values: Column) -> Column:
+    """An array cut into arrays of up to ``PIECE`` elements; an empty one gives one empty piece."""
+
+    def cut(array: Column) -> Column:
+        last = F.greatest(F.ceil(F.size(array) / PIECE), F.lit(1)).cast("int")
+        return F.transform(F.sequence(F.lit(1), last), lambda i: F.slice(array, (i - 1) * PIECE + 1, F.lit(PIECE)))
+
+    return _let(values, cut)
+
+
+def _apart_from(spans: Column, others: Column) -> Column:
+    """The spans that overlap none of the others; each piece is compared with those in its stretch of text only."""
+
+    def overlap(a: Column, b: Column) -> Column:
+        return (a["start"] < b["end"]) & (b["start"] < a["end"])
+
+    def keep(piece: Column) -> Column:
+        first, last = F.get(piece, F.lit(0)), F.get(piece, F.size(piece) - 1)
+        near = F.filter(others, lambda other: (other["start"] < last["end"]) & (first["start"] < other["end"]))
+        return _let(near, lambda known: F.filter(piece, lambda span: ~F.exists(known, lambda other: overlap(span, other))))
+
+    return F.flatten(F.transform(_pieces(spans), keep))
+
+
 def _spans(text: Column, kind: str, rank: int, pattern: str, group: int, least: int) -> Column:
     """Spans of the leftmost, non-overlapping matches of a pattern whose group is long enough.
 
@@ -73,8 +108,14 @@ def _spans(text: Column, kind: str, rank: int, pattern: str, group: int, least:
             end.alias("at"), F.when(long_enough, F.concat(state["spans"], F.array(span))).otherwise(state["spans"]).alias("spans")
         )
 
+    def add_piece(state: Column, piece: Column) -> Column:
+        begin = F.struct(state["at"].alias("at"), F.array().cast(_SPANS).alias("spans"))
+        return F.aggregate(
+            piece, begin, step, lambda new: F.struct(new["at"].alias("at"), F.concat(state["spans"], new["spans"]).alias("spans"))
+        )
+
     parts = F.arrays_zip(F.slice(between, 1, F.size(found)).alias("between"), found.alias("found"), judged.alias("judged"))
-    spans = F.aggregate(parts, start, step, lambda state: state["spans"])
+    spans = F.aggregate(_pieces(parts), start, add_piece, lambda state: state["spans"])
     return F.when(F.regexp_like(text, F.lit(pattern)), spans).otherwise(F.array().cast(_SPANS))
 
 
@@ -132,9 +173,6 @@ def find_secrets(
     formats = F.array_sort(F.concat(*(F.col(kind) for kind, *_ in FORMATS)))
     found = found.select(id_col, formats.alias("formats"), ENTROPY)
 
-    def is_new(span: Column) -> Column:
-        return ~F.exists("formats", lambda known: (known["start"] < span["end"]) & (span["start"] < known["end"]))
-
     patterns = ALLOWED if allowed is None else allowed
-    random = F.filter(ENTROPY, lambda span: is_new(span) & _is_random(span["value"], patterns))
+    random = F.filter(_apart_from(F.col(ENTROPY), F.col("formats")), lambda span: _is_random(span["value"], patterns))
     return found.select(id_col, "formats", random.alias("random"))
