@@ -147,7 +147,7 @@ def profile_columns(uploads: DataFrame, columns: list[str] | None = None) -> Dat
 
     The cells are stacked into (column, value) pairs and the distinct count
     is a group-by over them, reduced map-side, so no single task holds a
-    whole column.
+    whole column.  A table without rows gives a row of zeros per column.
     """
     columns = columns or UPLOAD_CELLS
     stacked = uploads.select(
@@ -159,7 +159,8 @@ def profile_columns(uploads: DataFrame, columns: list[str] | None = None) -> Dat
         F.count_if(F.col("cell").isNull()).alias("nulls"),
         F.count_if(F.col("cell").isNotNull() & F.col("value").isNull()).alias("blanks"),
     )
-    return per_value.groupBy("column_name").agg(
+    none = uploads.sparkSession.createDataFrame([(c, None, 0, 0, 0) for c in columns], per_value.schema)
+    return per_value.unionByName(none).groupBy("column_name").agg(
         F.sum("n").alias("rows"),
         F.sum("nulls").alias("nulls"),
         F.sum("blanks").alias("blanks"),

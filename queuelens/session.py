@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
@@ -69,6 +70,28 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(found)
 
 
+def create_marker(spark: SparkSession, path: str) -> bool:
+    """Create an empty file; False if it exists already, so of several callers only one succeeds."""
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(path)
+    files = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files.mkdirs(marker.getParent())
+    try:
+        files.create(marker, False).close()
+    except Py4JJavaError:
+        if files.exists(marker):
+            return False
+        raise
+    return True
+
+
+def file_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names in a folder, sorted; none if there is no such folder."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(f.getPath().getName() for f in files.listStatus(path)) if files.exists(path) else []
+
+
 def spread_over_cores(df: DataFrame) -> DataFrame:
     """Round-robin ``df`` over the cores when it has fewer partitions than cores.
 

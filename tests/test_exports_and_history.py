@@ -5,12 +5,15 @@ from __future__ import annotations
 import datetime as dt
 import glob
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import functions as F
 
-from queuelens.operators import semantic
+from queuelens.operators import quality, semantic
 from queuelens.plans import uploads, warehouse
-from queuelens.sources.sinks import append_kpi_history, write_csv
+from queuelens.sources.sinks import append_kpi_history, overwrite_table, read_current, write_csv
+from queuelens.sources.tables import UPLOAD_CELLS
 
 
 def _lines(folder: str) -> list[str]:
@@ -52,6 +55,30 @@ def test_history_is_created_then_appended(spark, scratch):
     assert sorted(r["kpikey"] for r in spark.read.parquet(path).collect()) == [1, 2, 3, 4, 5, 6]
 
 
+def test_appends_at_once_get_different_keys(spark, scratch):
+    path = os.path.join(scratch, "history")
+    kpis = spark.createDataFrame([(70.5, 25.255, 31.125)], "asistencia double, cancelacion double, tiempo_promedio double")
+    with ThreadPoolExecutor(4) as workers:
+        list(workers.map(lambda day: append_kpi_history(spark, kpis, path, dt.datetime(2025, 1, day)), range(1, 5)))
+    assert sorted(r["kpikey"] for r in spark.read.parquet(path).collect()) == list(range(1, 13))
+
+
+def test_a_failed_replacement_leaves_the_old_rows(spark, scratch):
+    path = os.path.join(scratch, "table")
+    spark.range(5).write.parquet(path)
+    assert overwrite_table(read_current(spark, path).where("id > 2"), path).count() == 2
+    reading = read_current(spark, path)
+    with pytest.raises(Exception, match="broken"):
+        overwrite_table(spark.range(9).select(F.raise_error(F.lit("broken")).cast("long").alias("id")), path)
+    assert read_current(spark, path).count() == 2
+    assert overwrite_table(spark.range(9), path).count() == 9 and reading.count() == 2
+
+
+def test_a_profile_of_no_rows_has_every_column(spark):
+    empty = spark.createDataFrame([], ", ".join(f"{c} string" for c in UPLOAD_CELLS))
+    assert {tuple(r) for r in quality.profile_columns(empty).collect()} == {(c, 0, 0, 0, 0) for c in UPLOAD_CELLS}
+
+
 def test_empty_fact_is_an_error(spark):
     empty = spark.createDataFrame([], "nivel_congestion string, tiempo_espera_min int")
     with pytest.raises(Exception, match="empty"):
