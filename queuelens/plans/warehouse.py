@@ -132,16 +132,15 @@ def load_snowflake(
     if not allow_empty and batch.isEmpty():
         raise LoadError("the staging batch is empty; pass allow_empty=True to publish empty tables")
 
-    dims = warehouse.build_dimensions(batch)
-    tables = {
-        "dim_tipo_tramite": dims.dim_tipo_tramite,
-        "dim_tramite": dims.dim_tramite.select("sk_tramite", "id_tramite", "id_tipo_tramite"),
-        "dim_geografia": dims.dim_geografia,
-        "dim_estado": dims.dim_estado,
-        "dim_tiempo": dims.dim_tiempo,
-    }
-    for name, df in tables.items():
-        df.write.mode("overwrite").parquet(f"{vdir}/{name}.parquet")
+    def write(name: str, table: DataFrame) -> DataFrame:
+        table.write.mode("overwrite").parquet(f"{vdir}/{name}.parquet")
+        return spark.read.parquet(f"{vdir}/{name}.parquet")
+
+    for spec in (warehouse.DISTRICT_DIMENSION, warehouse.STATUS_DIMENSION):
+        write(spec.table, warehouse.build_dimension(batch, spec))
+    types = write("dim_tipo_tramite", warehouse.build_dimension(batch, warehouse.TYPE_DIMENSION))
+    write("dim_tramite", warehouse.build_case_dimension(batch, types).select("sk_tramite", "id_tramite", "id_tipo_tramite"))
+    write("dim_tiempo", warehouse.build_date_dimension(batch))
     written = read_warehouse_dims(spark, vdir)
     fact = warehouse.build_fact(batch, written)
     # Files cover date ranges (ids break ties inside a busy day), so the

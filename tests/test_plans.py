@@ -8,6 +8,8 @@ import io
 
 import pytest
 
+from queuelens.operators import warehouse as fact_operators
+from queuelens.operators.keys import dense_row_numbers
 from queuelens.plans import analytics, dashboard, semantic, uploads, warehouse
 
 
@@ -50,3 +52,11 @@ def test_kpis_read_only_their_columns(spark, small_root):
 
 def test_rankings_use_top_k(spark, small_root):
     assert "TakeOrderedAndProject" in plan_of(dashboard.congestion_ranking(spark, small_root))
+
+
+def test_facts_are_joined_once(spark, small_root, monkeypatch):
+    numbered = []
+    monkeypatch.setattr(fact_operators, "dense_row_numbers", lambda df, order, key: numbered.append((key, df)) or dense_row_numbers(df, order, key))
+    warehouse.build_fact_table(spark, small_root)
+    (rows,) = (df for key, df in numbered if key == "id_fact")
+    assert "Join" not in plan_of(rows)          # the numbering reads its input twice, so the joins are stored before
