@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from queuelens.operators.keys import category_keys, dense_row_numbers
+from queuelens.operators.staging import ROW_ID
 from queuelens.operators.warehouse import (
     DISTRICT_DIMENSION,
     FACT_COLUMNS,
@@ -87,7 +88,7 @@ def _new_cases(old: Warehouse, batch: DataFrame, tables: dict[str, DataFrame]) -
 
 
 def _new_facts(old: Warehouse, batch: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
-    """The batch's rows with a typed case, district, status and date."""
+    """The batch's rows with a typed case, district, status and date, each with the uploaded line that it was."""
     cases = _typed_cases(tables["dim_tramite"], tables["dim_tipo_tramite"]).where(F.col("tipo_tramite").isNotNull())
     rows = (
         batch.where(F.col("fecha").isNotNull())
@@ -95,7 +96,8 @@ def _new_facts(old: Warehouse, batch: DataFrame, tables: dict[str, DataFrame]) -
         .join(_key_of_name(tables["dim_geografia"], DISTRICT_DIMENSION), "distrito")
         .join(_key_of_name(tables["dim_estado"], STATUS_DIMENSION), "estado")
     )
-    new = dense_row_numbers(materialize(rows.select(*FACT_COLUMNS[1:]), "new-facts"), FACT_COLUMNS[1:], "id_fact")
+    columns = [*FACT_COLUMNS[1:], *ROW_ID]
+    new = dense_row_numbers(materialize(rows.select(*columns), "new-facts"), columns, "id_fact")
     return new.withColumn("id_fact", F.col("id_fact") + last_key(old.fact_tramites, "id_fact"))
 
 
@@ -122,3 +124,12 @@ def facts_with_names(tables: dict[str, DataFrame], last_old: int) -> DataFrame:
     )
     names = ["id_tramite", "distrito", "tipo_tramite", "fecha", "estado"]
     return joined.select((F.col("id_fact") > last_old).alias("is_new"), *names, *MEASURES, "nivel_congestion")
+
+
+def cases_to_forget(wh: Warehouse, typed_by_merges: DataFrame, rest: DataFrame) -> DataFrame:
+    """``id_tramite, sk_tramite`` of the cases whose type none of the remaining lines gives.
+
+    ``typed_by_merges`` has the keys of the cases whose type came from uploads, and ``rest`` the lines that stay.
+    """
+    typed = wh.dim_tramite.join(typed_by_merges, "sk_tramite", "left_semi").join(wh.dim_tipo_tramite, "id_tipo_tramite")
+    return typed.join(rest, ["id_tramite", "tipo_tramite"], "left_anti").select("id_tramite", "sk_tramite")

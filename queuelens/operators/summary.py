@@ -48,6 +48,12 @@ def summarize(wide: DataFrame) -> DataFrame:
     return rows.groupBy(KEYS).agg(F.count(F.lit(1)).alias("tramites"), *measures)
 
 
+def take_back(sums: DataFrame) -> DataFrame:
+    """Partial sums that cancel the given ones."""
+    return sums.select(*KEYS, *[(-F.col(c)).cast(kind).alias(c) for c, kind in sums.dtypes if c not in KEYS])
+
+
 def add_up(parts: DataFrame) -> DataFrame:
-    """One row per key from partial sums."""
-    return parts.groupBy(KEYS).agg(*[F.sum(c).cast(kind).alias(c) for c, kind in parts.dtypes if c not in KEYS])
+    """One row per key from partial sums; keys without cases are left out."""
+    sums = parts.groupBy(KEYS).agg(*[F.sum(c).cast(kind).alias(c) for c, kind in parts.dtypes if c not in KEYS])
+    return sums.where("tramites > 0")

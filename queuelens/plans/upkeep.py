@@ -1,4 +1,4 @@
-"""Upkeep of the published warehouse: add new uploads, unite spellings, compare reloads.
+"""Upkeep of the published warehouse: add new uploads, withdraw wrong ones, unite spellings, compare reloads.
 
 Each job publishes a new version at its end, so readers never see half of a change and a
 stopped run leaves the old version in place.
@@ -6,17 +6,17 @@ stopped run leaves the old version in place.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from queuelens.operators import merging, quality, spellings
 from queuelens.operators.dashboard import Filters, apply_filters, panel_values
-from queuelens.operators.staging import STAGING_COLUMNS, read_staged, stage_rows
-from queuelens.operators.summary import SUMMARY, add_up, summarize
+from queuelens.operators.staging import ROW_ID, STAGING_COLUMNS, read_staged, stage_rows
+from queuelens.operators.summary import SUMMARY, add_up, summarize, take_back
 from queuelens.operators.warehouse import denormalize
 from queuelens.plans.uploads import write_staging
 from queuelens.plans.warehouse import CONFLICT_REASON, LoadError, load_snowflake, new_version, publish, published_version
-from queuelens.session import work_path
+from queuelens.session import materialize, work_path
 from queuelens.sources.tables import (
     CASE_TYPES,
     WIDE_TABLES,
@@ -31,6 +31,11 @@ from queuelens.sources.tables import (
 #: The ids of the uploads that a warehouse holds already.
 MERGED_UPLOADS = "merged_uploads"
 DAILY_SUMMARY = "daily_summary"
+#: The accepted lines of merged uploads, and which of them each merged fact row was.
+UPLOADED_LINES = "uploaded_lines"
+FACT_LINES = "fact_lines"
+#: The largest keys of the warehouse before its first merge.
+KEYS_BEFORE = "keys_before_merges"
 
 
 def reload_idempotence(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
@@ -72,7 +77,8 @@ def unify_dimension_spellings(spark: SparkSession, root: str, target: str | None
 
 def _parts(spark: SparkSession, base: str) -> dict[str, list[str]]:
     """The folders of all tables of a warehouse that a merge extends."""
-    return {name: table_parts(spark, base, name) for name in [*merging.ADDITIONS, MERGED_UPLOADS, DAILY_SUMMARY]}
+    names = [*merging.ADDITIONS, MERGED_UPLOADS, DAILY_SUMMARY, UPLOADED_LINES, FACT_LINES, KEYS_BEFORE]
+    return {name: table_parts(spark, base, name) for name in names}
 
 
 def merge_uploads(spark: SparkSession, uploads: DataFrame, base: str, target: str) -> DataFrame:
@@ -89,21 +95,39 @@ def merge_uploads(spark: SparkSession, uploads: DataFrame, base: str, target: st
     """
     version = new_version()
     vdir = f"{target}/versions/{version}"
-    old = read_warehouse(spark, base)
     parts = _parts(spark, base)
     ids = uploads.select("upload_id").distinct()
     if parts[MERGED_UPLOADS]:
         merged = spark.read.parquet(*parts[MERGED_UPLOADS])
         uploads, ids = (rows.join(merged, "upload_id", "left_anti") for rows in (uploads, ids))
     ids.write.parquet(f"{vdir}/{MERGED_UPLOADS}.parquet")
+    parts[MERGED_UPLOADS].append(f"{vdir}/{MERGED_UPLOADS}.parquet")
+    parts[UPLOADED_LINES] += [f"{vdir}/_load/batch", f"{vdir}/_load/conflicts"]
 
     accepted = read_staged(spark, write_staging(stage_rows(uploads), f"{vdir}/_load")).where("accepted")
+    last_old = merging.last_key(read_table(spark, base, "fact_tramites"), "id_fact")
+    return merging.facts_with_names(_add_lines(spark, accepted, base, parts, target, version), last_old)
+
+
+def _add_lines(
+    spark: SparkSession, accepted: DataFrame, base: str, parts: dict[str, list[str]], target: str, version: str
+) -> dict[str, DataFrame]:
+    """Add typed lines to the warehouse in folder ``base``, publish it as ``version``, and return its tables.
+
+    ``parts`` lists the folders that the new version starts from.
+    """
+    vdir = f"{target}/versions/{version}"
+    old = read_warehouse(spark, base)
     merging.conflicting_cases(accepted, old).write.parquet(f"{vdir}/_load/conflict_ids")
     conflicts = spark.read.parquet(f"{vdir}/_load/conflict_ids")
     quarantined = accepted.join(conflicts, "id_tramite").withColumn("reasons", F.array(F.lit(CONFLICT_REASON)))
-    quarantined.select("upload_id", "line_no", *STAGING_COLUMNS, "reasons").write.parquet(f"{vdir}/_load/conflicts")
-    accepted.join(conflicts, "id_tramite", "left_anti").select(*STAGING_COLUMNS).write.parquet(f"{vdir}/_load/batch")
+    quarantined.select(*ROW_ID, *STAGING_COLUMNS, "reasons").write.parquet(f"{vdir}/_load/conflicts")
+    accepted.join(conflicts, "id_tramite", "left_anti").select(*ROW_ID, *STAGING_COLUMNS).write.parquet(f"{vdir}/_load/batch")
     batch = spark.read.parquet(f"{vdir}/_load/batch")
+    if not parts[KEYS_BEFORE]:
+        last = [(merging.last_key(old.fact_tramites, "id_fact"), merging.last_key(old.dim_tramite, "sk_tramite"))]
+        spark.createDataFrame(last, "id_fact bigint, sk_tramite bigint").write.parquet(f"{vdir}/{KEYS_BEFORE}.parquet")
+        parts[KEYS_BEFORE].append(f"{vdir}/{KEYS_BEFORE}.parquet")
 
     # Later tables look up keys in the earlier ones, new rows included.
     tables, new = old.tables(), {}
@@ -111,6 +135,9 @@ def merge_uploads(spark: SparkSession, uploads: DataFrame, base: str, target: st
         rows = additions(old, batch, tables)
         stored = tables["dim_tramite" if name == CASE_TYPES else name]
         rows.select([F.col(c).cast(stored.schema[c].dataType) for c in stored.columns if c in rows.columns]).write.parquet(f"{vdir}/{name}.parquet")
+        if name == "fact_tramites":
+            rows.select("id_fact", *ROW_ID).write.parquet(f"{vdir}/{FACT_LINES}.parquet")
+            parts[FACT_LINES].append(f"{vdir}/{FACT_LINES}.parquet")
         new[name] = spark.read.parquet(f"{vdir}/{name}.parquet")
         if not new[name].isEmpty():
             parts[name].append(f"{vdir}/{name}.parquet")
@@ -125,10 +152,92 @@ def merge_uploads(spark: SparkSession, uploads: DataFrame, base: str, target: st
         changed = tables | {"fact_tramites": new["fact_tramites"].unionByName(typed_late.select(new["fact_tramites"].columns))}
         summarize(denormalize(*[changed[name] for name in WIDE_TABLES])).write.parquet(f"{vdir}/{DAILY_SUMMARY}.parquet")
         parts[DAILY_SUMMARY].append(f"{vdir}/{DAILY_SUMMARY}.parquet")
-    parts[MERGED_UPLOADS].append(f"{vdir}/{MERGED_UPLOADS}.parquet")
     write_parts(spark, vdir, parts)
     publish(spark, target, version)
-    return merging.facts_with_names(read_warehouse(spark, vdir).tables(), merging.last_key(old.fact_tramites, "id_fact"))
+    return read_warehouse(spark, vdir).tables()
+
+
+def _place(path: str | Column) -> str | Column:
+    """What follows ``/versions/`` in the path of a folder, or of the folder that a file lies in."""
+    return F.regexp_extract(path, "^.*/versions/(.*)/[^/]*$", 1) if isinstance(path, Column) else path.rpartition("/versions/")[2]
+
+
+def _without(spark: SparkSession, parts: list[str], gone: DataFrame, key: str, path: str) -> list[str]:
+    """The folders of a table without the rows whose ``key`` is in ``gone``.
+
+    Only the folders that hold such rows are written anew, together, to ``path``.
+    """
+    if not parts:
+        return parts
+    holders = spark.read.parquet(*parts).select(key, _place(F.col("_metadata.file_path")).alias("_place")).join(gone, key, "left_semi")
+    places = {r[0] for r in holders.select("_place").distinct().collect()}
+    touched = [p for p in parts if _place(p) in places]
+    if not touched:
+        return parts
+    spark.read.parquet(*touched).join(gone, key, "left_anti").write.parquet(path)
+    return [p for p in parts if p not in touched] + [path]
+
+
+def withdraw_upload(spark: SparkSession, upload_id: int | None, target: str) -> DataFrame:
+    """Take one merged upload out of the warehouse published under ``target``; returns the facts, merged ones marked.
+
+    The facts of its lines go, repeats too; equal facts of other uploads stay.  A case type that only this
+    upload gave is forgotten, with the merged facts that depended on it.  Lines of other uploads that its
+    types kept in the quarantine are loaded.  All other rows keep their keys, and only folders
+    that held rows of the upload are written again.  A corrected file can be merged under the same id.  An
+    upload that isn't in the warehouse changes nothing.
+    """
+    base = f"{target}/versions/{published_version(spark, target)}"
+    parts = _parts(spark, base)
+    wh = read_warehouse(spark, base)
+    before = read_table(spark, base, KEYS_BEFORE).first()
+    if spark.read.parquet(*parts[MERGED_UPLOADS]).where(F.col("upload_id") == upload_id).isEmpty():
+        return merging.facts_with_names(wh.tables(), before["id_fact"])
+
+    vdir = f"{target}/versions/{new_version()}"
+    upload = spark.createDataFrame([(upload_id,)], "upload_id bigint")
+    fact_lines = spark.read.parquet(*parts[FACT_LINES])
+    lines = spark.read.schema(spark.read.parquet(parts[UPLOADED_LINES][0]).schema).parquet(*parts[UPLOADED_LINES])
+    own = F.col("upload_id") == upload_id
+    rest = materialize(lines.where(~own).join(lines.where(own).select("id_tramite"), "id_tramite", "left_semi"), "other-lines")
+
+    typed = wh.dim_tramite.where(F.col("sk_tramite") > before["sk_tramite"]).select("sk_tramite")
+    if parts[CASE_TYPES]:
+        typed = typed.union(spark.read.parquet(*parts[CASE_TYPES]).select("sk_tramite"))
+    typed = wh.dim_tramite.join(typed, "sk_tramite", "left_semi").join(lines.where(own), "id_tramite", "left_semi").select("sk_tramite")
+    forgotten = materialize(merging.cases_to_forget(wh, typed, rest), "forgotten-cases")
+    untyped_facts = wh.fact_tramites.join(forgotten, "sk_tramite", "left_semi").select("id_fact")
+    gone = fact_lines.where(own).select("id_fact").union(untyped_facts.where(F.col("id_fact") > before["id_fact"])).distinct()
+    gone = materialize(gone, "withdrawn-facts")
+    if parts[DAILY_SUMMARY]:
+        lost = wh.fact_tramites.join(gone.union(untyped_facts), "id_fact", "left_semi")
+        changed = wh.tables() | {"fact_tramites": lost}
+        take_back(summarize(denormalize(*[changed[name] for name in WIDE_TABLES]))).write.parquet(f"{vdir}/{DAILY_SUMMARY}.parquet")
+        parts[DAILY_SUMMARY].append(f"{vdir}/{DAILY_SUMMARY}.parquet")
+    new_cases = forgotten.where(F.col("sk_tramite") > before["sk_tramite"])
+    for name, rows, key in (
+        ("fact_tramites", gone, "id_fact"),
+        (FACT_LINES, gone, "id_fact"),
+        ("dim_tramite", new_cases, "sk_tramite"),
+        (CASE_TYPES, forgotten, "sk_tramite"),
+        (UPLOADED_LINES, upload, "upload_id"),
+        (MERGED_UPLOADS, upload, "upload_id"),
+    ):
+        parts[name] = _without(spark, parts[name], rows, key, f"{vdir}/{name}.parquet")
+    write_parts(spark, vdir, parts)
+
+    # Of the cases that the upload had lines of, what isn't loaded is tried again.
+    loaded = fact_lines.join(gone, "id_fact", "left_anti")
+    tables = _add_lines(spark, rest.join(loaded, ROW_ID, "left_anti"), vdir, parts, target, new_version())
+    return merging.facts_with_names(tables, before["id_fact"])
+
+
+def withdraw_newest_upload(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Merge all uploaded cases into the warehouse, then take the upload received last out again."""
+    target = target or work_path(spark, "corrected-warehouse")
+    merge_uploads_into_warehouse(spark, root, target)
+    newest = case_uploads(spark, root).agg(F.max(F.struct("received_at", "upload_id")).alias("newest")).select("newest.upload_id")
+    return withdraw_upload(spark, newest.first()[0], target)
 
 
 def merge_uploads_into_warehouse(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:

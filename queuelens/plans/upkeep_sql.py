@@ -51,6 +51,13 @@ LEFT JOIN dim_geografia g ON f.id_distrito = g.id_distrito
 LEFT JOIN dim_estado e ON f.id_estado = e.id_estado
 """
 
+# The merge of all uploads but the one received last.
+WITHDRAW_NEWEST_UPLOAD_SQL = MERGE_UPLOADS_SQL.replace(
+    "FROM case_uploads",
+    """FROM (SELECT * FROM case_uploads WHERE upload_id <>
+      (SELECT upload_id FROM case_uploads ORDER BY received_at DESC, upload_id DESC LIMIT 1)) kept_uploads""",
+)
+
 REFRESH_DASHBOARD_SUMMARY_SQL = f"""
 SELECT fecha, distrito, tipo_tramite, estado, coalesce(nivel_congestion, 'Sin dato') AS nivel_congestion, count(*) AS tramites,
        coalesce(sum(personas_cola), 0) AS sum_personas_cola, count(personas_cola) AS n_personas_cola,

@@ -58,6 +58,7 @@ CASES = [
     (warehouse.describe_warehouse, warehouse_sql.DESCRIBE_WAREHOUSE_SQL),
     (upkeep.unify_dimension_spellings, upkeep_sql.UNIFY_DIMENSION_SPELLINGS_SQL),
     (upkeep.merge_uploads_into_warehouse, upkeep_sql.MERGE_UPLOADS_SQL),
+    (upkeep.withdraw_newest_upload, upkeep_sql.WITHDRAW_NEWEST_UPLOAD_SQL),
     (upkeep.refresh_dashboard_summary, upkeep_sql.REFRESH_DASHBOARD_SUMMARY_SQL),
     (dashboard.normalize_dashboard_frame, dashboard_sql.NORMALIZE_DASHBOARD_FRAME_SQL),
     (dashboard.filter_dashboard_rows, dashboard_sql.FILTER_DASHBOARD_ROWS_SQL),

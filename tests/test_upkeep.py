@@ -143,3 +143,36 @@ def test_dashboard_from_csv(spark, scratch):
     assert spark.read.parquet(f"{out}/kpi_cards").count() == 6 and spark.read.parquet(f"{out}/source").first()["source"] == "csv"
     days = spark.read.parquet(f"{out}/detail_rows").agg(F.collect_set("fecha")).first()[0]
     assert days == [dt.date(2024, 3, 4)]
+
+
+def test_withdrawing_an_upload_undoes_what_it_caused(spark, small_root, scratch):
+    # Made-up lines: upload 1 alone types case 901, contradicts upload 2 on case 902, and shares an equal row of case 903.
+    cells = dict.fromkeys(UPLOAD_CELLS) | {"distrito": "Norte", "estado": "Nuevo", "fecha": "2024-03-04", "personas_cola": "3"}
+    known = wide_frame(spark, small_root, ("id_tramite",)).select("id_tramite").first()[0]
+    lines = [
+        (1, 2, "901", "Permiso"), (2, 2, "901", None), (1, 3, "902", "Permiso"), (2, 3, "902", "Licencia"),
+        (1, 4, "903", "Permiso"), (1, 4, "903", "Permiso"), (2, 4, "903", "Permiso"), (2, 5, str(known), None),
+    ]
+    rows = [(u, n, *(cells | {"id_tramite": "99999" + case if case.startswith("90") else case, "tipo_tramite": kind}).values()) for u, n, case, kind in lines]
+    uploads = spark.createDataFrame(rows, "upload_id bigint, line_no int, " + ", ".join(f"{c} string" for c in cells))
+    base = upkeep.start_summary(spark, small_root, scratch)
+    merged = upkeep.merge_uploads(spark, uploads, base, scratch).where("is_new")
+    assert merged.count() == 6 and merged.where("id_tramite = 99999902").isEmpty()
+    before = read_published(spark, scratch).fact_tramites
+
+    left = upkeep.withdraw_upload(spark, 1, scratch)
+    expected = upkeep.merge_uploads(spark, uploads.where("upload_id = 2"), small_root, scratch + "/expected")
+    assert left.exceptAll(expected).isEmpty() and left.count() == expected.count()
+    assert {r[0] for r in left.where("is_new").select("id_tramite").collect()} == {99999902, 99999903, known}
+    after = read_published(spark, scratch)
+    assert before.join(after.fact_tramites, "id_fact").count() == before.count() - 4
+    assert quality.check_keys(after).isEmpty() and quality.check_foreign_keys(after).isEmpty()
+    root = f"{scratch}/versions/{published_version(spark, scratch)}"
+    scanned = dashboard.panel_values(dashboard.normalize_frame(wide_frame(spark, root))).collect()
+    summed = upkeep.dashboard_from_summary(spark, root).collect()
+    assert {tuple(r)[:3]: r["value"] for r in summed} == pytest.approx({tuple(r)[:3]: r["value"] for r in scanned})
+
+    assert upkeep.withdraw_upload(spark, 1, scratch).count() == left.count()
+    assert published_version(spark, scratch) == root.rpartition("/")[2]
+    again = upkeep.merge_uploads(spark, uploads.where("upload_id = 1 AND line_no = 4"), root, scratch)
+    assert again.where("is_new").count() == 2
