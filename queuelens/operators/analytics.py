@@ -3,7 +3,7 @@ label checks."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from queuelens.functions.rules import derive_congestion_level
@@ -139,3 +139,61 @@ def current_case_status(
     return named.select(
         "sk_tramite", "id_tramite", "registros", "primera_fecha", "ultima_fecha", "distrito", "estado", "nivel_congestion"
     )
+
+
+def case_bottlenecks(fact: DataFrame, statuses: DataFrame) -> DataFrame:
+    """How long cases stay in a status before the next: stays, mean and longest days per pair of statuses.
+
+    ``statuses`` has ``id_estado``, and the ``status_id`` and ``estado`` that its spellings share.  Neighbouring
+    records of a case with one status are one stay, from its first record to the next stay's.
+    The last stay of a case has no next status and no days.  Records without a case, a date or a known status are left out.
+    """
+    records = fact.where("sk_tramite IS NOT NULL AND fecha IS NOT NULL").join(statuses, "id_estado")
+    in_order = Window.partitionBy("sk_tramite").orderBy("fecha", "id_fact")
+    changed = ~F.lag("status_id").over(in_order).eqNullSafe(F.col("status_id"))
+    stays = records.select("sk_tramite", "fecha", "id_fact", "estado", changed.alias("_starts")).where("_starts")
+    ended = stays.select(
+        "estado",
+        F.lead("estado").over(in_order).alias("siguiente_estado"),
+        F.date_diff(F.lead("fecha").over(in_order), "fecha").alias("_days"),
+    )
+    return ended.groupBy("estado", "siguiente_estado").agg(
+        F.count(F.lit(1)).alias("estancias"), F.avg("_days").alias("dias_promedio"), F.max("_days").alias("dias_max")
+    )
+
+
+WAIT_FACTORS = {
+    "distrito": F.col,
+    "tipo_tramite": F.col,
+    "estado": F.col,
+    "ventanillas": F.col,
+    "dia_semana": lambda _: F.dayofweek("fecha"),
+    "mes": lambda _: F.month("fecha"),
+}
+
+
+def wait_drivers(wide: DataFrame) -> DataFrame:
+    """For each factor, the share of the wait's variance that it leaves unexplained, corrected for its number of groups.
+
+    Near 1 means that the factor explains nothing.  Rows without a wait or without the factor are left out.
+    The share is NULL when there are no more rows than groups or all waits are equal.  One scan serves all factors.
+    """
+    values = F.array(*[F.struct(F.lit(n).alias("factor"), of(n).cast("string").alias("value")) for n, of in WAIT_FACTORS.items()])
+    rows = wide.where("tiempo_espera_min IS NOT NULL").select("tiempo_espera_min", F.explode(values).alias("_v")).select("*", "_v.*")
+    wait = F.col("tiempo_espera_min").cast("double")
+    groups = rows.where("value IS NOT NULL").groupBy("factor", "value").agg(
+        F.count(F.lit(1)).alias("n"), F.avg(wait).alias("mean"), F.var_pop(wait).alias("variance"), F.min(wait).alias("low"), F.max(wait).alias("high")
+    )
+    of_factor = Window.partitionBy("factor")
+    groups = groups.withColumn("off", F.col("mean") - F.sum(F.col("n") * F.col("mean")).over(of_factor) / F.sum("n").over(of_factor))
+    within, between = F.sum(F.col("n") * F.col("variance")), F.sum(F.col("n") * F.col("off") * F.col("off"))
+    n, k = F.sum("n"), F.count(F.lit(1))
+    share = F.try_divide(within, n - k) / F.try_divide(within + between, n - 1)
+    found = groups.groupBy("factor").agg(
+        n.alias("rows"), k.alias("groups"), F.when((n > k) & (F.min("low") < F.max("high")), share).alias("unexplained")
+    )
+    factors = wide.sparkSession.createDataFrame([(name,) for name in WAIT_FACTORS], "factor string")
+    zero = F.lit(0).cast("bigint")
+    return factors.join(found, "factor", "left").select(
+        "factor", F.coalesce("rows", zero).alias("rows"), F.coalesce("groups", zero).alias("groups"), "unexplained"
+    )

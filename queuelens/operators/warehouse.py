@@ -135,13 +135,13 @@ def build_dimensions(staging: DataFrame) -> Dimensions:
     )
 
 
-def build_fact(staging: DataFrame, dims: Dimensions) -> DataFrame:
+def build_fact(staging: DataFrame, dims: Dimensions, extra: tuple[str, ...] = ()) -> DataFrame:
     """Swap natural keys for surrogate keys; repeated rows stay.
 
     A row survives when its id is in the case dimension (so a row without a
     type inherits the type another row gave its id) and its district,
     status and date are known.  ``id_fact`` numbers the rows in the order of
-    all fact columns, NULLs first.
+    all fact columns, NULLs first.  ``extra`` carries more columns of the batch behind them.
     """
     rows = staging.where(
         F.col("distrito").isNotNull() & F.col("estado").isNotNull() & F.col("fecha").isNotNull()
@@ -150,7 +150,7 @@ def build_fact(staging: DataFrame, dims: Dimensions) -> DataFrame:
         rows.join(dims.dim_tramite.select("id_tramite", "sk_tramite"), "id_tramite")
         .join(dims.dim_geografia, "distrito")
         .join(dims.dim_estado, "estado")
-        .select(*FACT_COLUMNS[1:])
+        .select(*FACT_COLUMNS[1:], *extra)
     )
     # Every join is to a unique key, so the fact has at most the batch's rows.  They are stored before the
     # numbering, which looks at its input twice: once to find even ranges, once to sort.
@@ -178,3 +178,25 @@ def denormalize(
         .join(dim_estado.select("id_estado", "estado"), "id_estado")
     )
     return joined.select(*extra, *WIDE_COLUMNS)
+
+
+def trace_lines(staged: DataFrame, conflicts: DataFrame, dims: Dimensions, fact: DataFrame) -> DataFrame:
+    """What became of every uploaded line: ``upload_id, line_no, outcome, reasons, id_fact``.
+
+    ``staged`` has all typed lines, ``conflicts`` the ids left out for their types, and ``fact`` the loaded rows
+    with their lines.  A line is rejected, in conflict, incomplete (the reasons name what is missing) or loaded.
+    """
+    known = staged.join(conflicts.select("id_tramite", F.lit(True).alias("_conflict")), "id_tramite", "left").join(
+        dims.dim_tramite.select("id_tramite", F.lit(True).alias("_typed")), "id_tramite", "left"
+    )
+    missing = [F.when(F.col(c).isNull(), F.lit(c)) for c in ("distrito", "estado", "fecha", "id_tramite")]
+    missing.append(F.when(F.col("id_tramite").isNotNull() & F.col("_typed").isNull(), F.lit("tipo_tramite")))
+    outcome = F.when(~F.col("accepted"), "rejected").when(F.col("_conflict"), "conflict").otherwise("incomplete")
+    reasons = (
+        F.when(~F.col("accepted"), F.col("reasons"))
+        .when(F.col("_conflict"), F.array(F.lit("type_conflict")))
+        .otherwise(F.array_compact(F.array(*missing)))
+    )
+    kept_out = known.select("upload_id", "line_no", outcome.alias("outcome"), reasons.alias("reasons"), F.lit(None).cast("bigint").alias("id_fact"))
+    loaded = fact.select("upload_id", "line_no", F.lit("loaded").alias("outcome"), F.array().cast("array<string>").alias("reasons"), "id_fact")
+    return kept_out.where(F.size("reasons") > 0).unionByName(loaded)

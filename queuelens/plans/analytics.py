@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-
-from queuelens.operators import analytics
+from queuelens.operators import analytics, spellings
 from queuelens.operators.ml import drop_incomplete
 from queuelens.plans.common import wide_frame
-from queuelens.sources.tables import read_table, read_warehouse
+from queuelens.sources.tables import WIDE_TABLES, read_table, read_warehouse
 
 
 def monthly_district_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -53,10 +53,20 @@ def drop_incomplete_rows(spark: SparkSession, root: str) -> DataFrame:
     return drop_incomplete(wide_frame(spark, root), needed)
 
 
-
-
-
 def current_case_status(spark: SparkSession, root: str) -> DataFrame:
     """Current status, district and dates of every case."""
     tables = (read_table(spark, root, name) for name in ("fact_tramites", "dim_tramite", "dim_geografia", "dim_estado"))
     return analytics.current_case_status(*tables)
+
+
+def case_bottlenecks(spark: SparkSession, root: str) -> DataFrame:
+    """How long cases stay in each status before they move to the next; spellings of a status count as one."""
+    tables = {name: read_table(spark, root, name) for name in WIDE_TABLES}
+    members = spellings.merged_members(tables).where(F.col("dimension") == "estado")
+    statuses = members.select(F.col("id").alias("id_estado"), F.col("merged_id").alias("status_id"), F.col("merged_name").alias("estado"))
+    return analytics.case_bottlenecks(tables["fact_tramites"], statuses)
+
+
+def wait_drivers(spark: SparkSession, root: str) -> DataFrame:
+    """How much the wait depends on district, type, status, open counters, weekday and month."""
+    return analytics.wait_drivers(wide_frame(spark, root))

@@ -1,6 +1,7 @@
 """Reference SQL (DuckDB) for the analytics jobs in :mod:`queuelens.plans.analytics`."""
 
 from queuelens.plans.frames_sql import WIDE_COLUMNS_SQL, WIDE_SQL, WS
+from queuelens.plans.upkeep_sql import UNIFY_DIMENSION_SPELLINGS_SQL
 
 W = f"({WIDE_SQL}) w"
 
@@ -61,3 +62,32 @@ FROM ranked LEFT JOIN dim_tramite USING (sk_tramite) LEFT JOIN dim_geografia USI
 LEFT JOIN dim_estado USING (id_estado)
 WHERE age = 1
 """
+
+CASE_BOTTLENECKS_SQL = f"""
+WITH records AS (
+  SELECT sk_tramite, fecha, id_fact, merged_name AS estado
+  FROM fact_tramites JOIN ({UNIFY_DIMENSION_SPELLINGS_SQL}) m ON dimension = 'estado' AND id = id_estado
+  WHERE sk_tramite IS NOT NULL AND fecha IS NOT NULL
+), marked AS (
+  SELECT *, lag(estado) OVER (PARTITION BY sk_tramite ORDER BY fecha, id_fact) AS earlier FROM records
+), stays AS (
+  SELECT estado, fecha, lead(estado) OVER w AS siguiente_estado, lead(fecha) OVER w AS until
+  FROM marked WHERE earlier IS DISTINCT FROM estado WINDOW w AS (PARTITION BY sk_tramite ORDER BY fecha, id_fact)
+)
+SELECT estado, siguiente_estado, count(*) AS estancias, avg(until - fecha) AS dias_promedio, max(until - fecha) AS dias_max
+FROM stays GROUP BY estado, siguiente_estado
+"""
+
+_FACTOR_VALUES = {
+    "distrito": "distrito", "tipo_tramite": "tipo_tramite", "estado": "estado", "ventanillas": "ventanillas",
+    "dia_semana": "dayofweek(fecha)", "mes": "month(fecha)",
+}
+WAIT_DRIVERS_SQL = "\nUNION ALL\n".join(
+    f"""
+SELECT '{factor}' AS factor, count(*) AS rows, count(DISTINCT value) AS groups,
+       CASE WHEN count(*) > count(DISTINCT value) AND min(wait) < max(wait)
+            THEN (sum((wait - own) ** 2) / (count(*) - count(DISTINCT value))) / (sum((wait - overall) ** 2) / (count(*) - 1)) END AS unexplained
+FROM (SELECT value, wait, avg(wait) OVER (PARTITION BY value) AS own, avg(wait) OVER () AS overall
+      FROM (SELECT {value} AS value, tiempo_espera_min AS wait FROM {W}) v WHERE value IS NOT NULL AND wait IS NOT NULL) g"""
+    for factor, value in _FACTOR_VALUES.items()
+)

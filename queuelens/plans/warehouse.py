@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from queuelens.operators import quality, warehouse
-from queuelens.operators.staging import STAGING_COLUMNS, read_staged, stage_rows
-from queuelens.plans.common import staging_from_uploads, wide_frame
+from queuelens.operators.staging import ROW_ID, STAGING_COLUMNS, read_staged, stage_rows
+from queuelens.plans.common import staged_uploads, staging_from_uploads, wide_frame
 from queuelens.plans.uploads import write_staging
-from queuelens.session import path_exists, work_path
+from queuelens.session import materialize, path_exists, work_path
 from queuelens.sources.sinks import write_csv
 from queuelens.sources.tables import WAREHOUSE_TABLES, Warehouse, case_uploads, read_warehouse
 
@@ -57,6 +57,15 @@ def build_fact_table(spark: SparkSession, root: str) -> DataFrame:
     return warehouse.build_fact(stg, warehouse.build_dimensions(stg))
 
 
+def trace_uploaded_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The fact row that every uploaded line became in a load of all uploads, or why it became none."""
+    staged = materialize(staged_uploads(spark, root), "staged-lines")
+    conflicts = materialize(warehouse.case_type_conflicts(staged).select("id_tramite"), "conflict-ids")
+    batch = staged.where("accepted").join(conflicts, "id_tramite", "left_anti")
+    dims = warehouse.build_dimensions(batch)
+    return warehouse.trace_lines(staged, conflicts, dims, warehouse.build_fact(batch, dims, tuple(ROW_ID)))
+
+
 # ---------------------------------------------------------------------------
 # Full refresh with an atomic publish.
 
@@ -117,6 +126,12 @@ def load_snowflake(
     same tables.  The KPI history is not touched.
     """
     version = version or new_version()
+    build_version(spark, uploads, target, version, allow_empty)
+    return publish(spark, target, version)
+
+
+def build_version(spark: SparkSession, uploads: DataFrame, target: str, version: str, allow_empty: bool = False) -> Warehouse:
+    """Build and check a version of the warehouse as :func:`load_snowflake` does, without publishing it."""
     vdir = f"{target}/versions/{version}"
     rows_path = write_staging(stage_rows(uploads), f"{vdir}/_load")
     accepted = read_staged(spark, rows_path).where(F.col("accepted"))
@@ -152,7 +167,7 @@ def load_snowflake(
     for found in (quality.check_keys(new), quality.check_foreign_keys(new)):
         if examples := found.limit(5).collect():
             raise LoadError(f"{found.count()} check failures, version {version} not published; among them {examples}")
-    return publish(spark, target, version)
+    return new
 
 
 def read_warehouse_dims(spark: SparkSession, vdir: str) -> warehouse.Dimensions:
@@ -175,6 +190,31 @@ def load_snowflake_warehouse(spark: SparkSession, root: str, target: str | None
     return loaded_rows(load_snowflake(spark, case_uploads(spark, root), target))
 
 
+def compare_refresh(published: Warehouse, refreshed: Warehouse) -> DataFrame:
+    """What a refresh changes, per case: its records before and after, and those found in both."""
+    sides = loaded_rows(published).withColumns({"_before": F.lit(1), "_after": F.lit(0)}).unionByName(
+        loaded_rows(refreshed).withColumns({"_before": F.lit(0), "_after": F.lit(1)})
+    )
+    records = sides.groupBy(*STAGING_COLUMNS).agg(F.sum("_before").alias("_before"), F.sum("_after").alias("_after"))
+    cases = records.groupBy("id_tramite").agg(
+        F.sum("_before").alias("records_before"), F.sum("_after").alias("records_after"), F.sum(F.least("_before", "_after")).alias("records_kept")
+    )
+    before, after, kept = (F.col(f"records_{c}") for c in ("before", "after", "kept"))
+    change = F.when(before == 0, "added").when(after == 0, "removed").when((before == kept) & (after == kept), "same").otherwise("changed")
+    return cases.select("id_tramite", change.alias("change"), "records_before", "records_after", "records_kept")
+
+
+def compare_full_refreshes(spark: SparkSession, root: str, target: str | None = None, published_at: str = "2024-01-01 00:00:00") -> DataFrame:
+    """What the uploads received since the last refresh, at ``published_at`` (UTC), change per case.
+
+    The warehouse of the earlier uploads is published; that of all uploads is built beside it and stays unpublished.
+    """
+    target = target or work_path(spark, "refreshed-warehouse")
+    uploads = case_uploads(spark, root)
+    published = load_snowflake(spark, uploads.where(F.col("received_at") < F.lit(published_at).cast("timestamp")), target, allow_empty=True)
+    return compare_refresh(published, build_version(spark, uploads, target, new_version(), allow_empty=True))
+
+
 # ---------------------------------------------------------------------------
 # Reading and checking the published warehouse.
 

@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB) for the warehouse jobs in :mod:`queuelens.plans.warehouse`."""
 
-from queuelens.plans.frames_sql import STAGING_BATCH_SQL, WIDE_COLUMNS_SQL, WIDE_SQL
+from queuelens.plans.frames_sql import STAGED_SQL, STAGING_BATCH_SQL, WIDE_COLUMNS_SQL, WIDE_SQL
 
 
 def _dimension(column: str, key: str) -> str:
@@ -76,6 +76,42 @@ FROM b JOIN typed t ON b.id_tramite = t.id_tramite
 WHERE b.distrito IS NOT NULL AND b.estado IS NOT NULL AND b.fecha IS NOT NULL
 """
 
+# Equal fact rows may swap their ids, so id_fact is left open here.
+TRACE_UPLOADED_LINES_SQL = f"""
+WITH staged AS ({STAGED_SQL}),
+given AS (
+  SELECT id_tramite, count(DISTINCT tipo_tramite) AS types FROM staged WHERE accepted AND id_tramite IS NOT NULL GROUP BY id_tramite
+), traced AS (
+  SELECT upload_id, line_no, accepted, reasons, coalesce(types, 0) AS types, list_filter([
+    CASE WHEN distrito IS NULL THEN 'distrito' END, CASE WHEN estado IS NULL THEN 'estado' END, CASE WHEN fecha IS NULL THEN 'fecha' END,
+    CASE WHEN id_tramite IS NULL THEN 'id_tramite' WHEN coalesce(types, 0) = 0 THEN 'tipo_tramite' END], lambda x: x IS NOT NULL) AS missing
+  FROM staged LEFT JOIN given USING (id_tramite)
+)
+SELECT upload_id, line_no,
+       CASE WHEN NOT accepted THEN 'rejected' WHEN types > 1 THEN 'conflict' WHEN len(missing) > 0 THEN 'incomplete' ELSE 'loaded' END AS outcome,
+       CASE WHEN NOT accepted THEN reasons WHEN types > 1 THEN ['type_conflict'] ELSE missing END AS reasons,
+       CAST(NULL AS BIGINT) AS id_fact
+FROM traced
+"""
+
+_EARLIER_LOAD_SQL = LOAD_SNOWFLAKE_WAREHOUSE_SQL.replace(
+    "FROM case_uploads", "FROM (SELECT * FROM case_uploads WHERE received_at < TIMESTAMP '2024-01-01') earlier_uploads"
+)
+COMPARE_FULL_REFRESHES_SQL = f"""
+WITH records AS (
+  SELECT * EXCLUDE (side), count(*) FILTER (WHERE side = 1) AS b, count(*) FILTER (WHERE side = 2) AS a
+  FROM (SELECT 1 AS side, * FROM ({_EARLIER_LOAD_SQL}) x UNION ALL SELECT 2, * FROM ({LOAD_SNOWFLAKE_WAREHOUSE_SQL}) y) z
+  GROUP BY ALL
+), cases AS (
+  SELECT id_tramite, sum(b) AS records_before, sum(a) AS records_after, sum(least(a, b)) AS records_kept FROM records GROUP BY id_tramite
+)
+SELECT id_tramite,
+       CASE WHEN records_before = 0 THEN 'added' WHEN records_after = 0 THEN 'removed'
+            WHEN records_before = records_kept AND records_after = records_kept THEN 'same' ELSE 'changed' END AS change,
+       records_before, records_after, records_kept
+FROM cases
+"""
+
 DENORMALIZE_WAREHOUSE_SQL = f"SELECT {WIDE_COLUMNS_SQL} FROM ({WIDE_SQL}) w"
 
 _UNIQUE = [

@@ -3,6 +3,8 @@ on the small tables and on the copy with nulls, repeats and odd keys."""
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 
 from queuelens.plans import (
@@ -21,7 +23,7 @@ from queuelens.plans import (
     warehouse,
     warehouse_sql,
 )
-from tests.oracle import assert_same
+from tests.oracle import assert_same, spark_rows
 
 CASES = [
     (uploads.clean_text_cells, uploads_sql.CLEAN_TEXT_CELLS_SQL),
@@ -51,6 +53,7 @@ CASES = [
     (warehouse.build_date_dimension, warehouse_sql.BUILD_DATE_DIMENSION_SQL),
     (warehouse.build_fact_table, warehouse_sql.BUILD_FACT_TABLE_SQL),
     (warehouse.load_snowflake_warehouse, warehouse_sql.LOAD_SNOWFLAKE_WAREHOUSE_SQL),
+    (warehouse.compare_full_refreshes, warehouse_sql.COMPARE_FULL_REFRESHES_SQL),
     (warehouse.denormalize_warehouse, warehouse_sql.DENORMALIZE_WAREHOUSE_SQL),
     (warehouse.check_warehouse_keys, warehouse_sql.CHECK_WAREHOUSE_KEYS_SQL),
     (warehouse.check_foreign_keys, warehouse_sql.CHECK_FOREIGN_KEYS_SQL),
@@ -80,6 +83,9 @@ CASES = [
     (analytics.weekday_congestion_profile, analytics_sql.WEEKDAY_CONGESTION_PROFILE_SQL),
     (analytics.classify_congestion, analytics_sql.CLASSIFY_CONGESTION_SQL),
     (analytics.label_rule_disagreements, analytics_sql.LABEL_RULE_DISAGREEMENTS_SQL),
+    (analytics.current_case_status, analytics_sql.CURRENT_CASE_STATUS_SQL),
+    (analytics.case_bottlenecks, analytics_sql.CASE_BOTTLENECKS_SQL),
+    (analytics.wait_drivers, analytics_sql.WAIT_DRIVERS_SQL),
     (analytics.drop_incomplete_rows, analytics_sql.DROP_INCOMPLETE_ROWS_SQL),
     (training.prepare_training_frame, training_sql.PREPARE_TRAINING_FRAME_SQL),
     (training.label_encode_features, training_sql.LABEL_ENCODE_FEATURES_SQL),
@@ -96,6 +102,19 @@ def test_job_matches_sql(spark, small_root, odd_root, job, sql, which):
     assert_same(job(spark, root), root, sql)
 
 
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_every_uploaded_line_is_traced(spark, small_root, odd_root, which):
+    root = small_root if which == "small" else odd_root
+    traced = warehouse.trace_uploaded_lines(spark, root).cache()
+    assert_same(traced, root, warehouse_sql.TRACE_UPLOADED_LINES_SQL, ignore=("id_fact",))
+    loaded = traced.where("outcome = 'loaded'")
+    typed = uploads.coerce_staging_types(spark, root).dropDuplicates(["upload_id", "line_no"])
+    values = ["id_fact", "fecha", "personas_cola", "tiempo_espera_min", "ventanillas", "nivel_congestion"]
+    became, fact = loaded.join(typed, ["upload_id", "line_no"]).select(values), warehouse.build_fact_table(spark, root).select(values)
+    assert Counter(spark_rows(became)) == Counter(spark_rows(fact))
+    assert traced.where("outcome != 'loaded' AND id_fact IS NOT NULL").isEmpty()
+
+
 def test_detail_rows_order(spark, small_root):
     df = dashboard.detail_rows(spark, small_root)
     assert_same(df, small_root, "SELECT 0 AS row_order, * FROM (" + dashboard_sql.FILTER_DASHBOARD_ROWS_SQL + ")", ignore=("row_order",))
