@@ -3,7 +3,9 @@ label checks."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from queuelens.functions.rules import derive_congestion_level
@@ -197,3 +199,50 @@ def wait_drivers(wide: DataFrame) -> DataFrame:
     return factors.join(found, "factor", "left").select(
         "factor", F.coalesce("rows", zero).alias("rows"), F.coalesce("groups", zero).alias("groups"), "unexplained"
     )
+
+
+#: Days forecast ahead, and tested on before; and the days that the forecast learns from.
+FORECAST_DAYS = 28
+FORECAST_MEMORY = 364
+
+
+def _daily_forecast(counts: DataFrame, districts: DataFrame, first: Column, last: Column, memory: int) -> DataFrame:
+    """Forecast cases per district for the days from ``first`` to ``last``, from the ``memory`` days before ``first``.
+
+    The mean of the district on the same weekday; a day without cases counts as 0.
+    """
+    known = counts.where((F.col("fecha") < first) & (F.col("fecha") >= F.date_sub(first, memory)))
+    means = known.groupBy("distrito", F.dayofweek("fecha").alias("_weekday")).agg((F.sum("tramites") / (memory / 7)).alias("pronostico"))
+    days = districts.select("distrito", F.explode(F.sequence(first, last)).alias("fecha")).withColumn("_weekday", F.dayofweek("fecha"))
+    joined = days.join(means, ["distrito", "_weekday"], "left")
+    return joined.select("distrito", "fecha", F.coalesce("pronostico", F.lit(0.0)).alias("pronostico"))
+
+
+def forecast_daily_cases(counts: DataFrame) -> DataFrame:
+    """Each district's cases per day: the last four weeks beside their forecast, and the next four weeks.
+
+    ``counts`` has ``distrito, fecha, tramites``, days without cases left out.  The forecast of the last four weeks
+    knows only the days before them.  Only districts with cases before them are listed; no cases at all give no rows.
+    """
+    first_day, last_day = (day or dt.date(1970, 1, 1) for day in counts.agg(F.min("fecha"), F.max("fecha")).first())
+    last = F.lit(last_day)
+    start = F.date_sub(last, FORECAST_DAYS - 1)
+    # Whole weeks only, and none from before the first case.
+    weeks = ((last_day - first_day).days - FORECAST_DAYS + 1) // 7
+    memory = min(max(7 * weeks, 7), FORECAST_MEMORY)
+    districts = counts.where(F.col("fecha") < start).select("distrito").distinct()
+    tested = _daily_forecast(counts, districts, start, last, memory)
+    ahead = _daily_forecast(counts, districts, F.date_add(last, 1), F.date_add(last, FORECAST_DAYS), memory)
+    days = tested.unionByName(ahead).join(counts, ["distrito", "fecha"], "left")
+    known = F.when(F.col("fecha") <= last, F.coalesce("tramites", F.lit(0))).cast("bigint")
+    return days.select("distrito", "fecha", known.alias("tramites"), "pronostico")
+
+
+def forecast_error(counts: DataFrame, forecast: DataFrame) -> DataFrame:
+    """Mean squared error on the last four weeks: of the forecast, and of the weekday means of eight weeks before."""
+    tested = forecast.where("tramites IS NOT NULL")
+    span = tested.agg(F.min("fecha"), F.max("fecha")).first()
+    first, last = (F.lit(day or dt.date(1970, 1, 1)) for day in span)
+    plain = _daily_forecast(counts, tested.select("distrito").distinct(), first, last, 56).withColumnRenamed("pronostico", "_plain")
+    errors = [F.avg((F.col(c) - F.col("tramites")) ** 2).alias(name) for c, name in (("pronostico", "forecast"), ("_plain", "weekday_means"))]
+    return tested.join(plain, ["distrito", "fecha"]).agg(*errors)

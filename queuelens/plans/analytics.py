@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from queuelens.operators import analytics, spellings
 from queuelens.operators.ml import drop_incomplete
 from queuelens.plans.common import wide_frame
+from queuelens.session import materialize, work_path
 from queuelens.sources.tables import WIDE_TABLES, read_table, read_warehouse
 
 
@@ -70,3 +71,12 @@ def case_bottlenecks(spark: SparkSession, root: str) -> DataFrame:
 def wait_drivers(spark: SparkSession, root: str) -> DataFrame:
     """How much the wait depends on district, type, status, open counters, weekday and month."""
     return analytics.wait_drivers(wide_frame(spark, root))
+
+
+def forecast_daily_cases(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Each district's daily cases, forecast four weeks ahead; the error on the last four weeks is stored under ``target``."""
+    target = target or work_path(spark, "forecast")
+    counts = materialize(wide_frame(spark, root).where("fecha IS NOT NULL").groupBy("distrito", "fecha").agg(F.count(F.lit(1)).alias("tramites")), "daily-cases")
+    forecast = analytics.forecast_daily_cases(counts)
+    analytics.forecast_error(counts, forecast).write.parquet(f"{target}/error")
+    return forecast
