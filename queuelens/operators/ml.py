@@ -73,8 +73,8 @@ def crosstab_entity(df: DataFrame) -> str | None:
     return next((c for c in CROSSTAB_ENTITIES if c in df.columns), None)
 
 
-def prepare_training(rows: DataFrame, id_col: str = "id_fact") -> DataFrame:
-    """Training rows: measures as doubles (NULL and text that is no number as 0), text features and label.
+def prepare_training(rows: DataFrame, id_col: str = "id_fact", extra: Sequence[str] = ()) -> DataFrame:
+    """Training rows: measures as doubles (NULL and text that is no number as 0), text features, label and ``extra`` columns.
 
     Rows without a case type or district are dropped, and the job fails when
     fewer than five remain; rows that lack another text feature are dropped after that.  A missing label column is derived with the
@@ -96,7 +96,7 @@ def prepare_training(rows: DataFrame, id_col: str = "id_fact") -> DataFrame:
             LABEL, derive_congestion_level(F.col("personas_cola"), F.col("tiempo_espera_min"))
         )
     features = [c for c in FEATURES if c in labelled.columns]
-    return labelled.select(id_col, *features, LABEL).na.drop(subset=features)
+    return labelled.select(id_col, *features, LABEL, *extra).na.drop(subset=features)
 
 
 def feature_names(prepared: DataFrame) -> list[str]:
@@ -484,6 +484,15 @@ def _zero_filled(counts: DataFrame, row_col: str, col_col: str, row_values: Data
     )
 
 
+def monthly_accuracy(scored: DataFrame, date: str, prediction: str = "prediction") -> DataFrame:
+    """One row per calendar month: rows, correct predictions, accuracy, and whether that is good enough."""
+    right = F.count_if(F.equal_null(LABEL, prediction))
+    months = scored.groupBy(F.trunc(date, "month").alias("month")).agg(F.count(F.lit(1)).alias("rows"), right.alias("correct"))
+    months = months.withColumn("accuracy", F.col("correct") / F.col("rows"))
+    good = F.col("accuracy") >= PASS_ACCURACY
+    return months.withColumn("status", F.when(good, STATUS_PASS).otherwise(STATUS_IMPROVE))
+
+
 def confusion_matrix(scored: DataFrame, classes: Sequence[str], prediction: str = "prediction") -> DataFrame:
     """(actual, predicted, rows) over every pair of classes."""
     counts = scored.groupBy(F.col(LABEL).alias("actual"), F.col(prediction).alias("predicted")).agg(

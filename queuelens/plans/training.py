@@ -27,6 +27,8 @@ from queuelens.plans.common import wide_frame
 from queuelens.session import checkpoint_dir, materialize, path_exists, work_path
 from queuelens.sources.tables import case_uploads
 
+#: The monitored tree is trained on what is dated before this day.
+MONITOR_FROM = dt.date(2024, 1, 1)
 TRIALS_SCHEMA = "seed int, depth_order int, max_depth int, accuracy double, is_best boolean"
 
 
@@ -127,6 +129,40 @@ def train_congestion_tree(
     return _predicted_labels(scored, data.classes).select("id_fact", ml.LABEL, "prediction")
 
 
+def monitor_model(
+    spark: SparkSession, rows: DataFrame, folder: str, trained_before: dt.date = MONITOR_FROM, max_depth: int = 5
+) -> DataFrame:
+    """Train one tree on the rows dated before a day and report its accuracy in each month from then on.
+
+    ``rows`` is the wide frame with ``id_fact``; undated rows are left out.  The tree is fitted on all
+    earlier rows and learns nothing from later ones: a case type or district that only those have
+    is placed between its neighbours in sorted order, and a label that only those have is never predicted.
+    The model is saved under ``<folder>/model``.  Without earlier rows the job fails.
+    """
+    dated = materialize(ml.prepare_training(rows.where(F.col("fecha").isNotNull()), extra=["fecha"]), "dated-rows")
+    earlier = F.col("fecha") < F.lit(trained_before)
+    past = dated.where(earlier).drop("fecha")
+    if past.isEmpty():
+        raise ml.TrainingError(f"no labelled rows before {trained_before} to train on")
+    data = training_input(spark, past, folder)
+    fitted = ml.tree_classifier(max_depth, ml.FIRST_SEED).fit(ml.vectorize(data.encoded, data.features))
+    fitted.write().save(f"{folder}/model")
+    model = DecisionTreeClassificationModel.load(f"{folder}/model")
+
+    later = dated.where(~earlier)
+    codes = ml.codes_for_new_rows(later, data.codes)
+    scored = model.transform(ml.vectorize(ml.encode(later, codes), data.features))
+    return ml.monthly_accuracy(_predicted_labels(scored, data.classes), "fecha")
+
+
+def monitor_congestion_model(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """How well a tree trained on the cases before 2024 does in each later month, to see when to train anew.
+
+    The model goes to ``target``, by default a new folder.
+    """
+    return monitor_model(spark, wide_frame(spark, root, ("id_fact",)), target or work_path(spark, "monitored-tree"))
+
+
 # ---------------------------------------------------------------------------
 # Search
 

@@ -106,3 +106,23 @@ def test_search_stops_early_and_reports(spark, scratch):
     assert metrics["status"] == ml.STATUS_PASS and metrics["rows"] == 300
     nodes = spark.read.parquet(f"{scratch}/tree_nodes")
     assert nodes.where("depth = 0").count() == 1
+
+
+def test_monitored_tree_learns_from_earlier_rows_only(spark, scratch):
+    # Made-up cases: rule-following until March 2024, when half of the levels are written differently.
+    day = F.make_date(F.when(F.col("id_fact") <= 300, 2023).otherwise(2024), F.when(F.col("id_fact") <= 350, 2).otherwise(3), F.lit(5))
+    rows = _rows(spark, 400).withColumn("fecha", F.when(F.col("id_fact") != 400, day))
+    march, odd = F.month("fecha") == 3, F.col("id_fact") % 2 == 1
+    rows = rows.withColumn("nivel_congestion", F.when(march & odd, F.upper("nivel_congestion")).otherwise(F.col("nivel_congestion")))
+    rows = rows.withColumn("distrito", F.when(march, F.lit("C9")).otherwise(F.col("distrito")))
+    found = training.monitor_model(spark, rows, f"{scratch}/mixed").orderBy("month").collect()
+    assert [(str(r["month"]), r["rows"]) for r in found] == [("2024-02-01", 50), ("2024-03-01", 49)]
+    assert found[0]["accuracy"] >= 0.9 and found[0]["status"] == ml.STATUS_PASS
+    assert found[1]["correct"] <= 24 and found[1]["status"] == ml.STATUS_IMPROVE
+    assert all(r["accuracy"] == r["correct"] / r["rows"] for r in found)
+
+    training.monitor_model(spark, rows.where("fecha < '2024-03-01'"), f"{scratch}/short")
+    saved = [ml.read_nodes(spark, f"{scratch}/{name}/model") for name in ("mixed", "short")]
+    assert sorted(saved[0], key=lambda n: n.node_id) == sorted(saved[1], key=lambda n: n.node_id)
+    with pytest.raises(ml.TrainingError):
+        training.monitor_model(spark, rows.where("fecha >= '2024-01-01'"), f"{scratch}/none")
