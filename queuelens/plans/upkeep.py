@@ -21,6 +21,7 @@ from queuelens.sources.tables import (
     CASE_TYPES,
     WIDE_TABLES,
     case_uploads,
+    parts_of_tables,
     read_table,
     read_warehouse,
     table_parts,
@@ -78,7 +79,7 @@ def unify_dimension_spellings(spark: SparkSession, root: str, target: str | None
 def _parts(spark: SparkSession, base: str) -> dict[str, list[str]]:
     """The folders of all tables of a warehouse that a merge extends."""
     names = [*merging.ADDITIONS, MERGED_UPLOADS, DAILY_SUMMARY, UPLOADED_LINES, FACT_LINES, KEYS_BEFORE]
-    return {name: table_parts(spark, base, name) for name in names}
+    return parts_of_tables(spark, base, names)
 
 
 def merge_uploads(spark: SparkSession, uploads: DataFrame, base: str, target: str) -> DataFrame:

@@ -10,6 +10,7 @@ new version of a warehouse shares all rows that it has in common with earlier on
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,14 +50,20 @@ _PARTS = "table string, position int, path string"
 CASE_TYPES = "dim_tramite_types"
 
 
-def table_parts(spark: SparkSession, root: str, name: str) -> list[str]:
-    """The folders that a table consists of, oldest first; none if the root has no such table."""
+def parts_of_tables(spark: SparkSession, root: str, names: Iterable[str]) -> dict[str, list[str]]:
+    """The folders that each table consists of, oldest first; none for a table that the root lacks."""
     root = root.rstrip("/")
     if path_exists(spark, f"{root}/_parts"):
-        rows = spark.read.schema(_PARTS).json(f"{root}/_parts").where(F.col("table") == name)
-        return [r["path"] for r in rows.orderBy("position").collect()]
-    path = f"{root}/{name}.parquet"
-    return [path] if path_exists(spark, path) else []
+        rows = spark.read.schema(_PARTS).json(f"{root}/_parts").collect()
+        rows.sort(key=lambda r: r["position"])
+        return {name: [r["path"] for r in rows if r["table"] == name] for name in names}
+    paths = {name: f"{root}/{name}.parquet" for name in names}
+    return {name: [path] if path_exists(spark, path) else [] for name, path in paths.items()}
+
+
+def table_parts(spark: SparkSession, root: str, name: str) -> list[str]:
+    """The folders that one table consists of."""
+    return parts_of_tables(spark, root, [name])[name]
 
 
 def write_parts(spark: SparkSession, root: str, parts: dict[str, list[str]]) -> None:
@@ -65,13 +72,19 @@ def write_parts(spark: SparkSession, root: str, parts: dict[str, list[str]]) ->
     spark.createDataFrame(rows, _PARTS).coalesce(1).write.json(f"{root}/_parts")
 
 
+def read_tables(spark: SparkSession, root: str, names: Sequence[str]) -> dict[str, DataFrame]:
+    """Several tables of a root folder by name."""
+    configure(spark)
+    parts = parts_of_tables(spark, root, [*names, CASE_TYPES] if "dim_tramite" in names else names)
+    tables = {name: spark.read.parquet(*(parts[name] or [f"{root.rstrip('/')}/{name}.parquet"])) for name in names}
+    if parts.get(CASE_TYPES):
+        tables["dim_tramite"] = with_case_types(tables["dim_tramite"], spark.read.parquet(*parts[CASE_TYPES]))
+    return tables
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One table of a root folder."""
-    configure(spark)
-    table = spark.read.parquet(*(table_parts(spark, root, name) or [f"{root.rstrip('/')}/{name}.parquet"]))
-    if name != "dim_tramite" or not (corrected := table_parts(spark, root, CASE_TYPES)):
-        return table
-    return with_case_types(table, spark.read.parquet(*corrected))
+    return read_tables(spark, root, [name])[name]
 
 
 def with_case_types(cases: DataFrame, types: DataFrame) -> DataFrame:
@@ -114,4 +127,4 @@ WIDE_TABLES = ["fact_tramites", "dim_tramite", "dim_tipo_tramite", "dim_geografi
 
 def read_warehouse(spark: SparkSession, root: str) -> Warehouse:
     """Lazily open the six warehouse tables of a root folder."""
-    return Warehouse(**{name: read_table(spark, root, name) for name in WAREHOUSE_TABLES})
+    return Warehouse(**read_tables(spark, root, WAREHOUSE_TABLES))
