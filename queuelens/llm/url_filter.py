@@ -2,8 +2,8 @@
 
 Each URL is expanded into expressions, a suffix of its host followed by a prefix of its
 path.  They meet the rules in an equi-join on a short hash prefix; the full digests then
-confirm the match, and the longest matching rule decides.  A URL that no rule fits is
-judged by the words in its host name.
+confirm the match, and the longest matching rule decides.  The words of the host name are
+expressions too and meet a list of unwanted words in the same join; they decide where no rule fits.
 """
 
 from __future__ import annotations
@@ -33,63 +33,68 @@ def _digest(expression: Column) -> Column:
     return F.sha2(expression, 256)
 
 
-def match_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
-    """The deciding rule for each distinct ``host, path``: ``host, path, rule, verdict``, where there is one.
+def match_rules(urls: DataFrame, rules: DataFrame, unwanted: list[str] | None = None) -> DataFrame:
+    """What decides on each distinct ``host, path``: ``host, path, rule, verdict``, where anything does.
 
     ``rules`` has ``host, path, verdict``.  A rule fits its host and all subdomains if the path starts
     with the rule's.  The longest rule wins, of equally long ones that with the longer host, and
     ``allow`` wins over ``block`` for the same rule given twice.  Rules with a null part are left out.
+    Where no rule fits, an ``unwanted`` word between dots and hyphens of the host blocks, with a null ``rule``.
     """
-    rule = F.concat("host", "path")
-    known = rules.dropna().select(
+    words = F.array(*(F.lit(word) for word in (UNWANTED_HOST_WORDS if unwanted is None else unwanted))).cast("array<string>")
+    sites = rules.dropna().select(F.lit(True).alias("is_site"), "host", "path", "verdict")
+    listed = rules.sparkSession.range(1).select(F.lit(False), F.explode(words), F.lit(""), F.lit("block"))
+    digest = _digest(F.concat("host", "path"))
+    known = sites.union(listed).select(
+        F.col("is_site").alias("for_site"),
         F.col("host").alias("rule_host"),
-        rule.alias("rule"),
+        F.concat("host", "path").alias("rule"),
         F.col("verdict").alias("rule_verdict"),
-        _digest(rule).alias("rule_digest"),
-        F.substring(_digest(rule), 1, HASH_PREFIX).alias("prefix"),
+        digest.alias("rule_digest"),
+        F.substring(digest, 1, HASH_PREFIX).alias("prefix"),
     )
     # How many labels a rule's host has and how long its path is say which expressions can match.
     labels = F.split("host", r"\.")
-    shapes = rules.dropna().agg(F.collect_set(F.size(labels)), F.collect_set(F.length("path"))).first()
+    shapes = sites.agg(F.collect_set(F.size(labels)), F.collect_set(F.length("path"))).first()
     label_counts, path_lengths = (F.lit(sorted(values)).cast("array<int>") for values in shapes)
 
+    def expression(is_site: bool, name: Column, start: Column) -> Column:
+        return F.struct(F.lit(is_site).alias("is_site"), name.alias("name"), start.alias("start"))
+
+    def site_expressions(taken: Column) -> Column:
+        suffix = F.array_join(F.slice(labels, F.size(labels) - taken + 1, taken), ".")
+        lengths = F.filter(path_lengths, lambda n: n <= F.length("path"))
+        return F.transform(lengths, lambda n: expression(True, suffix, F.substring("path", F.lit(1), n)))
+
+    of_site = F.flatten(F.transform(F.filter(label_counts, lambda n: n <= F.size(labels)), site_expressions))
+    of_words = F.transform(F.array_distinct(F.split("host", "[.-]")), lambda word: expression(False, word, F.lit("")))
     expressions = (
         urls.select("host", "path")
         .distinct()
-        .withColumn("taken", F.explode(F.filter(label_counts, lambda n: n <= F.size(labels))))
-        .withColumn("suffix", F.array_join(F.slice(labels, F.size(labels) - F.col("taken") + 1, F.col("taken")), "."))
-        .withColumn("length", F.explode(F.filter(path_lengths, lambda n: n <= F.length("path"))))
-        .withColumn("digest", _digest(F.concat("suffix", F.substring("path", F.lit(1), F.col("length")))))
+        .select("host", "path", F.inline(F.concat(of_site, of_words)))
+        .withColumn("digest", _digest(F.concat("name", "start")))
         .withColumn("prefix", F.substring("digest", 1, HASH_PREFIX))
     )
+    order = (F.col("is_site"), F.length("rule"), F.length("rule_host"), F.col("rule_verdict") == "allow", F.col("rule"), F.col("rule_verdict"))
     return (
         expressions.join(known, "prefix")
-        .filter("digest = rule_digest AND suffix = rule_host")
+        .filter("digest = rule_digest AND is_site = for_site AND name = rule_host")
         .groupBy("host", "path")
-        .agg(
-            F.max(
-                F.struct(F.length("rule"), F.length("rule_host"), F.col("rule_verdict") == "allow", "rule", "rule_verdict")
-            ).alias("best")
-        )
-        .select("host", "path", F.col("best.rule").alias("rule"), F.col("best.rule_verdict").alias("verdict"))
+        .agg(F.max(F.struct(*order)).alias("best"))
+        .select("host", "path", F.when(F.col("best.is_site"), F.col("best.rule")).alias("rule"), F.col("best.rule_verdict").alias("verdict"))
     )
 
 
-def host_verdict(host: str = "host", unwanted: list[str] | None = None) -> Column:
-    """``block`` if a word of the host name, between dots and hyphens, is an unwanted one, else ``allow``."""
-    words = F.split(host, "[.-]")
-    wanted = F.array(*(F.lit(word) for word in (UNWANTED_HOST_WORDS if unwanted is None else unwanted)))
-    return F.when(F.arrays_overlap(words, wanted), "block").otherwise("allow")
-
-
-def judge_urls(pages: DataFrame, rules: DataFrame, id_col: str = "page_id", url_col: str = "url") -> DataFrame:
+def judge_urls(
+    pages: DataFrame, rules: DataFrame, id_col: str = "page_id", url_col: str = "url", unwanted: list[str] | None = None
+) -> DataFrame:
     """One row per page: ``<id_col>, host, path, rule, verdict``.
 
     A null URL, or one without ``://``, has an empty host and path, fits no rule and is allowed.
-    Repeated pages are judged alike.  Without rules every URL is judged by its host name.
+    Repeated pages are judged alike.  Without rules every URL is judged by the words of its host name.
     """
     urls = pages.select(F.col(id_col), url_host(url_col).alias("host"), url_path(url_col).alias("path"))
-    decided = match_rules(urls, rules)
+    decided = match_rules(urls, rules, unwanted)
     return urls.join(decided, ["host", "path"], "left").select(
-        id_col, "host", "path", "rule", F.coalesce("verdict", host_verdict()).alias("verdict")
+        id_col, "host", "path", "rule", F.coalesce("verdict", F.lit("allow")).alias("verdict")
     )
