@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from queuelens.operators import quality, semantic
 from queuelens.plans import uploads, warehouse
+from queuelens.sources import sinks
 from queuelens.sources.sinks import append_kpi_history, overwrite_table, read_current, write_csv
 from queuelens.sources.tables import UPLOAD_CELLS
 
@@ -96,3 +97,10 @@ def test_kpis_of_an_empty_selection_are_null(spark):
     assert (row["total_tramites"], row["personas_cola"], row["nivel_congestion_pct"]) == (0, 0, None)
     cards = [r["value"] for r in dashboard.kpi_cards(dashboard.dashboard_kpis(empty)).collect()]
     assert cards == ["0", "0", "0,0", "0,0", "0,0", "0,0%"]
+
+
+def test_csv_files_stay_small_enough_for_one_task(spark, scratch, monkeypatch):
+    monkeypatch.setattr(sinks, "CSV_FILE_ROWS", 10)
+    path = sinks.write_csv(spark.range(95).coalesce(1), f"{scratch}/rows")
+    per_file = spark.read.csv(path, header=True).groupBy("_metadata.file_path").count().collect()
+    assert sorted(r["count"] for r in per_file) == [5, *[10] * 9]
