@@ -77,6 +77,26 @@ def test_cut_tree_matches_separate_fit(spark, scratch):
         assert [r[0] for r in shallow.transform(split).select("prediction_index").collect()] == cut.tolist()
 
 
+def test_grown_trees_equal_the_library_s(spark, scratch):
+    # Made-up rows: noisy levels, more distinct values than bins in one measure, zeros only in another.
+    rows = _rows(spark, 3000).withColumns({
+        "nivel_congestion": F.expr("IF(xxhash64(id_fact) % 3 = 0, elt(1 + id_fact % 4, 'Alta', 'ALTA', 'Baja', 'media'), nivel_congestion)"),
+        "promedio_atencion": F.expr("pmod(xxhash64(id_fact, 1), 1700) / 8 - 20"),
+        "personas_por_ventanilla": F.lit(0.0),
+    })
+    data = training.training_input(spark, ml.prepare_training(rows), scratch)
+    tests = {seed: F.pmod(F.xxhash64("id_fact", F.lit(seed)), F.lit(5)) == 0 for seed in (42, 43)}
+    grown = ml.grow_trees(data.encoded, data.features, tests)
+    assert grown.select("seed").distinct().count() == 2
+    trees = ml.compact_trees(grown)
+    scored = ml.vectorize(data.encoded, data.features)
+    for seed, test in tests.items():
+        model = ml.tree_classifier(None, seed).fit(scored.where(~test))
+        found = model.transform(scored).select("features", "prediction_index").collect()
+        predicted = trees[seed].predict(np.array([r[0].toArray() for r in found]), [None])[0]
+        assert predicted.tolist() == [r[1] for r in found]
+
+
 def test_seeds_searched_together_as_one_by_one(spark, scratch):
     rows = _rows(spark, 400).withColumn("nivel_congestion", F.expr("IF(xxhash64(id_fact) % 3 = 0, 'Alta', nivel_congestion)"))
     data = training.training_input(spark, ml.prepare_training(rows), scratch)
