@@ -64,6 +64,20 @@ def test_split_is_exact_and_repeatable(spark):
     assert first.where("is_test").count() == plan.test_size
 
 
+def test_query_on_many_splits_stays_short(spark):
+    prepared = ml.prepare_training(_rows(spark, 200))
+    plan = ml.plan_split(ml.class_counts(prepared))
+    limits = ml.split_limits(prepared, range(42, 82), plan)
+    rows = ml.with_test_seeds(prepared, limits, plan)
+    for seed in (42, 61, 81):
+        expected = ml.stratified_split(prepared, seed, plan).where("is_test").select("id_fact")
+        found = rows.where(F.array_contains("test_seeds", seed)).select("id_fact")
+        assert sorted(found.collect()) == sorted(expected.collect())
+    one = ml.with_test_seeds(prepared, {42: limits[42]}, plan)
+    sizes = [len(df._jdf.queryExecution().analyzed().toString()) for df in (one, rows)]
+    assert sizes[1] < 1.1 * sizes[0]
+
+
 def test_cut_tree_matches_separate_fit(spark, scratch):
     prepared = ml.prepare_training(_rows(spark, 300))
     data = training.training_input(spark, prepared, scratch)
