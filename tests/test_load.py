@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from queuelens.operators import dashboard, semantic
 from queuelens.operators.keys import dense_row_numbers
 from queuelens.plans import warehouse
+from queuelens.session import configure, spread_over_cores
 from queuelens.sources.tables import UPLOAD_CELLS
 
 # Made-up upload rows: repeats, a missing type inherited from another row of
@@ -105,3 +106,13 @@ def test_dense_numbers_ignore_partitioning(spark):
         keys = [((r["a"] is not None, r["a"] or 0), r["b"]) for r in rows]
         assert keys == sorted(keys)
     assert sorted(map(tuple, one.collect())) == sorted(map(tuple, many.collect()))
+
+
+def test_dealing_rows_to_the_cores_sorts_none(spark):
+    rows = configure(spark).range(40).coalesce(1).selectExpr("id AS upload_id", "CAST(id AS INT) AS line_no", "'x' AS distrito")
+    dealt = spread_over_cores(rows)
+    assert sorted(dealt.collect()) == sorted(rows.collect())
+    assert dealt.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert "RoundRobin" not in dealt._jdf.queryExecution().executedPlan().toString()
+    # A table with a folder for each of a few values is written without sorting by them.
+    assert int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")) >= 2
