@@ -283,13 +283,16 @@ def upload_manifest(uploads: DataFrame, files: DataFrame) -> DataFrame:
 def upload_preview(uploads: DataFrame, n: int = 10, missing: str = "-") -> DataFrame:
     """First n distinct lines of each file, NULL cells shown as '-'.
 
-    The rank filter is applied per map partition before the shuffle (a
-    window group limit), so even a file with a huge share of the rows sends
-    at most n lines per partition; re-sent copies of a line share a rank and
+    Only line numbers are ranked, not whole rows, to find the last line to show of each file.  The rank
+    filter is applied per map partition before the shuffle (a window group limit), so even a file with a
+    huge share of the rows sends at most n lines per partition.  Re-sent copies of a line share a rank and
     are dropped afterwards.
     """
-    first = F.dense_rank().over(Window.partitionBy("upload_id").orderBy("line_no"))
-    top = uploads.withColumn("_i", first).where(F.col("_i") <= n).dropDuplicates(["upload_id", "line_no"])
+    rank = F.dense_rank().over(Window.partitionBy("upload_id").orderBy("line_no"))
+    first = uploads.select("upload_id", "line_no").withColumn("_i", rank).where(F.col("_i") <= n)
+    last = first.groupBy(F.col("upload_id").alias("_file")).agg(F.max("line_no").alias("_last"))
+    shown = F.col("line_no").isNull() | (F.col("line_no") <= F.col("_last"))
+    top = uploads.join(F.broadcast(last), F.equal_null("upload_id", "_file") & shown).dropDuplicates(["upload_id", "line_no"])
     return top.select(
         "upload_id", "line_no", *[F.coalesce(F.col(c), F.lit(missing)).alias(c) for c in UPLOAD_CELLS]
     )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from queuelens.operators import dashboard, semantic
 from queuelens.operators.keys import dense_row_numbers
+from queuelens.operators.quality import upload_preview
 from queuelens.plans import warehouse
 from queuelens.session import configure, spread_over_cores
 from queuelens.sources.tables import UPLOAD_CELLS
@@ -116,3 +117,14 @@ def test_dealing_rows_to_the_cores_sorts_none(spark):
     assert "RoundRobin" not in dealt._jdf.queryExecution().executedPlan().toString()
     # A table with a folder for each of a few values is written without sorting by them.
     assert int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")) >= 2
+
+
+def test_preview_ranks_line_numbers_only(spark, scratch):
+    # Made-up lines: 14 of file 1 and 3 of file 2, each sent twice.
+    lines = [(file, line, f"{file}-{line}") for file, last in ((1, 15), (2, 4)) for line in range(2, last + 1)] * 2
+    empty = {c: F.lit(None).cast("string") for c in UPLOAD_CELLS if c != "distrito"}
+    spark.createDataFrame(lines, "upload_id bigint, line_no int, distrito string").withColumns(empty).write.parquet(f"{scratch}/lines")
+    shown = upload_preview(spark.read.parquet(f"{scratch}/lines"))
+    expected = [(1, n, f"1-{n}", "-") for n in range(2, 12)] + [(2, n, f"2-{n}", "-") for n in (2, 3, 4)]
+    assert sorted(map(tuple, shown.select("upload_id", "line_no", "distrito", "estado").collect())) == expected
+    assert "ReadSchema: struct<upload_id:bigint,line_no:int>" in shown._jdf.queryExecution().executedPlan().toString()
